@@ -1,0 +1,2 @@
+-- Without saved state every active alert is new.
+SELECT * REPLACE (true AS nueva) FROM daily_alert_run
