@@ -87,7 +87,6 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         quality.best_and_worst_channel,
         quality.lead_quality_by_channel,
         alert_jobs.daily_alert_run,
-        alert_jobs.check_alerts,
         alerts.ad_recent_vs_baseline,
         alerts.channel_alerts,
         alerts.ad_alerts,

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from funnelworks.functions.expressions import Expr, as_column
 
-# Digits beyond this place are binary floating-point noise, not information.
-_SIGNIFICANT_PLACES = 9
+# Differences this small, outright or in the last bits of a double, are noise and not information.
+_ABSOLUTE_NOISE = 1e-9
+_RELATIVE_NOISE = 2.0**-51
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
-_TYPED_NUMBER = r"^-?\d++(?:[.,]\d++)*+\z"
+_PLAIN_NUMBER = r"^-?\d++(?:[.,]\d++)?\z"
+_GROUPED_NUMBER = r"^-?\d++(?:[.,]\d++)++\z"
 
 
 def exact_sum(amount: str, default: float | None = None) -> Column:
@@ -26,18 +28,30 @@ def exact_sum(amount: str, default: float | None = None) -> Column:
 
 def denoise(value: Expr) -> Column:
     """Drop floating-point noise, so that a value which is on a threshold compares as such."""
-    return F.round(as_column(value), _SIGNIFICANT_PLACES)
+    scale = float(round(1 / _ABSOLUTE_NOISE))
+    return _nearest(as_column(value) * scale, scale)
 
 
 def half_up(value: Expr, places: int = 0) -> Column:
-    """Round with halves away from zero, as in accounting."""
-    return F.round(denoise(value), places)
+    """Round with halves away from zero, as in accounting.
+
+    The value is first moved outwards by the width of floating-point noise, because a half such as
+    1.005 is stored a hair too low. ``round`` would go through a decimal object for every row.
+    """
+    value, scale = as_column(value), float(10**places)
+    return _nearest(value * (scale * (1 + _RELATIVE_NOISE)) + F.signum(value) * _ABSOLUTE_NOISE, scale)
 
 
 def half_ceiling(value: Expr, places: int = 0) -> Column:
     """Round with halves towards positive infinity, as the spreadsheet feeds do: -2.5 gives -2."""
     scale = float(10**places)
-    return F.floor(F.round(as_column(value) * scale, _SIGNIFICANT_PLACES - places) + 0.5) / scale
+    scaled = as_column(value) * scale
+    return _nearest(scaled + (F.abs(scaled) * _RELATIVE_NOISE + _ABSOLUTE_NOISE), scale)
+
+
+def _nearest(scaled: Column, scale: float) -> Column:
+    """Round to a whole number and scale back. Adding zero turns a negative zero into a plain one."""
+    return F.rint(scaled) / scale + 0.0
 
 
 def whole(value: Expr) -> Column:
@@ -87,7 +101,8 @@ def parse_typed_number(text: Expr) -> Column:
     """
     text = as_column(text)
     ungrouped = F.regexp_replace(text, r"[.,](?=\d+[.,])", "")
-    return F.when(text.rlike(_TYPED_NUMBER), F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast("double"))
+    number = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_GROUPED_NUMBER), ungrouped)
+    return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
 
 
 def parse_count(text: Expr) -> Column:

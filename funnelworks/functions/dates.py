@@ -67,8 +67,12 @@ def parse_feed_day(text: Expr, time_zone: str) -> Column:
 
 
 def first_readable_day(candidates: Iterable[Expr], time_zone: str) -> Column:
-    """The first candidate that ``parse_feed_day`` can read."""
-    return F.coalesce(*(parse_feed_day(candidate, time_zone) for candidate in candidates))
+    """The first candidate that ``parse_feed_day`` can read.
+
+    Mapping over an array keeps one copy of the parser; several make a method too long to compile.
+    """
+    texts = F.array_compact(F.array(*map(as_column, candidates)))
+    return F.get(F.array_compact(F.transform(texts, lambda text: parse_feed_day(text, time_zone))), 0)
 
 
 def is_stale(newest_day: Expr, today: Expr) -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelworks.functions.expressions import Expr, as_column
+from funnelworks.functions.expressions import Expr, as_column, first_match
 
 _END_MARK = "end of body"
+_RECORD = "map<string, string>"
 
 
 def parse_whole_json(body: Expr) -> Column:
@@ -14,27 +15,33 @@ def parse_whole_json(body: Expr) -> Column:
     Spark's parsers stop after the first value and would accept an error page appended to it. The
     body is therefore parsed inside an array, whose second element must be our own end mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), as_column(body), F.lit(f',"{_END_MARK}"]')))
-    return F.when(json_text(wrapped, "$[1]") == _END_MARK, F.try_variant_get(wrapped, "$[0]", "variant"))
 
+    def unwrap(wrapped: Column) -> Column:
+        ended = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
+        return F.when(ended, F.try_variant_get(wrapped, "$[0]", "variant"))
 
-def json_text(value: Expr, path: str) -> Column:
-    """The value at a JSON path as text; null if it is absent or null."""
-    return F.try_variant_get(as_column(value), path, "string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), as_column(body), F.lit(f',"{_END_MARK}"]')))
+    # Passing the value through a one-element array lets it be used twice but parsed once.
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
-def json_elements(value: Expr, path: str) -> Column:
-    """The elements of the array at a JSON path; null if there is no array."""
-    return F.try_variant_get(as_column(value), path, "array<variant>")
+def json_records(value: Expr, path: str) -> Column:
+    """The array at a JSON path as maps from key to text; an element that is no object is null."""
+    return F.try_variant_get(as_column(value), path, f"array<{_RECORD}>")
 
 
-def resolve_json_field(record: Expr, group: str, name: str) -> Column:
-    """A field as text, under whichever spelling the record uses.
+def nested_record(record: Expr, group: str) -> Column:
+    """The object under a key of one of ``json_records``, in the same form; null if there is none."""
+    return F.from_json(as_column(record)[group], _RECORD)
+
+
+def resolve_json_field(record: Expr, nested: Expr, group: str, name: str) -> Column:
+    """A field of a record under whichever spelling it uses, given its ``nested_record`` for the group.
 
     For ``campaign`` and ``spend`` these are tried in turn: the key ``campaign.spend``, ``spend``
     nested in ``campaign``, ``spend``, and ``campaign_spend``. A spelling that is present ends the
     search even if its value is null.
     """
-    record = as_column(record)
-    paths = (f"$['{group}.{name}']", f"$.{group}.{name}", f"$.{name}", f"$.{group}_{name}")
-    return F.coalesce(*(F.try_variant_get(record, path, "variant") for path in paths)).try_cast("string")
+    record, nested = as_column(record), as_column(nested)
+    spellings = [(record, f"{group}.{name}"), (nested, name), (record, name), (record, f"{group}_{name}")]
+    return first_match((F.map_contains_key(holder, key), holder[key]) for holder, key in spellings)

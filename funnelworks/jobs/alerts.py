@@ -15,40 +15,27 @@ from funnelworks.storage import Location, output_folder
 
 
 def run_alerts(
-    extract: DataFrame, state_folder: Location, today: date, limits: AlertThresholds, force: bool = False
+    extract: DataFrame, output: Location, today: date, limits: AlertThresholds, force: bool = False
 ) -> DataFrame:
     """Judge one day, queue a notice in ``outbox`` if one is due, and save the active alerts as ``state``.
 
     The state is replaced last. A run that stops earlier finds the same alerts new when it is
-    repeated, so none goes unreported. A forced run always queues a notice and saves no state.
+    repeated, so none goes unreported. A forced run always queues a notice and leaves the state alone.
     """
-    run, state = Period(today, today), SnapshotTable(state_folder / "state")
+    run, state = Period(today, today), SnapshotTable(output / "state")
     watched = extract.where("fuente = 'Web'")
     active = alerts.active_alerts(alerts.ad_windows(watched, run, limits), limits)
-    draft = state.stage(alerts.reading_order(alerts.new_alerts(active, state.read() if state.exists() else None)))
-    marked = state.read_draft(draft)
+    previous = state.read() if state.exists() else None
+    target = SnapshotTable(output / "forced") if force else state
+    draft = target.stage(alerts.reading_order(alerts.new_alerts(active, previous)))
+    marked = target.read_draft(draft)
     notice = alerts.digest(marked, watched, run).first().asDict()
     if notice.pop("enviar") or force:
-        queue_notice(state_folder, notice | {"forzado": force, "alertas": draft.folder.path})
-    if not force:
-        state.commit(draft)
+        queue_notice(output, notice | {"forzado": force, "alertas": draft.folder.path})
+    target.commit(draft)
     return marked.drop("dia")
 
 
-def check_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    today: date = settings.TODAY,
-    force: bool = False,
-    limits: AlertThresholds = ALERT_THRESHOLDS,
-) -> DataFrame:
-    """Refresh the quality extract and make today's alert run alone; without saved state every alert is new."""
-    output = output_folder(spark, output_dir, "alerts")
-    return run_alerts(missing_price_by_ad(spark, data_dir, output.path, today=today), output, today, limits, force)
-
-
 def daily_alert_run(
     spark: SparkSession,
     data_dir: str,
@@ -56,15 +43,16 @@ def daily_alert_run(
     *,
     today: date = settings.TODAY,
     force: bool = False,
+    catch_up: bool = True,
     limits: AlertThresholds = ALERT_THRESHOLDS,
 ) -> DataFrame:
-    """The daily alert job: today's alerts in reading order, with those that are new marked.
+    """The daily alert job: refresh the extract and return today's alerts in reading order, marking new ones.
 
-    ``output_dir`` holds the state. While it has none, yesterday's run is made first, so that
-    today's result tells what really began today from what was already going on.
+    ``output_dir`` holds the state, and missing state is empty. With ``catch_up`` the very first
+    run makes yesterday's too, so that it can tell what began today from what was already going on.
     """
     output = output_folder(spark, output_dir, "alerts")
     extract = missing_price_by_ad(spark, data_dir, output.path, today=today)
-    if not force and not SnapshotTable(output / "state").exists():
+    if catch_up and not force and not SnapshotTable(output / "state").exists():
         run_alerts(extract, output, today - DAY, limits)
     return run_alerts(extract, output, today, limits, force)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import settings
 from funnelworks.operators.attribution import dictionary_entries
-from funnelworks.sinks.snapshots import SnapshotTable
+from funnelworks.sinks.snapshots import Draft, SnapshotTable
 from funnelworks.sources import api_pages, dictionary, spend_sheets, workbook
 from funnelworks.sources.tables import scan_table
-from funnelworks.storage import Location, output_folder
+from funnelworks.storage import output_folder
 
 
 def load_campaign_dictionary(
@@ -44,15 +44,14 @@ def read_spend_sheets(spark: SparkSession, data_dir: str, output_dir: str | None
     return spend_sheets.sheet_rows(exports).selectExpr(*columns)
 
 
-def publish_targets(grid: DataFrame, folder: Location) -> SnapshotTable:
-    """Publish the workbook's targets as CSV text with ISO dates, unless its layout has changed."""
+def stage_targets(grid: DataFrame, table: SnapshotTable) -> Draft:
+    """Stage the workbook's targets, failing if its layout has changed."""
     workbook.require_target_tabs(grid)
-    table = SnapshotTable(folder, "csv")
-    table.publish(workbook.unpivot_plan_grid(grid), workbook.MIN_TARGETS)
-    return table
+    return table.stage(workbook.unpivot_plan_grid(grid), workbook.MIN_TARGETS)
 
 
 def plan_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten the planning workbook into targets for assigned leads and spend, per period and segment."""
-    output = output_folder(spark, output_dir, "plan-targets")
-    return publish_targets(scan_table(spark, data_dir, "plan_grid"), output / "targets").read()
+    """Publish the planning workbook's targets per period and segment, as CSV text with ISO dates."""
+    table = SnapshotTable(output_folder(spark, output_dir, "plan-targets") / "targets", "csv")
+    table.commit(stage_targets(scan_table(spark, data_dir, "plan_grid"), table))
+    return table.read()

@@ -1,23 +1,25 @@
 """Refreshes of the paid-media dashboards."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import settings
-from funnelworks.jobs.feeds import publish_targets
+from funnelworks.jobs.feeds import stage_targets
 from funnelworks.operators.paid_media import COHORT_KEY, CONVERTIBLE, convert_local_spend
 from funnelworks.operators.relational import aggregate, cached, empty_frame, project, snapshot_diff
 from funnelworks.plans.feeds import monthly_fx_rates
 from funnelworks.plans.paid_media import paid_media_cohort, paid_media_daily
+from funnelworks.session import run_together
 from funnelworks.sinks.notices import failure_notice, write_manifest
-from funnelworks.sinks.snapshots import SnapshotTable, publish_snapshot
+from funnelworks.sinks.snapshots import Draft, SnapshotTable, publish_snapshot
 from funnelworks.sources import spend_sheets
 from funnelworks.sources.dictionary import read_dictionary, require_entries
 from funnelworks.sources.tables import SCHEMAS, scan_table
-from funnelworks.storage import Location, output_folder
+from funnelworks.storage import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -41,28 +43,36 @@ def paid_media_daily_refresh(
     """
     output = output_folder(spark, output_dir, "paid-media-daily")
     report = SnapshotTable(output / "report")
+    targets, rates = SnapshotTable(output / "targets", "csv"), SnapshotTable(output / "rates", "csv")
     with failure_notice(output, "paid_media_daily_refresh"):
         entries = require_entries(read_dictionary(spark, data_dir))
-        figures = report.publish(paid_media_daily(spark, data_dir, today=today), min_rows, _DAY_RANGE)
-        warning = _publish_planning(spark, data_dir, output)
-        write_manifest(output, figures | {"filas_diccionario": entries, "aviso": warning})
+        draft, *side_drafts = run_together(
+            spark,
+            lambda: report.stage(paid_media_daily(spark, data_dir, today=today), min_rows, _DAY_RANGE),
+            _or_warning(lambda: stage_targets(scan_table(spark, data_dir, "plan_grid"), targets)),
+            _or_warning(lambda: rates.stage(monthly_fx_rates(spark, data_dir), min_rows=1)),
+        )
+        figures, warnings = report.commit(draft), []
+        for table, outcome in zip((targets, rates), side_drafts):
+            if isinstance(outcome, Draft):
+                table.commit(outcome)
+            else:
+                warnings.append(outcome)
+        write_manifest(output, figures | {"filas_diccionario": entries, "aviso": "; ".join(warnings) or None})
     return report.read()
 
 
-def _publish_planning(spark: SparkSession, data_dir: str, output: Location) -> str | None:
-    """Publish each side table that can be built, and describe the failures of the others."""
-    steps = {
-        "targets": lambda folder: publish_targets(scan_table(spark, data_dir, "plan_grid"), folder),
-        "rates": lambda folder: SnapshotTable(folder, "csv").publish(monthly_fx_rates(spark, data_dir), 1),
-    }
-    warnings = []
-    for name, publish in steps.items():
+def _or_warning(stage: Callable[[], Draft]) -> Callable[[], Draft | str]:
+    """Wrap the staging of a side table, so that any failure of it is returned as text."""
+
+    def attempt() -> Draft | str:
         try:
-            publish(output / name)
+            return stage()
         except Exception as error:
-            log.warning("the %s table was not refreshed: %s", name, error)
-            warnings.append(f"{name}: {error}")
-    return "; ".join(warnings) or None
+            log.warning("a planning table was not refreshed: %s", error)
+            return str(error)
+
+    return attempt
 
 
 def paid_media_cohort_export(
@@ -113,13 +123,15 @@ def cohort_report_with_local_spend(
     ``sheets`` table says so.
     """
     output = output_folder(spark, output_dir, "cohort-with-sheets")
-    exports = _landed_sheets(spark, data_dir)
+    exports, statuses = _landed_sheets(spark, data_dir), SnapshotTable(output / "sheets", "json")
     with cached(spend_sheets.read_first_valid(exports)) as lines:
         converted = convert_local_spend(lines, platform, sub_source)
         combined = paid_media_cohort(spark, data_dir, today=today).unionByName(converted)
-        report = publish_snapshot(combined, output / "report", file_format="json")
-        status = _sheet_status(exports, lines)
-        figures = SnapshotTable(output / "sheets", "json").publish(status, metrics={"fallidas": "count_if(NOT ok)"})
+        report, figures = run_together(
+            spark,
+            lambda: publish_snapshot(combined, output / "report", file_format="json"),
+            lambda: statuses.publish(_sheet_status(exports, lines), metrics={"fallidas": "count_if(NOT ok)"}),
+        )
     if figures["fallidas"]:
         log.warning("%(fallidas)d of %(filas)d spend sheets could not be loaded", figures)
     return report

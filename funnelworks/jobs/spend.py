@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from funnelworks import settings
 from funnelworks.operators import spend_loads
+from funnelworks.operators.currency import in_dollars
 from funnelworks.operators.filters import where_in
 from funnelworks.operators.relational import cached, derive, project
 from funnelworks.periods import Period
 from funnelworks.plans.feeds import monthly_fx_rates
+from funnelworks.session import run_together
 from funnelworks.sinks.partitioned import PartitionedTable, monthly_table
 from funnelworks.sinks.snapshots import SnapshotTable, publish_snapshot
 from funnelworks.sources.api_pages import insight_records, latest_readings
@@ -76,12 +78,15 @@ def connector_spend_merge(
     """
     output = output_folder(spark, output_dir, "connector-spend")
     source = scan_table(spark, data_dir, "ad_spend")
-    table = monthly_table(output / "spend", SCHEMAS["ad_spend"])
-    table.create_if_absent(source)
+    table, unrated = monthly_table(output / "spend", SCHEMAS["ad_spend"]), SnapshotTable(output / "unrated")
     records = insight_records(scan_table(spark, data_dir, "api_pages"))
     readings = latest_readings(records.where("campana IS NOT NULL").where(Period(start).contains("fecha")))
-    with cached(spend_loads.in_dollars(readings, monthly_fx_rates(spark, data_dir))) as converted:
-        SnapshotTable(output / "unrated").publish(converted.where("spend IS NULL").drop("spend"))
+    with cached(in_dollars(readings, monthly_fx_rates(spark, data_dir))) as converted:
+        run_together(
+            spark,
+            lambda: table.create_if_absent(source),
+            lambda: unrated.publish(converted.where("spend IS NULL").drop("spend")),
+        )
         rated = derive(converted.where("spend IS NOT NULL"), campana_original="campana")
         updates = project(spend_loads.with_labels(rated, CONNECTOR_LABELS), *source.columns)
         table.merge(updates, partial(spend_loads.replace_rows, keys=["fecha", "plataforma", "campana_original"]))
@@ -100,7 +105,11 @@ def manual_spend_upsert(
     loads = scan_table(spark, data_dir, "manual_loads")
     if loaded is not None:
         loads = loads.where(loaded.contains("cargado_en"))
-    SnapshotTable(output / "rejected").publish(spend_loads.rejected_loads(loads))
     table = PartitionedTable(output / "spend", MANUAL_SPEND_SCHEMA, "fecha")
-    table.merge(spend_loads.with_labels(spend_loads.accepted_loads(loads), MANUAL_LABELS), spend_loads.upsert_spend)
+    updates = spend_loads.with_labels(spend_loads.accepted_loads(loads), MANUAL_LABELS)
+    run_together(
+        spark,
+        lambda: table.merge(updates, spend_loads.upsert_spend),
+        lambda: SnapshotTable(output / "rejected").publish(spend_loads.rejected_loads(loads)),
+    )
     return table.read()

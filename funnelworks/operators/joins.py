@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.relational import aggregate, derive, project
 
-# A key is split into slices of about this many rows, up to a number that fills a large cluster.
-ROWS_PER_SLICE = 50_000
-MAX_SLICES = 8192
+# Keys are counted in this many hash buckets, so the count costs the same however many keys there are.
+BUCKETS = 4096
+_BUCKET = f"pmod(_hash, {BUCKETS})"
 
-# Keys beyond the most frequent thousand hold under 0.1% of the rows each and are joined unsplit.
-HOT_KEYS = 1000
+# A bucket is split once it holds twice the mean, but never into slices of fewer rows than this.
+ROWS_PER_SLICE = 50_000
 
 # A stream cannot be counted ahead, so all its keys are split alike.
 STREAM_SLICES = 32
@@ -40,36 +40,34 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads the facts of each frequent key over many tasks.
 
-    Only the lookup rows of those keys are copied, once per slice. A fact's slice follows from its
-    input partition, which also separates exact copies and is the same when a task is retried.
-    ``how`` is ``inner`` or one of the left joins.
+    A first pass over the key columns finds the overfull buckets. Only their lookup rows are
+    copied, once per slice. A fact's slice follows from its input partition, which also separates
+    exact copies and is the same when a task is retried. ``how`` is ``inner`` or a left join.
     """
-    keys = list(keys)
+    facts, lookup = (derive(side, _hash=F.xxhash64(*keys)) for side in (facts, lookup))
     if facts.isStreaming:
         facts, lookup = (derive(side, _slices=F.lit(STREAM_SLICES)) for side in (facts, lookup))
     else:
-        hot = F.broadcast(_hot_keys(facts, keys, rows_per_slice))
-        facts, lookup = (_with_slices(side, hot, keys) for side in (facts, lookup))
-    spread = derive(facts, _slice="pmod(spark_partition_id(), _slices)").drop("_slices")
-    copied = derive(lookup, _slice="explode(sequence(0, _slices - 1))").drop("_slices")
-    return spread.join(copied, [*keys, "_slice"], how).drop("_slice")
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    """Stands for a key in the list of frequent ones, which may include the null key."""
-    return F.xxhash64(*keys).alias("_key_hash")
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """At most ``HOT_KEYS`` rows: the keys too frequent for one task, with their number of slices."""
-    counted = aggregate(facts, [_key_hash(keys)], _rows="count(*)").where(f"_rows > {rows_per_slice}")
-    hottest = counted.orderBy(F.desc("_rows"), "_key_hash").limit(HOT_KEYS)
-    return project(hottest, "_key_hash", _slices=f"least(ceil(_rows / {rows_per_slice}), {MAX_SLICES})")
-
-
-def _with_slices(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    marked = df.select("*", _key_hash(keys)).join(hot, "_key_hash", "left")
-    return derive(marked, _slices="coalesce(_slices, 1)").drop("_key_hash")
+        hot = F.broadcast(_hot_buckets(facts, rows_per_slice))
+        facts, lookup = (side.join(hot, F.expr(f"{_BUCKET} = _bucket"), "left") for side in (facts, lookup))
+    spread = derive(facts, _slice="pmod(spark_partition_id(), coalesce(_slices, 1))")
+    copied = derive(lookup, _slice="explode(sequence(0, coalesce(_slices, 1) - 1))")
+    spread, copied = (side.drop("_bucket", "_slices") for side in (spread, copied))
+    # With the hash as the first key, the join's sort rarely has to compare text.
+    return spread.join(copied, ["_hash", "_slice", *keys], how).drop("_hash", "_slice")
+
+
+def _hot_buckets(facts: DataFrame, rows_per_slice: int) -> DataFrame:
+    """The buckets to split and their number of slices: at most ``BUCKETS`` rows of two numbers."""
+    counts = aggregate(facts, [f"{_BUCKET} AS _bucket"], size="count(*)")
+    histogram = aggregate(
+        counts,
+        [],
+        buckets="collect_list(struct(_bucket, size))",
+        fair=f"greatest({int(rows_per_slice)}, 2 * sum(size) / {BUCKETS})",
+    )
+    overfull = histogram.selectExpr("inline(buckets)", "fair").where("size > fair")
+    return project(overfull, "_bucket", _slices="ceil(size / fair)")
 
 
 def restrict_to(df: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:

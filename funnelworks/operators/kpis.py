@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from funnelworks import rules
 from funnelworks.functions.amounts import exact_sum, percent
-from funnelworks.functions.dates import month_label
+from funnelworks.functions.dates import month_start
 from funnelworks.functions.expressions import Expr, named, relabel
 from funnelworks.functions.grades import cost_verdict
-from funnelworks.operators.joins import lookup_join
+from funnelworks.operators.currency import with_monthly_rate
 from funnelworks.operators.paid_media import COHORT_COUNTS
 from funnelworks.operators.relational import aggregate, derive, project, sums, union_all
 from funnelworks.operators.series import each_value
@@ -137,12 +137,11 @@ def compare_with_plan(daily: DataFrame, targets: DataFrame, rates: DataFrame, to
     """
     segments = derive(daily, segmento=F.explode(F.array("segmento", F.lit(ALL_SEGMENTS))))
     totals = aggregate(segments, ["fecha", "segmento"], **sums("asignados", amounts=["inversion"]))
-    actuals = lookup_join(derive(totals, mes=month_label("fecha")), rates.select("mes", "tasa"), ["mes"])
+    actuals = derive(with_monthly_rate(totals, rates), mes=month_start("fecha"))
     months = "explode(sequence(trunc(desde, 'month'), greatest(desde, hasta), INTERVAL 1 MONTH))"
-    spread = derive(derive(targets, mes=months), mes=month_label("mes"))
     inside = "fecha BETWEEN desde AND hasta"
     attained = aggregate(
-        spread.join(actuals, ["segmento", "mes"], "left"),
+        derive(targets, mes=months).join(actuals, ["segmento", "mes"], "left"),
         targets.columns,
         asignados=f"sum(IF({inside}, asignados, 0))",
         inversion_usd=exact_sum(f"IF({inside}, inversion, 0)"),

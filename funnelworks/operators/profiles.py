@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from funnelworks.functions.amounts import exact_sum, half_up
 from funnelworks.functions.dates import is_stale, month_label, month_start
 from funnelworks.functions.text import list_values
-from funnelworks.operators.ranking import top_k
-from funnelworks.operators.relational import aggregate, derive, project, union_tagged
+from funnelworks.operators.ranking import contenders, top_k
+from funnelworks.operators.relational import aggregate, derive, project, sums, union_tagged
 from funnelworks.periods import Period
 
 # Spanish month abbreviations, used as column names.
@@ -62,15 +62,23 @@ def dimension_profile(regional: DataFrame) -> DataFrame:
 
 def implied_rates(regional: DataFrame) -> DataFrame:
     """Per month and platform, the amounts that should agree but do not, and the rates they imply."""
+    by_currency = aggregate(
+        derive(regional.where(F.col("conversion_usd") > MIN_AUDITED_USD), mes=month_start("fecha")),
+        ["mes", "plataforma", "moneda"],
+        spend_ne_usd="count_if(abs(spend - conversion_usd) > 0.01D)",
+        orig_ne_spend="count_if(abs(valor_original - spend) > 0.01D)",
+        lowest="min(conversion_mxn / conversion_usd)",
+        highest="max(conversion_mxn / conversion_usd)",
+        **{name: exact_sum(name) for name in ("valor_original", "conversion_usd", "conversion_mxn", "conversion_cop")},
+    )
     usd, mxn = exact_sum("conversion_usd"), exact_sum("conversion_mxn")
     audit = aggregate(
-        derive(regional.where(F.col("conversion_usd") > MIN_AUDITED_USD), mes=month_start("fecha")),
+        by_currency,
         ["mes", "plataforma"],
         monedas=list_values("moneda"),
-        spend_ne_usd="count_if(abs(spend - conversion_usd) > 0.01D)",
-        orig_ne_spend="count_if(abs(valor_original - spend) > 0.01D)",
-        tc_mxn_min=half_up("min(conversion_mxn / conversion_usd)", 2),
-        tc_mxn_max=half_up("max(conversion_mxn / conversion_usd)", 2),
+        **sums("spend_ne_usd", "orig_ne_spend"),
+        tc_mxn_min=half_up("min(lowest)", 2),
+        tc_mxn_max=half_up("max(highest)", 2),
         tc_mxn_prom=half_up(F.try_divide(mxn, usd), 2),
         tc_cop_prom=half_up(F.try_divide(exact_sum("conversion_cop"), usd)),
         orig_sobre_mxn=half_up(F.try_divide(exact_sum("valor_original"), mxn), 3),
@@ -134,5 +142,5 @@ def largest_rows(regional: DataFrame, k: int) -> DataFrame:
     keys, labels = ["pais", "plataforma"], ["fecha", "campana_original", "area_metropolitana"]
     amounts = ["spend", "conversion_mxn", "conversion_cop", "moneda"]
     order = [F.desc("valor_original"), *map(F.asc_nulls_last, labels + amounts)]
-    ranked = top_k(regional.where("valor_original IS NOT NULL"), keys, order, k, "puesto")
+    ranked = top_k(contenders(regional, keys, "valor_original", k), keys, order, k, "puesto")
     return project(ranked, *keys, "puesto", *labels, "valor_original", *amounts)

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from funnelworks.functions.expressions import Expr
 from funnelworks.operators.relational import aggregate, derive, project, union_tagged
 
+_PRUNED_KEYS = 10_000
+
 
 def one_row_per_key(df: DataFrame, key: str, columns: Sequence[str], **measures: Expr) -> DataFrame:
     """Keep each key's first row in the order of ``columns`` (ascending, nulls last).
 
     The order covers every returned column, so the choice does not depend on arrival. Optional
-    ``measures`` are aggregated over all the rows of the key.
+    ``measures`` are aggregated over all the rows of the key, which takes the slower aggregate.
     """
+    if not measures:
+        return top_k(df, [key], [F.asc_nulls_last(name) for name in columns], 1, "_place").selectExpr(key, *columns)
     fields = ", ".join(f"{name} IS NULL AS _no_{name}, {name}" for name in columns)
     first = aggregate(df, [key], _row=f"min(struct({fields}))", **measures)
     return project(first, key, *(f"_row.{name}" for name in columns), *measures)
@@ -42,6 +46,27 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, r
     return df.withColumn(rank, place).where(f"{rank} <= {int(k)}")
 
 
+def contenders(df: DataFrame, keys: Sequence[str], measure: str, k: int) -> DataFrame:
+    """The rows that can be among their key's ``k`` largest by ``measure``, to spare ``top_k`` a full sort.
+
+    A narrow pass deals each key's values into hands and takes each hand's maximum. At least ``k``
+    rows reach the k-th of those maxima, so no row below it can place. At most ``_PRUNED_KEYS``
+    bounds are broadcast, those of the largest keys; any other key keeps all its rows.
+    """
+    valued = derive(df.where(f"{measure} IS NOT NULL"), _key=f"struct({', '.join(keys)})")
+    hand = f"pmod(xxhash64({measure}), {8 * int(k)})"
+    hands = aggregate(valued, [*keys, hand], top=f"max({measure})", size="count(*)")
+    bounds = aggregate(
+        hands,
+        [f"struct({', '.join(keys)}) AS _key"],
+        _bound=f"try_element_at(sort_array(collect_list(top), false), {int(k)})",
+        size="sum(size)",
+    )
+    largest = bounds.orderBy(F.desc("size")).limit(_PRUNED_KEYS).drop("size")
+    bounded = valued.join(F.broadcast(largest), "_key", "left")
+    return bounded.where(f"_bound IS NULL OR {measure} >= _bound").drop("_key", "_bound")
+
+
 def dominant_value(value: str, weight: str) -> Column:
     """Aggregate: the value with the greatest non-null weight; ties go to the smallest value."""
     return F.expr(f"min_by({value}, IF({weight} IS NULL, NULL, struct(-{weight}, {value})))")

@@ -42,15 +42,20 @@ def _relative_gap(candidate: str, trusted: str) -> Column:
 def compare_raw(trusted: DataFrame, regional: DataFrame) -> DataFrame:
     """Monthly totals of both tables as they are, with the gap and the exchange rate they imply."""
     actual = _monthly(trusted, usd_actual=exact_sum("spend"), clk_actual="sum(clics)", imp_actual="sum(impresiones)")
-    candidate = _monthly(
-        regional,
-        usd_nueva=exact_sum("spend"),
-        mxn_nueva=exact_sum("conversion_mxn"),
-        orig="sum(valor_original)",
-        monedas=list_values("moneda"),
-        clk_nueva="sum(clics)",
-        imp_nueva="sum(impresiones)",
+    amounts = {
+        "usd_nueva": "spend",
+        "mxn_nueva": "conversion_mxn",
+        "orig": "valor_original",
+        "clk_nueva": "clics",
+        "imp_nueva": "impresiones",
+    }
+    # Summing per currency first keeps the pass over the raw rows free of collections, and so in generated code.
+    by_currency = aggregate(
+        derive(regional, fecha=month_start("fecha")),
+        ["fecha", "plataforma", "moneda"],
+        **{name: exact_sum(column) for name, column in amounts.items()},
     )
+    candidate = _monthly(by_currency, monedas=list_values("moneda"), **{name: exact_sum(name) for name in amounts})
     compared = derive(
         _align_months(actual, candidate),
         dif=_relative_gap("usd_nueva", "usd_actual"),

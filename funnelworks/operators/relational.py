@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelworks.functions.amounts import exact_sum
-from funnelworks.functions.expressions import Expr, as_column, named
+from funnelworks.functions.expressions import Expr, as_column, named, quoted
 
 
 def _columns(kept: Iterable[Expr], derived: Mapping[str, Expr]) -> list[Column]:
@@ -18,6 +18,8 @@ def _columns(kept: Iterable[Expr], derived: Mapping[str, Expr]) -> list[Column]:
 
 def project(df: DataFrame, /, *kept: Expr, **derived: Expr) -> DataFrame:
     """Select the ``kept`` expressions, followed by the ``derived`` ones under their keywords."""
+    if all(isinstance(expr, str) for expr in (*kept, *derived.values())):
+        return df.selectExpr(*kept, *(f"{expr} AS {quoted(name)}" for name, expr in derived.items()))
     return df.select(_columns(kept, derived))
 
 
@@ -47,6 +49,15 @@ def compute_once(df: DataFrame, /, *kept: Expr, **derived: Expr) -> DataFrame:
     return computed.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
 
 
+def windowed_by(df: DataFrame, *keys: str) -> tuple[DataFrame, str]:
+    """The frame and ``PARTITION BY`` clause for windows over many small groups with text keys.
+
+    Spark sorts fastest when the first eight bytes of the first key differ, which phones and
+    campaign names rarely do. A hash of the keys goes first for that, and changes no group.
+    """
+    return derive(df, _group=F.xxhash64(*keys)), f"PARTITION BY _group, {', '.join(keys)}"
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that several actions in the block read. A lost executor's part is recomputed."""

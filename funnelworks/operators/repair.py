@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks import rules
-from funnelworks.functions.amounts import exact_sum, half_up
-from funnelworks.functions.dates import month_label
+from funnelworks.functions.amounts import denoise, exact_sum, half_up
 from funnelworks.functions.expressions import Expr
+from funnelworks.operators.currency import with_monthly_rate
 from funnelworks.operators.joins import lookup_join
 from funnelworks.operators.ranking import top_k
-from funnelworks.operators.relational import aggregate, derive, project, union_tagged
+from funnelworks.operators.relational import aggregate, derive, project, union_tagged, windowed_by
 
 CAMPAIGN_DAY = ("pais", "fecha", "plataforma", "campana_original")
 TRAFFIC = ("clics", "impresiones")
@@ -86,25 +86,30 @@ def rebuild_areas(
         **{f"own_{name}": f"sum({name})" for name in TRAFFIC},
         **{f"top_{name}": f"max({name})" for name in TRAFFIC},
     )
-    whole_day = f"OVER (PARTITION BY {', '.join(CAMPAIGN_DAY)})"
-    kept = derive(
+    parts, per_day = windowed_by(parts, *CAMPAIGN_DAY)
+    whole_day = f"OVER ({per_day})"
+    days = derive(
         parts,
-        any_allocated=f"bool_or(allocated) {whole_day}",
+        allocated_areas=f"count_if(allocated) {whole_day}",
+        allocated_spend=f"sum(IF(allocated, spend, NULL)) {whole_day}",
+        all_areas=f"count(*) {whole_day}",
+        all_spend=f"sum(spend) {whole_day}",
         **{f"top_{name}": f"max(top_{name}) {whole_day}" for name in TRAFFIC},
-    ).where("allocated = any_allocated")
-    shared = derive(
-        kept,
-        mes=month_label("fecha"),
-        share=f"coalesce(try_divide(spend, round(sum(spend) {whole_day}, 12)), 1 / count(*) {whole_day})",
     )
+    kept = derive(
+        days.where("allocated OR allocated_areas = 0"),
+        areas="IF(allocated, allocated_areas, all_areas)",
+        day_spend=denoise("IF(allocated, allocated_spend, all_spend)"),
+    )
+    share = F.expr("IF(day_spend = 0, 1 / areas, spend / day_spend)")
     additive = F.col("plataforma").isin(list(additive_platforms))
     return project(
-        lookup_join(shared, rates.select("mes", "tasa"), ["mes"]),
+        with_monthly_rate(kept, rates),
         *CAMPAIGN_DAY,
         "area_metropolitana",
         "spend",
         spend_mxn="spend * tasa",
-        **{n: F.when(additive, F.col(f"own_{n}")).otherwise(F.expr(f"top_{n} * share")) for n in TRAFFIC},
+        **{name: F.when(additive, F.col(f"own_{name}")).otherwise(F.col(f"top_{name}") * share) for name in TRAFFIC},
     )
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.functions.amounts import exact_sum, half_up
-from funnelworks.functions.dates import month_label
 from funnelworks.operators.joins import lookup_join, restrict_to
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.relational import aggregate, derive, project, sums, union_tagged
@@ -41,13 +40,6 @@ def refresh_keep_manual(fresh: DataFrame, previous: DataFrame, key: str, column:
     return fresh.join(aggregate(entered, [key], **{column: f"max_by({column}, {order})"}), key, "left")
 
 
-def in_dollars(readings: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``spend``: ``spend_mxn`` at its month's rate, or null if that month has no positive rate."""
-    usable = rates.where("tasa > 0").select("mes", "tasa")
-    rated = lookup_join(derive(readings, mes=month_label("fecha")), usable, ["mes"])
-    return project(rated, *readings.columns, spend="spend_mxn / tasa")
-
-
 def replace_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Let each update take the place of all the stored rows with its key, or add it."""
     return lookup_join(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)

@@ -12,11 +12,11 @@ from funnelworks.operators.series import densify_daily
 from funnelworks.operators.spend_loads import accepted_loads
 from funnelworks.periods import Period
 from funnelworks.sources.dictionary import read_dictionary
-from funnelworks.sources.tables import scan_table
+from funnelworks.sources.tables import scan_for_leads, scan_table
 
 
-def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return scan_table(spark, data_dir, "assignments"), scan_table(spark, data_dir, "stage_log")
+def _logs(spark: SparkSession, data_dir: str, created: Period) -> list[DataFrame]:
+    return [scan_for_leads(spark, data_dir, name, created) for name in ("assignments", "stage_log")]
 
 
 def channel_benchmark(
@@ -26,7 +26,7 @@ def channel_benchmark(
     return channel_costs.benchmark_channels(
         scan_table(spark, data_dir, "leads", period),
         scan_table(spark, data_dir, "ad_spend", period),
-        scan_table(spark, data_dir, "assignments"),
+        scan_for_leads(spark, data_dir, "assignments", period),
         dedupe,
     )
 
@@ -56,7 +56,7 @@ def channel_cohort_series(
     """One channel's funnel by creation day, for every day from its launch through today."""
     period = Period(start, today)
     leads = filter_campaigns(scan_table(spark, data_dir, "leads", period), "campana_mercadeo", [token])
-    cohorts = channel_costs.channel_cohorts(leads, *_logs(spark, data_dir), dedupe=dedupe)
+    cohorts = channel_costs.channel_cohorts(leads, *_logs(spark, data_dir, period), dedupe=dedupe)
     return densify_daily(cohorts, period, channel_costs.SERIES_COUNTS)
 
 
@@ -71,8 +71,8 @@ def channel_event_series(
 ) -> DataFrame:
     """One channel's funnel by event day through today, without test leads and organic referrals."""
     leads = filter_campaigns(scan_table(spark, data_dir, "leads"), "campana_mercadeo", [token])
-    paid = exclude_test_leads(leads, test_ids)
-    return channel_costs.channel_events(paid, *_logs(spark, data_dir), Period(start, today))
+    logs = (scan_table(spark, data_dir, name) for name in ("assignments", "stage_log"))
+    return channel_costs.channel_events(exclude_test_leads(leads, test_ids), *logs, Period(start, today))
 
 
 def channel_daily_costs(
@@ -93,7 +93,7 @@ def channel_daily_costs(
     dictionary = read_dictionary(spark, data_dir)
     leads = channel_costs.label_with_fallback(of_channel("leads", "campana_mercadeo"), dictionary, **labels)
     return channel_costs.daily_costs(
-        channel_costs.channel_cohorts(leads, *_logs(spark, data_dir), labels=list(labels)),
+        channel_costs.channel_cohorts(leads, *_logs(spark, data_dir, Period(start)), labels=list(labels)),
         connector=of_channel("ad_spend", "campana_original"),
         manual=accepted_loads(of_channel("manual_loads", "campana_original")),
     )

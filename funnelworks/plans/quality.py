@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks import settings
 from funnelworks.operators import quality
 from funnelworks.periods import DAY, Period
-from funnelworks.sources.tables import scan_table
+from funnelworks.sources.tables import scan_for_leads, scan_table
+
+
+def _leads_and_deals(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
+    return scan_table(spark, data_dir, "leads", period), scan_for_leads(spark, data_dir, "deals", period)
 
 
 def extract_for(spark: SparkSession, data_dir: str, period: Period, dedupe: bool = False) -> DataFrame:
     """The missing-price extract of the leads created in a period."""
-    leads = scan_table(spark, data_dir, "leads", period)
-    return quality.ad_extract(quality.ad_detail(leads, scan_table(spark, data_dir, "deals"), dedupe))
+    return quality.ad_extract(quality.ad_detail(*_leads_and_deals(spark, data_dir, period), dedupe))
 
 
 def extract_period(today: date) -> Period:
@@ -28,8 +31,7 @@ def missing_price_per_lead(spark: SparkSession, data_dir: str, *, today: date =
 
 def missing_price_web(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:
     """Daily missing-price rate of paid website leads under both naming schemes, and what became of them."""
-    leads = scan_table(spark, data_dir, "leads", Period.trailing(settings.QUALITY_DAYS, today))
-    return quality.web_extract(leads, scan_table(spark, data_dir, "deals"))
+    return quality.web_extract(*_leads_and_deals(spark, data_dir, Period.trailing(settings.QUALITY_DAYS, today)))
 
 
 def channel_quality_series(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:

@@ -45,6 +45,7 @@ class PartitionedTable:
     def merge(self, updates: DataFrame, combine: Combine, batch_id: int | None = None) -> bool:
         """Combine updates with the stored rows of their partitions, and tell whether that was done.
 
+        The updates must be fit to store as they are, which is what happens while the table is empty.
         A ``batch_id`` is committed with the data, and one that is not above the last is skipped.
         That makes a replay harmless even when ``combine`` adds.
         """
@@ -54,7 +55,7 @@ class PartitionedTable:
                 return False
             state = state | {"batch_id": batch_id}
         if not state["partitions"]:
-            self._commit(combine(self.no_rows, updates), (), state)
+            self._commit(updates, (), state)
             return True
         with cached(updates):
             values = updates.selectExpr(self.derived_as or self.partition).distinct()
@@ -80,8 +81,9 @@ class PartitionedTable:
     def _commit(self, rows: DataFrame, replaced: Iterable[object], state: Record) -> None:
         folder = OwnFolder(self.folder, "write=")
         derived = {self.partition: self.derived_as} if self.derived_as else {}
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        laid_out = project(rows.to(self.no_rows.schema), "*", **derived).hint("rebalance", self.partition)
+        # The union checks the columns, and takes a stream's batch into this table's own session, where
+        # rebalancing gives a small partition one file and splits a hot one over many tasks.
+        laid_out = project(self.no_rows.unionByName(rows), "*", **derived).hint("rebalance", self.partition)
         laid_out.write.partitionBy(self.partition).parquet(folder.path)
         dropped = self._folder_names(replaced)
         live = {name: write for name, write in state["partitions"].items() if name not in dropped}

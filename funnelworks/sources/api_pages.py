@@ -2,18 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks import settings
 from funnelworks.functions.amounts import parse_number
 from funnelworks.functions.dates import first_readable_day, parse_iso_day
 from funnelworks.functions.expressions import Parser, as_column
-from funnelworks.functions.json_fields import json_elements, json_text, parse_whole_json, resolve_json_field
+from funnelworks.functions.json_fields import json_records, nested_record, parse_whole_json, resolve_json_field
 from funnelworks.functions.text import blank_to_null
 from funnelworks.operators.filters import where_in
 from funnelworks.operators.ranking import latest_per_key
-from funnelworks.operators.relational import compute_once, project
+from funnelworks.operators.relational import compute_once, derive, project
 
 INSIGHTS = "insights"
 QUERY_RESULT = "query_result"
@@ -56,26 +56,26 @@ def insight_records(pages: DataFrame, time_zone: str = settings.TIME_ZONE) -> Da
     The API has changed its field spellings and date forms over time, and all are accepted. An
     unreadable measure is 0; an unreadable day or an empty name is null.
     """
-    elements = F.posexplode(json_elements("page", "$.data")).alias("place", "record")
-    records = _answered(pages, INSIGHTS).select("page_id", "fetched_at", elements)
-    texts = compute_once(
-        records,
-        "page_id",
-        "place + 1 AS posicion",
-        "fetched_at",
-        campana=resolve_json_field("record", "campaign", "name"),
-        stated_time=resolve_json_field("record", "metadata", "readable_time"),
-        **{key: json_text("record", f"$.{key}") for key in _FALLBACK_DAY_KEYS},
-        **{name: resolve_json_field("record", "campaign", field) for name, field in _INSIGHT_MEASURES.items()},
+    elements = F.posexplode(json_records("page", "$.data")).alias("place", "record")
+    records = derive(
+        _answered(pages, INSIGHTS).select("page_id", "fetched_at", elements),
+        **{group: nested_record("record", group) for group in ("campaign", "metadata")},
     )
+
+    def field(group: str, name: str) -> Column:
+        return resolve_json_field("record", group, group, name)
+
+    texts = derive(records, campana=field("campaign", "name"), stated_time=field("metadata", "readable_time"))
+    days = ["stated_time", *(f"record['{key}']" for key in _FALLBACK_DAY_KEYS)]
+    measures = {column: parse_number(field("campaign", name)) for column, name in _INSIGHT_MEASURES.items()}
     return compute_once(
         texts,
         "page_id",
-        "posicion",
+        "place + 1 AS posicion",
         "fetched_at",
         campana=blank_to_null("campana"),
-        fecha=first_readable_day(["stated_time", *_FALLBACK_DAY_KEYS], time_zone),
-        **{name: F.ifnull(parse_number(name), F.lit(0.0)) for name in _INSIGHT_MEASURES},
+        fecha=first_readable_day(days, time_zone),
+        **{column: F.ifnull(number, F.lit(0.0)) for column, number in measures.items()},
     )
 
 

@@ -33,10 +33,14 @@ class AlertTracker:
         judged_through = self._judged_through()
         self.run_days = Period(run_days.start, max(run_days.end, judged_through or run_days.end))
 
-    def add_batch(self, leads: DataFrame, batch_id: int) -> None:
-        """Store a batch of leads once, and judge again the run days that can see any of them."""
+    def watched(self, leads: DataFrame) -> DataFrame:
+        """The rows and columns of the lead stream that some run day can see."""
         oldest = alerts.history_needed(self.run_days, self.limits).start
-        watched = quality.website_leads(leads.where(Period(oldest).contains("fecha_creacion")))
+        recent = leads.where(Period(oldest).contains("fecha_creacion"))
+        return quality.website_leads(recent).select("nid", "fecha_creacion", "campana_mercadeo")
+
+    def add_batch(self, watched: DataFrame, batch_id: int) -> None:
+        """Store a batch of leads once, and judge again the run days that can see any of them."""
         first, last = watched.selectExpr("date(min(fecha_creacion))", "date(max(fecha_creacion))").first()
         if first is not None:
             self.detail.merge(quality.ad_detail(watched, self.deals), _add_detail, batch_id)
@@ -81,7 +85,7 @@ def stream_alert_transitions(
     """Keep an outbox with one row for each time that an alert became active, from ``start`` through today."""
     output = output_folder(spark, output_dir, "stream-alerts")
     tracker = AlertTracker(output, scan_table(spark, data_dir, "deals"), Period(start, today), limits)
-    drain(stream_table(spark, data_dir, "leads", files_per_batch), output, tracker.add_batch)
+    drain(tracker.watched(stream_table(spark, data_dir, "leads", files_per_batch)), output, tracker.add_batch)
     # The windows slide even on a day when no lead lands.
     tracker.judge()
     return tracker.outbox.read()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators.ranking import latest_per_key
+from funnelworks.session import run_together
 from funnelworks.sinks.partitioned import PartitionedTable
 from funnelworks.sources.api_pages import failed_pages, insight_records, latest_readings
 from funnelworks.sources.tables import SCHEMAS, stream_table
@@ -37,9 +38,12 @@ def stream_spend_restatements(
     table, failed = PartitionedTable(output / "spend", READINGS_SCHEMA, "fecha"), failed_pages_table(output)
 
     def merge_batch(pages: DataFrame, batch_id: int) -> None:
-        failed.merge(failed_pages(pages), _each_page_once)
         readings = latest_readings(insight_records(pages).fillna({"campana": ""}))
-        table.merge(readings.drop("posicion"), _newest_reading)
+        run_together(
+            spark,
+            lambda: table.merge(readings.drop("posicion"), _newest_reading),
+            lambda: failed.merge(failed_pages(pages), _each_page_once),
+        )
 
     drain(stream_table(spark, data_dir, "api_pages", files_per_batch), output, merge_batch)
     return table.read()
