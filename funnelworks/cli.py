@@ -22,8 +22,13 @@ from funnelworks.storage import Location
 _FROM_TEXT = {date: date.fromisoformat, Period: Period.parse}
 
 
+def _without_none(kind: Any) -> Any:
+    return get_args(kind)[0] if isinstance(kind, UnionType) else kind
+
+
 def _convert(kind: Any, value: Any, default: Any = None) -> Any:
     """Turn text or decoded JSON into ``kind``. A dataclass keeps the default's fields that are not given."""
+    kind = _without_none(kind)
     if kind in _FROM_TEXT:
         return _FROM_TEXT[kind](value)
     if get_origin(kind) is Mapping:
@@ -37,7 +42,7 @@ def _convert(kind: Any, value: Any, default: Any = None) -> Any:
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
     flag = "--" + name.replace("_", "-")
     common = {"default": default, "help": "default: %(default)s"}
-    kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+    kind = _without_none(kind)
 
     def json_object(text: str) -> Any:
         return _convert(kind, json.loads(text), default)

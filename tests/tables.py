@@ -1,14 +1,15 @@
 """Writing small raw tables for a test. Columns that a row leaves out are null."""
 
 import itertools
+import json
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from funnelworks import rules
+from funnelworks import rules, settings
 from funnelworks.sources.tables import SCHEMAS, table_path
 
 Row = Mapping[str, object]
@@ -83,3 +84,22 @@ def grid(tab: str, rows: Iterable[Iterable[object]]) -> list[Row]:
         for row, values in enumerate(rows, 1)
         for column, value in enumerate(values, 1)
     ]
+
+
+def target_tab(tab: str, weeks: int, more_rows: Iterable[Iterable[object]] = ()) -> list[Row]:
+    """A planning tab with one segment and a target of 10 for each of the first weeks of 2026."""
+    starts = (date(2026, 1, 1) + timedelta(weeks=week) for week in range(weeks))
+    periods = ([None, None, start, None, start + timedelta(days=6), 10] for start in starts)
+    return grid(tab, [[None] * 5 + ["TOTAL"], [None] * 5 + ["Meta"], ["Semanales"], *periods, *more_rows])
+
+
+def page(page_id: int, records: list[dict], **others: object) -> Row:
+    """A successful page of the ad API."""
+    landed = {"page_id": page_id, "endpoint": "insights", "fetched_at": "2026-12-01", "http_status": 200}
+    return landed | {"body": json.dumps({"data": records, "has_more": False})} | others
+
+
+def sheet(export_id: int, body: str | None, **others: object) -> Row:
+    """A download of the single channel's spend sheet."""
+    landed = {"export_id": export_id, "campana": settings.CHANNEL_CAMPAIGN, "fetched_at": "2026-12-01"}
+    return landed | {"prioridad": 1, "body": body} | others
