@@ -40,6 +40,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         paid_media.paid_media_cohort,
         paid_media.platform_cohort,
         paid_media.period_kpis,
+        paid_media.segment_kpis,
         paid_media.trailing_period_kpis,
         paid_media.source_breakdown,
         paid_media.plan_attainment,
@@ -53,6 +54,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         attribution.spend_segments,
         attribution.campaign_channels,
         attribution.unmatched_campaigns,
+        attribution.referrer_reliability,
     ),
     "Leads and funnel": (
         leads.dedupe_leads,
@@ -70,6 +72,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
     ),
     "Channels": (
         channels.channel_benchmark,
+        channels.benchmark_cost_bands,
         channels.required_conversion,
         channels.channel_daily_costs,
         channels.channel_cohort_series,
@@ -90,6 +93,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         alerts.ad_recent_vs_baseline,
         alerts.channel_alerts,
         alerts.ad_alerts,
+        alerts.alert_messages,
         alerts.alert_digest,
         alerts.alert_backtest,
     ),
@@ -111,7 +115,9 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         reconciliation.reconcile_campaigns,
         reconciliation.campaign_drift,
         reconciliation.reconcile_campaign_days,
+        reconciliation.missing_spend_evidence,
         audits.repair_allocated_spend,
+        audits.regional_row_details,
         audits.repair_impact,
         audits.largest_duplicate_evidence,
         audits.spend_coverage_profile,
@@ -122,6 +128,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         audits.campaign_month_pivot,
         audits.spend_at_cutoffs,
         audits.largest_regional_rows,
+        audits.newest_spend_rows,
     ),
     "Feeds": (
         spend_jobs.channel_spend_refresh,
@@ -131,6 +138,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         feed_jobs.read_spend_sheets,
         feed_jobs.plan_targets,
         feeds.decode_result_pages,
+        feeds.spend_restatements_by_day,
         feeds.first_valid_export,
         feeds.monthly_fx_rates,
         feeds.source_freshness,

@@ -14,6 +14,7 @@ from zoneinfo import ZoneInfo
 from funnelworks import settings
 from funnelworks.catalog import REPORTS, Report
 from funnelworks.errors import FeedError, PublishRefused
+from funnelworks.operators.ranking import sort_report
 from funnelworks.periods import Period
 from funnelworks.session import build_session
 from funnelworks.sinks.snapshots import SnapshotTable
@@ -76,6 +77,7 @@ def build_parser(today: date) -> argparse.ArgumentParser:
         command.add_argument("--master", help="Spark master; by default the one given to spark-submit")
         if not _writes_itself(report):
             command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+            command.add_argument("--order-by", metavar="A,-B", help="columns to sort by; a minus means descending")
         kinds = get_type_hints(report)
         for option, default in (report.__kwdefaults__ or {}).items():
             _add_option(command, option, kinds[option], today if option == "today" else default)
@@ -87,12 +89,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser(datetime.now(ZoneInfo(settings.TIME_ZONE)).date()).parse_args(argv))
     report, spark = REPORTS[options.pop("report")], build_session(options.pop("master"))
     output_dir = options["output_dir"] if _writes_itself(report) else options.pop("output_dir")
-    file_format = options.pop("format", None)
+    file_format, order = options.pop("format", None), options.pop("order_by", None)
     try:
         result = report(spark, **options)
     except (FeedError, PublishRefused) as error:
         print(f"funnelworks: {error}", file=sys.stderr)
         return 1
+    if order:
+        result = sort_report(result, order.split(","))
     if output_dir is None:
         result.show(truncate=40)
     elif not _writes_itself(report):

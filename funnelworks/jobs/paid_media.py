@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks import settings
 from funnelworks.jobs.feeds import stage_targets
 from funnelworks.operators.paid_media import COHORT_KEY, CONVERTIBLE, convert_local_spend
+from funnelworks.operators.ranking import sort_report
 from funnelworks.operators.relational import aggregate, cached, empty_frame, project, snapshot_diff
 from funnelworks.plans.feeds import monthly_fx_rates
 from funnelworks.plans.paid_media import paid_media_cohort, paid_media_daily
@@ -81,7 +82,7 @@ def paid_media_cohort_export(
     """Export the cohort report as the dashboard's sorted JSON feed, unless nothing in it has changed."""
     output = output_folder(spark, output_dir, "paid-media-cohort")
     feed = SnapshotTable(output / "report", "json")
-    report = paid_media_cohort(spark, data_dir, today=today).orderBy(*COHORT_KEY, "tipo")
+    report = sort_report(paid_media_cohort(spark, data_dir, today=today), [*COHORT_KEY, "tipo"])
     write_manifest(output, feed.publish_if_changed(report, _ROW_KINDS))
     return feed.read()
 

@@ -11,10 +11,15 @@ fields AS (
         [
             [
                 json_extract_string(record, path)
-                FOR path IN ['$."' || name || '"', '$.' || name, '$.' || split_part(name, '.', 2), '$.' || replace(name, '.', '_')]
+                FOR path IN [
+                    '$."' || name || '"', '$.' || name,
+                    '$.' || split_part(name, '.', 2), '$.' || replace(name, '.', '_')
+                ]
                 IF json_exists(record, path)
             ][1]
-            FOR name IN ['campaign.name', 'campaign.spend', 'campaign.clicks', 'campaign.impressions', 'metadata.readable_time']
+            FOR name IN [
+                'campaign.name', 'campaign.spend', 'campaign.clicks', 'campaign.impressions', 'metadata.readable_time'
+            ]
         ] AS found
     FROM records
 ),

@@ -14,7 +14,9 @@ SELECT
     try_strptime(regexp_extract(day, '^(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})$'), ['%Y-%m-%d', '%d/%m/%Y'])::DATE AS fecha,
     try_cast(
         translate(
-            regexp_replace(regexp_extract(COLUMNS(['spend_mxn', 'tipo_cambio']), '^-?\d+([.,]\d+)*$'), '[.,](\d+)$', '#\1'),
+            regexp_replace(
+                regexp_extract(COLUMNS(['spend_mxn', 'tipo_cambio']), '^-?\d+([.,]\d+)*$'), '[.,](\d+)$', '#\1'
+            ),
             '#.,', '.'
         ) AS DOUBLE
     ),

@@ -20,7 +20,8 @@ shares AS (
     WINDOW whole_day AS (PARTITION BY pais, fecha, plataforma, campana_original)
 )
 SELECT
-    pais, fecha, plataforma, campana_original, area_metropolitana, dollars::DOUBLE AS spend, dollars * tasa AS spend_mxn,
+    pais, fecha, plataforma, campana_original, area_metropolitana,
+    dollars::DOUBLE AS spend, dollars * tasa AS spend_mxn,
     if(plataforma = 'Facebook', own_clicks, top_clicks * share) AS clics,
     if(plataforma = 'Facebook', own_impressions, top_impressions * share) AS impresiones
 FROM shares

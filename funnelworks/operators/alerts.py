@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks import rules
-from funnelworks.functions.amounts import percent, points_above
+from funnelworks.functions.amounts import percent, points_above, whole
 from funnelworks.functions.dates import is_stale
 from funnelworks.functions.text import list_values
 from funnelworks.operators.ranking import dominant_value
@@ -24,6 +24,9 @@ ALERT_KEY = ("tipo", "canal", "anuncio")
 _COUNTS = ("leads", "sin_precio", "leads_base", "sin_precio_base")
 _CHANNEL_BASE_RATE = ("canal_sin_precio_base", "canal_leads_base")
 
+_CHANNEL_TEXT = "%s: %d%% de sus %d leads recientes llegó sin precio; antes era %d%%."
+_AD_TEXT = "%s: %d%% de sus %d leads llegó sin precio. Trae %d%% del canal (antes %d%%) y %d%% de sus faltantes."
+
 
 def history_needed(run_days: Period, limits: AlertThresholds) -> Period:
     """The lead days that the given runs look at. A run never sees its own, incomplete day."""
@@ -128,6 +131,19 @@ def active_alerts(windows: DataFrame, limits: AlertThresholds) -> DataFrame:
     return project(union_all([channels, ads]), "dia", *ALERT_KEY, "campana", "leads", "pct", "aporte")
 
 
+def describe_alerts(windows: DataFrame, limits: AlertThresholds) -> DataFrame:
+    """Each active alert as one sentence (``texto``) with the figures that made it fire."""
+
+    def sentence(template: str, subject: str, *figures: str) -> Column:
+        return F.format_string(template, subject, *map(whole, figures))
+
+    channel_text = sentence(_CHANNEL_TEXT, "canal", "pct", "leads", "pct_base")
+    ad_text = sentence(_AD_TEXT, "anuncio", "pct", "leads", "share", "share_base", "aporte")
+    channels = derive(alerting_channels(windows, limits), tipo="'canal'", anuncio="''", texto=channel_text)
+    ads = derive(alerting_ads(windows, limits), tipo="'anuncio'", texto=ad_text)
+    return union_all(project(kind, "dia", *ALERT_KEY, "texto") for kind in (channels, ads))
+
+
 def mark_onsets(active: DataFrame) -> DataFrame:
     """Add ``nueva``: the alert was not active on the day before. One that clears and returns is new again."""
     previous = f"lag(dia) OVER (PARTITION BY {', '.join(ALERT_KEY)} ORDER BY dia)"

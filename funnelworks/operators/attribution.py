@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks import rules
-from funnelworks.functions.channels import classify_channel, classify_channel_legacy
+from funnelworks.functions.amounts import percent
+from funnelworks.functions.channels import classify_channel, classify_channel_legacy, normalize_platform
 from funnelworks.functions.expressions import Expr, first_match, relabel
 from funnelworks.functions.text import first_filled, has_token
 from funnelworks.operators.filters import where_in
@@ -133,6 +134,21 @@ def classify_campaigns(leads: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+def compare_referrers(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per dictionary platform, the lead rows whose ``utm_source`` names it, names something else or is blank."""
+    counts = aggregate(leads, ["campana_mercadeo", "lower(nullif(utm_source, '')) AS referrer"], n="count(*)")
+    known = enrich_leads(counts, dictionary).where("mkt_platform IS NOT NULL")
+    platforms = aggregate(
+        derive(known, plataforma=normalize_platform("mkt_platform")),
+        ["plataforma"],
+        filas="sum(n)",
+        coincide="sum(IF(referrer = lower(mkt_platform), n, 0))",
+        distinto="sum(IF(referrer <> lower(mkt_platform), n, 0))",
+        sin_referente="sum(IF(referrer IS NULL, n, 0))",
+    )
+    return derive(platforms, pct_coincide=percent("coincide", "filas"))
+
+
 def missing_from_dictionary(leads: DataFrame, spend: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Campaign names in use that their side of the dictionary lacks, and whether its other side has them."""
     uses = {

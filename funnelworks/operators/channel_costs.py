@@ -13,7 +13,7 @@ from funnelworks.operators.attribution import enrich_leads
 from funnelworks.operators.filters import filter_campaigns
 from funnelworks.operators.funnel import event_funnel, logged_cohort_funnel
 from funnelworks.operators.milestones import attach_milestones, qualification_dates
-from funnelworks.operators.ranking import prefer_source
+from funnelworks.operators.ranking import dominant_value, prefer_source
 from funnelworks.operators.relational import aggregate, derive, project, sums
 from funnelworks.operators.series import densify_daily, each_value
 from funnelworks.periods import Period
@@ -74,14 +74,30 @@ def benchmark_channels(
     )
 
 
-def conversion_needed(leads: DataFrame, spend: DataFrame, targets: Sequence[int]) -> DataFrame:
-    """Qualified leads per 100 clicks: observed, and required to reach each target cost at today's click price."""
+def _qualified_and_cost(leads: DataFrame, spend: DataFrame) -> DataFrame:
+    """Spend, clicks and distinct qualified leads of every channel that has both spend and leads."""
     cost = aggregate(web_spend(spend), ["canal"], **sums(amounts=["spend", "clics"]))
-    qualified = aggregate(
-        web_leads(leads), ["canal"], calificados="count(DISTINCT IF(fecha_a_pricing IS NULL, NULL, nid))"
+    qualified = "count(DISTINCT IF(fecha_a_pricing IS NULL, NULL, nid))"
+    return cost.join(aggregate(web_leads(leads), ["canal"], calificados=qualified), "canal")
+
+
+def mix_bands(leads: DataFrame, spend: DataFrame) -> DataFrame:
+    """One row with the cost per qualified lead of all channels together and of the dearest one."""
+    channels = derive(_qualified_and_cost(leads, spend), cpql="try_divide(spend, calificados)")
+    return aggregate(
+        channels,
+        [],
+        canales="count(*)",
+        cpql_mezcla=half_up(F.try_divide(exact_sum("spend"), F.sum("calificados")), 2),
+        cpql_maximo=half_up("max(cpql)", 2),
+        canal_maximo=dominant_value("canal", "cpql"),
     )
+
+
+def conversion_needed(leads: DataFrame, spend: DataFrame, targets: Sequence[int]) -> DataFrame:
+    """Qualified leads per 100 clicks: observed, and required to reach each target cost at today's click price."""
     return project(
-        each_value(cost.join(qualified, "canal"), objetivo=targets),
+        each_value(_qualified_and_cost(leads, spend), objetivo=targets),
         "canal",
         "objetivo",
         "spend",

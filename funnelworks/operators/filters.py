@@ -12,10 +12,11 @@ from funnelworks.functions.text import has_token
 from funnelworks.periods import Period
 
 
-def where_in(df: DataFrame, /, **allowed: Sequence[object]) -> DataFrame:
-    """Rows whose named columns each hold one of the allowed values; an empty list allows none."""
+def where_in(df: DataFrame, /, **allowed: Sequence[object] | None) -> DataFrame:
+    """Rows whose named columns each hold an allowed value. ``None`` allows any, and an empty list none."""
     for column, values in allowed.items():
-        df = df.where(F.col(column).isin(list(values)))
+        if values is not None:
+            df = df.where(F.col(column).isin(list(values)))
     return df
 
 
@@ -34,8 +35,7 @@ def slice_report(
     extract: DataFrame, period: Period, source: str | None, channels: Sequence[str]
 ) -> DataFrame:
     """The quality dashboard's selection: a period, one source or all, and a list of channels."""
-    selected = where_in(extract.where(period.contains("fecha")), canal=channels)
-    return selected if source is None else where_in(selected, fuente=[source])
+    return where_in(extract.where(period.contains("fecha")), canal=channels, fuente=[source] if source else None)
 
 
 def platform_cutoff(spend: DataFrame, period: Period, cutoffs: Mapping[str, date]) -> DataFrame:

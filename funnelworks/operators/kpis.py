@@ -12,7 +12,7 @@ from funnelworks.functions.dates import month_start
 from funnelworks.functions.expressions import Expr, named, relabel
 from funnelworks.functions.grades import cost_verdict
 from funnelworks.operators.currency import with_monthly_rate
-from funnelworks.operators.paid_media import COHORT_COUNTS
+from funnelworks.operators.paid_media import COHORT_COUNTS, DAILY_STAGES
 from funnelworks.operators.relational import aggregate, derive, project, sums, union_all
 from funnelworks.operators.series import each_value
 from funnelworks.periods import Period
@@ -97,6 +97,21 @@ def kpis_by_source(cohort: DataFrame) -> DataFrame:
     return unit_economics(project(totals, "nivel", "* EXCEPT (nivel, cit)"), ratios)
 
 
+def kpis_by_segment(daily: DataFrame, grain: str) -> DataFrame:
+    """The event-date funnel and its costs per period and segment, with a ``TOTAL`` row per period."""
+    totals = aggregate(
+        _with_total_segment(derive(daily, d="fecha")),
+        [f"{GRAINS[grain]} AS periodo", "segmento"],
+        **sums(*DAILY_STAGES, amounts=["inversion"]),
+    )
+    stages = {"cpl": "creados", "cpql": "calificados", "cpla": "asignados", "cpca": "cita_agendada"}
+    return derive(totals, **{cost: f"try_divide(inversion, {stage})" for cost, stage in stages.items()})
+
+
+def _with_total_segment(daily: DataFrame) -> DataFrame:
+    return derive(daily, segmento=F.explode(F.array("segmento", F.lit(ALL_SEGMENTS))))
+
+
 def judge_campaign_costs(daily: DataFrame, windows: Mapping[str, Period], bands: rules.CostBands) -> DataFrame:
     """Each campaign's cost per lead and per qualified lead in each window, with its verdict."""
     totals = aggregate(
@@ -135,8 +150,7 @@ def compare_with_plan(daily: DataFrame, targets: DataFrame, rates: DataFrame, to
 
     Targets overlap, so each is spread over its months and meets only those months' daily totals.
     """
-    segments = derive(daily, segmento=F.explode(F.array("segmento", F.lit(ALL_SEGMENTS))))
-    totals = aggregate(segments, ["fecha", "segmento"], **sums("asignados", amounts=["inversion"]))
+    totals = aggregate(_with_total_segment(daily), ["fecha", "segmento"], **sums("asignados", amounts=["inversion"]))
     actuals = derive(with_monthly_rate(totals, rates), mes=month_start("fecha"))
     months = "explode(sequence(trunc(desde, 'month'), greatest(desde, hasta), INTERVAL 1 MONTH))"
     inside = "fecha BETWEEN desde AND hasta"

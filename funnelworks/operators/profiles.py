@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.amounts import exact_sum, half_up
 from funnelworks.functions.dates import is_stale, month_label, month_start
 from funnelworks.functions.text import list_values
-from funnelworks.operators.ranking import contenders, top_k
+from funnelworks.operators.ranking import contenders, sort_report, top_k
 from funnelworks.operators.relational import aggregate, derive, project, sums, union_tagged
 from funnelworks.periods import Period
 
@@ -144,3 +144,8 @@ def largest_rows(regional: DataFrame, k: int) -> DataFrame:
     order = [F.desc("valor_original"), *map(F.asc_nulls_last, labels + amounts)]
     ranked = top_k(contenders(regional, keys, "valor_original", k), keys, order, k, "puesto")
     return project(ranked, *keys, "puesto", *labels, "valor_original", *amounts)
+
+
+def newest_rows(table: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows with the latest ``fecha``; the other columns break ties. Each task keeps only ``k``."""
+    return sort_report(table, ["-fecha", *(name for name in table.columns if name != "fecha")]).limit(k)

@@ -37,6 +37,11 @@ def prefer_source(frames: Mapping[str, DataFrame], keys: Sequence[str], tag: str
     return latest_per_key(union_tagged(ranked, tag), keys, ["_trust"]).drop("_trust")
 
 
+def sort_report(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by the named columns, descending where a name has a leading ``-``. Null is the smallest value."""
+    return df.orderBy([F.desc_nulls_last(key[1:]) if key[0] == "-" else F.asc_nulls_first(key) for key in keys])
+
+
 def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each key, numbered from 1 in column ``rank``.
 

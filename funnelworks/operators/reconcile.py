@@ -15,7 +15,7 @@ from funnelworks.functions.expressions import Expr
 from funnelworks.functions.text import list_values
 from funnelworks.operators.joins import align_outer
 from funnelworks.operators.relational import aggregate, derive, project, union_all, union_tagged
-from funnelworks.operators.repair import repair_campaign_days, without_leftovers
+from funnelworks.operators.repair import CAMPAIGN_DAY, repair_campaign_days, without_leftovers
 from funnelworks.operators.series import each_value
 from funnelworks.rules import ADDITIVE_PLATFORMS
 
@@ -195,13 +195,29 @@ def compare_campaign_days(trusted: DataFrame, regional: DataFrame) -> DataFrame:
     )
 
 
+def value_empty_days(trusted: DataFrame, regional: DataFrame) -> DataFrame:
+    """Per country, platform and month, the regional campaign-days whose spend is all null, valued as trusted."""
+    empty = repair_campaign_days(regional, amounts="count(spend)").where("amounts = 0")
+    known = aggregate(trusted, CAMPAIGN_DAY, actual=exact_sum("spend"))
+    months = aggregate(
+        derive(empty.join(known, list(CAMPAIGN_DAY), "left"), mes=month_start("fecha")),
+        ["pais", "plataforma", "mes"],
+        dias_campana="count(*)",
+        con_respaldo="count(actual)",
+        spend_actual=exact_sum("actual"),
+        desde="min(fecha)",
+        hasta="max(fecha)",
+    )
+    return derive(months, mes=month_label("mes"))
+
+
 def check_against_controls(
     candidates: Mapping[str, DataFrame], controls: DataFrame, tolerance: float
 ) -> DataFrame:
     """Each candidate table's monthly totals against the platforms' own, with a verdict (``estado``)."""
     keys = ["tabla", "plataforma", "mes"]
     measures = ("spend", "clics", "impresiones")
-    rows = union_tagged({name: project(df, "fecha", "plataforma", *measures) for name, df in candidates.items()}, "tabla")
+    rows = union_tagged(candidates, "tabla")
     totals = aggregate(derive(rows, mes=month_start("fecha")), keys, **{name: exact_sum(name) for name in measures})
     expected = aggregate(
         each_value(controls, tabla=list(candidates)),

@@ -21,6 +21,9 @@ from funnelworks.operators.relational import aggregate, derive, project, union_t
 CAMPAIGN_DAY = ("pais", "fecha", "plataforma", "campana_original")
 TRAFFIC = ("clics", "impresiones")
 
+# A campaign-day as one join key. Inside a struct, a null part matches a null.
+_DAY_KEY = f"struct({', '.join(CAMPAIGN_DAY)})"
+
 # Within a campaign-day: there are both allocated and unallocated rows.
 _HAS_LEFTOVER = "count(fuente) BETWEEN 1 AND count(*) - 1"
 
@@ -58,6 +61,18 @@ def repair_campaign_days(
     )
 
 
+def count_allocated_peers(regional: DataFrame) -> DataFrame:
+    """Give every row the number of allocated rows in its campaign-day, and mark the leftover originals."""
+    keyed = derive(regional, _day=_DAY_KEY)
+    peers = aggregate(keyed.where("fuente IS NOT NULL"), ["_day"], filas_repartidas="count(*)")
+    return project(
+        lookup_join(keyed, peers, ["_day"]),
+        *regional.columns,
+        filas_repartidas="coalesce(filas_repartidas, 0)",
+        es_original="fuente IS NULL AND filas_repartidas IS NOT NULL",
+    )
+
+
 def repair_totals(regional: DataFrame) -> DataFrame:
     """Per country and platform, spend before and after the repair and the number of leftover originals."""
     return aggregate(
@@ -122,9 +137,7 @@ def largest_duplicates(regional: DataFrame, k: int = 1) -> DataFrame:
 
 def evidence_rows(regional: DataFrame, findings: DataFrame) -> DataFrame:
     """Each repaired campaign-day of ``findings`` (``resumen``) with the source rows behind it (``detalle``)."""
-    # Inside a struct, a null part of the key matches a null.
-    key = f"struct({', '.join(CAMPAIGN_DAY)})"
-    details = lookup_join(derive(regional, key=key), project(findings, key=key), ["key"], "left_semi")
+    details = lookup_join(derive(regional, _day=_DAY_KEY), project(findings, _day=_DAY_KEY), ["_day"], "left_semi")
     totals = ("spend", "spend_duplicado", *TRAFFIC, "filas_repartidas")
     parts = {
         "resumen": project(findings, *CAMPAIGN_DAY, *totals),

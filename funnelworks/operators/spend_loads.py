@@ -31,6 +31,27 @@ def daily_channel_spend(readings: DataFrame) -> DataFrame:
     )
 
 
+def restatements(records: DataFrame) -> DataFrame:
+    """Per day, its campaigns' spend in their first and their newest reading, and how many were corrected."""
+    reading = "struct(fetched_at, page_id, posicion, spend_mxn)"
+    ends = aggregate(
+        records.where("fecha IS NOT NULL"),
+        ["campana", "fecha"],
+        lecturas="count(*)",
+        oldest=f"min({reading}).spend_mxn",
+        newest=f"max({reading}).spend_mxn",
+    )
+    return aggregate(
+        ends,
+        ["fecha"],
+        campanas="count(*)",
+        lecturas="sum(lecturas)",
+        corregidas="count_if(oldest <> newest)",
+        mxn_inicial=exact_sum("oldest"),
+        mxn_final=exact_sum("newest"),
+    )
+
+
 def refresh_keep_manual(fresh: DataFrame, previous: DataFrame, key: str, column: str, order: str) -> DataFrame:
     """Carry a hand-entered column over to refreshed rows: per key, its last filled value by ``order``.
 

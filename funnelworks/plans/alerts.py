@@ -63,6 +63,13 @@ def ad_alerts(
     return project(ads, "canal", "anuncio", "campana", "leads", "pct", "share", "share_base", "aporte", "nuevo")
 
 
+def alert_messages(
+    spark: SparkSession, data_dir: str, *, today: date = settings.TODAY, limits: AlertThresholds = ALERT_THRESHOLDS
+) -> DataFrame:
+    """Today's alerts in words, for the dashboard's banner and the body of a notice."""
+    return alerts.describe_alerts(_windows(spark, data_dir, today, limits), limits).drop("dia")
+
+
 def alert_digest(
     spark: SparkSession, data_dir: str, *, today: date = settings.TODAY, limits: AlertThresholds = ALERT_THRESHOLDS
 ) -> DataFrame:

@@ -46,3 +46,8 @@ def unmatched_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
         scan_table(spark, data_dir, "ad_spend"),
         read_dictionary(spark, data_dir),
     )
+
+
+def referrer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a lead's referrer names its campaign's platform, and so what attributing by it would miss."""
+    return attribution.compare_referrers(scan_table(spark, data_dir, "leads"), read_dictionary(spark, data_dir))

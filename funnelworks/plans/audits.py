@@ -18,6 +18,14 @@ def repair_allocated_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_campaign_days(scan_table(spark, data_dir, "regional_spend"))
 
 
+def regional_row_details(
+    spark: SparkSession, data_dir: str, *, campaigns: Sequence[str] | None = None, period: Period | None = None
+) -> DataFrame:
+    """The regional rows, of all or some campaigns and days, with those marked that should be deleted."""
+    regional = scan_table(spark, data_dir, "regional_spend", period)
+    return repair.count_allocated_peers(where_in(regional, campana_original=campaigns))
+
+
 def repair_impact(spark: SparkSession, data_dir: str, *, period: Period = settings.AUDIT_OPEN_MONTH) -> DataFrame:
     """How much spend the regional table counts twice, per country and platform."""
     return repair.repair_totals(scan_table(spark, data_dir, "regional_spend", period))
@@ -88,3 +96,8 @@ def spend_at_cutoffs(
 def largest_regional_rows(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """The largest regional rows of each country and platform in all currencies, as examples to quote."""
     return profiles.largest_rows(scan_table(spark, data_dir, "regional_spend"), k)
+
+
+def newest_spend_rows(spark: SparkSession, data_dir: str, *, table: str = "regional_spend", k: int = 5) -> DataFrame:
+    """A preview of a spend table's newest rows with all their columns, to see what its feed delivers now."""
+    return profiles.newest_rows(scan_table(spark, data_dir, table), k)

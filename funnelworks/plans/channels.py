@@ -31,6 +31,13 @@ def channel_benchmark(
     )
 
 
+def benchmark_cost_bands(
+    spark: SparkSession, data_dir: str, *, period: Period = settings.BENCHMARK_PERIOD
+) -> DataFrame:
+    """Fresh anchors for the cost verdicts: the mix's cost per qualified lead, and its dearest channel's."""
+    return channel_costs.mix_bands(*(scan_table(spark, data_dir, name, period) for name in ("leads", "ad_spend")))
+
+
 def required_conversion(
     spark: SparkSession,
     data_dir: str,

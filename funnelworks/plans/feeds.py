@@ -7,14 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks import settings
 from funnelworks.operators.profiles import freshness
 from funnelworks.operators.relational import project
-from funnelworks.operators.spend_loads import rejected_loads
+from funnelworks.operators.spend_loads import rejected_loads, restatements
 from funnelworks.sources import api_pages, spend_sheets, workbook
 from funnelworks.sources.tables import DAY_COLUMNS, scan_table
 
 
-def decode_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second country's trusted spend, decoded from saved result pages that each carry their own schema."""
-    return api_pages.result_rows(scan_table(spark, data_dir, "api_pages"))
+def decode_result_pages(spark: SparkSession, data_dir: str, *, fill_nulls: bool = False) -> DataFrame:
+    """The second country's trusted spend, decoded from saved result pages that each carry their own schema.
+
+    ``fill_nulls`` gives empty text and zeros instead, for a sheet whose formulas cannot take nulls.
+    """
+    rows = api_pages.result_rows(scan_table(spark, data_dir, "api_pages"))
+    return rows.fillna("").fillna(0) if fill_nulls else rows
+
+
+def spend_restatements_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the ad API has corrected each day's spend since first reporting it."""
+    return restatements(api_pages.insight_records(scan_table(spark, data_dir, "api_pages")))
 
 
 def first_valid_export(spark: SparkSession, data_dir: str) -> DataFrame:

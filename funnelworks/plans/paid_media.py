@@ -1,5 +1,6 @@
 """The paid-media dashboards: spend beside the funnel, and the views derived from it."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,26 @@ def platform_cohort(
     return paid_media.platform_funnel(leads, read_dictionary(spark, data_dir), platform)
 
 
-def period_kpis(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:
+def period_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = settings.TODAY,
+    start: date = settings.COHORT_START,
+    sources: Sequence[int] | None = None,
+    platforms: Sequence[str] | None = None,
+    campaigns: Sequence[str] | None = None,
+) -> DataFrame:
     """Volumes, stage rates and cost per stage for every day, week, month, quarter and year."""
-    return kpis.kpis_by_period(paid_media_cohort(spark, data_dir, today=today))
+    cohort = paid_media_cohort(spark, data_dir, today=today, start=start)
+    return kpis.kpis_by_period(where_in(cohort, fid=sources, pl=platforms, cmp=campaigns))
+
+
+def segment_kpis(
+    spark: SparkSession, data_dir: str, *, grain: str = "semana", today: date = settings.TODAY
+) -> DataFrame:
+    """Each segment's funnel, spend and unit costs per week (or other grain), for the business meeting."""
+    return kpis.kpis_by_segment(paid_media_daily(spark, data_dir, today=today), grain)
 
 
 def trailing_period_kpis(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:
@@ -66,9 +84,11 @@ def trailing_period_kpis(spark: SparkSession, data_dir: str, *, today: date = se
     return kpis.kpis_by_filter(paid_media_cohort(spark, data_dir, today=today), windows)
 
 
-def source_breakdown(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:
+def source_breakdown(
+    spark: SparkSession, data_dir: str, *, today: date = settings.TODAY, start: date = settings.COHORT_START
+) -> DataFrame:
     """Spend, leads and unit costs per sub-source, and below that per platform and campaign."""
-    return kpis.kpis_by_source(paid_media_cohort(spark, data_dir, today=today))
+    return kpis.kpis_by_source(paid_media_cohort(spark, data_dir, today=today, start=start))
 
 
 def plan_attainment(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:

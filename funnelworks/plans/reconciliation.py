@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks import settings
 from funnelworks.operators import reconcile
 from funnelworks.operators.filters import where_in
+from funnelworks.operators.relational import union_tagged
 from funnelworks.operators.repair import repair_campaign_days
 from funnelworks.periods import Period
+from funnelworks.plans.feeds import decode_result_pages
 from funnelworks.sources.tables import scan_table
 
 
 def home_spend_tables(
-    spark: SparkSession, data_dir: str, period: Period | None, platforms: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, period: Period | None, **only: Sequence[str] | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The trusted table and the regional table's home country, cut to the same days and platforms."""
-    only = {} if platforms is None else {"plataforma": platforms}
+    """The trusted table and the regional table's home country, cut to the same days and ``only`` values."""
     trusted, regional = (scan_table(spark, data_dir, name, period) for name in ("ad_spend", "regional_spend"))
     return where_in(trusted, **only), where_in(regional, pais=[settings.HOME_COUNTRY], **only)
 
@@ -44,7 +45,7 @@ def reconcile_campaigns(
     platforms: Sequence[str] = settings.AUDIT_PLATFORMS,
 ) -> DataFrame:
     """Spend, clicks and row counts per campaign in both tables, to see which campaigns cause a month's gap."""
-    return reconcile.compare_campaigns(*home_spend_tables(spark, data_dir, period, platforms))
+    return reconcile.compare_campaigns(*home_spend_tables(spark, data_dir, period, plataforma=platforms))
 
 
 def campaign_drift(
@@ -57,16 +58,22 @@ def campaign_drift(
     min_month: float = 20,
 ) -> DataFrame:
     """Campaigns that still differ from the trusted table after the repair, with the months at fault."""
-    tables = home_spend_tables(spark, data_dir, period, platforms)
+    tables = home_spend_tables(spark, data_dir, period, plataforma=platforms)
     return reconcile.drifting_campaigns(*tables, min_total, min_month)
 
 
-def reconcile_campaign_days(spark: SparkSession, data_dir: str, *, campaign: str | None = None) -> DataFrame:
-    """Both tables day by day, for every campaign or just one, with the unallocated and catch-all amounts."""
-    tables = home_spend_tables(spark, data_dir, None)
-    if campaign is not None:
-        tables = tuple(where_in(table, campana_original=[campaign]) for table in tables)
-    return reconcile.compare_campaign_days(*tables)
+def reconcile_campaign_days(spark: SparkSession, data_dir: str, *, campaigns: Sequence[str] | None = None) -> DataFrame:
+    """Both tables day by day, for all campaigns or some, with the unallocated and catch-all amounts."""
+    return reconcile.compare_campaign_days(*home_spend_tables(spark, data_dir, None, campana_original=campaigns))
+
+
+def missing_spend_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign-days that the regional table lists without any spend, and the dollars the trusted tables show."""
+    trusted = {
+        settings.HOME_COUNTRY: scan_table(spark, data_dir, "ad_spend"),
+        settings.SECOND_COUNTRY: decode_result_pages(spark, data_dir),
+    }
+    return reconcile.value_empty_days(union_tagged(trusted, "pais"), scan_table(spark, data_dir, "regional_spend"))
 
 
 def acceptance_check(

@@ -8,7 +8,8 @@ WITH cohorts AS (
     GROUP BY ALL
 ),
 costs AS (
-    SELECT DISTINCT ON (fecha) fecha, fuente_gasto, sum(spend) AS spend, sum(clics) AS clics, sum(impresiones) AS impresiones
+    SELECT DISTINCT ON (fecha)
+        fecha, fuente_gasto, sum(spend) AS spend, sum(clics) AS clics, sum(impresiones) AS impresiones
     FROM (
         SELECT *, 'conector' AS fuente_gasto FROM ad_spend
         UNION ALL BY NAME

@@ -1,5 +1,7 @@
 WITH channels AS (
-    SELECT canal, unnest([51, 71]) AS objetivo, coalesce(spend, 0)::DOUBLE AS spend, coalesce(clics, 0) AS clics, calificados
+    SELECT
+        canal, unnest([51, 71]) AS objetivo,
+        coalesce(spend, 0)::DOUBLE AS spend, coalesce(clics, 0) AS clics, calificados
     FROM benchmark_spend
     JOIN (
         SELECT canal, count(DISTINCT nid) FILTER (fecha_a_pricing IS NOT NULL) AS calificados

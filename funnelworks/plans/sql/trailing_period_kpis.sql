@@ -8,5 +8,7 @@ WITH totals AS (
         ON d >= since AND (fuente = 'Todas' OR fid = code) AND plataforma IN ('Todas', pl)
     GROUP BY ALL
 )
-SELECT *, spend / nullif(cre, 0) AS cp_lead, spend / nullif(cal, 0) AS cp_calificado, spend / nullif(cie, 0) AS cp_cierre
+SELECT
+    *,
+    spend / nullif(cre, 0) AS cp_lead, spend / nullif(cal, 0) AS cp_calificado, spend / nullif(cie, 0) AS cp_cierre
 FROM totals

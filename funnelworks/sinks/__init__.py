@@ -1 +1,16 @@
 """Safe publishing. New data goes to a new folder and becomes visible through one small commit record."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from funnelworks.sinks.partitioned import PartitionedTable
+from funnelworks.sinks.snapshots import SnapshotTable
+from funnelworks.storage import Location
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    table = SnapshotTable(Location(spark, path))
+    commit = table.commits.latest() or {}
+    if "partitions" in commit:
+        return PartitionedTable(table.folder, **commit["layout"]).read()
+    return table.read()

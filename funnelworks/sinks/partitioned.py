@@ -4,14 +4,14 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from funnelworks.operators.relational import cached, empty_frame, project
+from funnelworks.operators.joins import fits_broadcast
+from funnelworks.operators.relational import cached, derive, empty_frame
 from funnelworks.storage import Journal, Location, OwnFolder, Record
 
 # Takes the stored rows of the touched partitions and the updates; returns those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NO_COMMIT = {"version": 0, "partitions": {}, "batch_id": None}
 
 
 class PartitionedTable:
@@ -30,13 +30,14 @@ class PartitionedTable:
         self.schema = schema
         self.no_rows = empty_frame(folder.spark, schema)
         self.partition = partition
-        self.derived_as = derived_as
+        self.derived_as = derived_as or partition
         self.commits = Journal(folder / "_commits")
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table from ``rows`` unless it has been written before."""
-        if self.commits.latest() is None:
-            self._commit(rows, (), _NO_COMMIT)
+        state = self._current()
+        if state["version"] == 0:
+            self._commit(rows, (), state)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
@@ -58,13 +59,17 @@ class PartitionedTable:
             self._commit(updates, (), state)
             return True
         with cached(updates):
-            values = updates.selectExpr(self.derived_as or self.partition).distinct()
+            values = updates.selectExpr(f"string({self.derived_as})").distinct()
             touched = [value for (value,) in values.collect()]
             self._commit(combine(self._read(state, touched), updates), touched, state)
         return True
 
     def _current(self) -> Record:
-        return self.commits.latest() or _NO_COMMIT
+        layout = {"schema": " ".join(self.schema.split()), "partition": self.partition, "derived_as": self.derived_as}
+        state = self.commits.latest() or {"version": 0, "layout": layout, "partitions": {}, "batch_id": None}
+        if state["layout"] != layout:
+            raise ValueError(f"{self.folder.path} was written as {state['layout']}, not as {layout}")
+        return state
 
     def _folder_names(self, values: Iterable[object]) -> set[str]:
         return {f"{self.partition}={_NULL_PARTITION if value is None else value}" for value in values}
@@ -78,13 +83,18 @@ class PartitionedTable:
         stored = reader.parquet(*((self.folder / live[name] / name).path for name in sorted(names)))
         return stored.selectExpr(*self.no_rows.columns)
 
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """Distribute rows for writing, so that a small partition gets one file and a hot one many tasks."""
+        # The union checks the columns. It also takes the batch of a stateful stream, in whose session
+        # Spark does not rebalance, into the table's own session.
+        rows = derive(self.no_rows.unionByName(rows), **{self.partition: self.derived_as})
+        if fits_broadcast(rows):
+            return rows.repartition(self.folder.spark.sparkContext.defaultParallelism, self.partition)
+        return rows.hint("rebalance", self.partition)
+
     def _commit(self, rows: DataFrame, replaced: Iterable[object], state: Record) -> None:
         folder = OwnFolder(self.folder, "write=")
-        derived = {self.partition: self.derived_as} if self.derived_as else {}
-        # The union checks the columns, and takes a stream's batch into this table's own session, where
-        # rebalancing gives a small partition one file and splits a hot one over many tasks.
-        laid_out = project(self.no_rows.unionByName(rows), "*", **derived).hint("rebalance", self.partition)
-        laid_out.write.partitionBy(self.partition).parquet(folder.path)
+        self._lay_out(rows).write.partitionBy(self.partition).parquet(folder.path)
         dropped = self._folder_names(replaced)
         live = {name: write for name, write in state["partitions"].items() if name not in dropped}
         live |= dict.fromkeys(folder.children(), folder.name)

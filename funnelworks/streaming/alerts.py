@@ -41,9 +41,11 @@ class AlertTracker:
 
     def add_batch(self, watched: DataFrame, batch_id: int) -> None:
         """Store a batch of leads once, and judge again the run days that can see any of them."""
-        first, last = watched.selectExpr("date(min(fecha_creacion))", "date(max(fecha_creacion))").first()
+        days = ("date(min(fecha_creacion))", "date(max(fecha_creacion))")
+        first, last, lowest_id, highest_id = watched.selectExpr(*days, "min(nid)", "max(nid)").first()
         if first is not None:
-            self.detail.merge(quality.ad_detail(watched, self.deals), _add_detail, batch_id)
+            deals = self.deals.where(self.deals["nid"].between(lowest_id, highest_id))
+            self.detail.merge(quality.ad_detail(watched, deals), _add_detail, batch_id)
             self.judge(Period(first + DAY, last + self.limits.history_days * DAY).overlap(self.run_days))
 
     def judge(self, changed: Period | None = None) -> None:

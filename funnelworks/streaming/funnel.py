@@ -23,10 +23,7 @@ FUNNEL_STAGES = {"creados": OWN_DAYS["creado"], "calificados": OWN_DAYS["calific
 FUNNEL_SCHEMA = "fecha date, plataforma string, campana string, creados bigint, calificados bigint, citas bigint"
 
 STATUS_SCHEMA = "nid bigint, estado string, estado_desde timestamp_ntz, dia_cierre date"
-
-# Ids rise over time and mostly recent leads change, so runs of neighbouring ids share a bucket
-# and a batch rewrites few of them.
-STATUS_BUCKET = "pmod(nid DIV 1000000, 1024)"
+STATUS_BUCKETS = 4096
 
 
 def first_deliveries(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -87,11 +84,22 @@ def current_status(statuses: DataFrame) -> DataFrame:
 
 
 def stream_lead_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    ids_per_bucket: int = 1_000_000,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each lead's current status and the day of its first closing. The table itself is the state."""
+    """Keep each lead's current status and the day of its first closing.
+
+    The table itself is the state. Ids rise over time and mostly recent leads change, so neighbouring
+    ids share a partition and a batch rewrites few of them. Choose ``ids_per_bucket`` once, such that
+    the ids in use span about a thousand buckets.
+    """
     output = output_folder(spark, output_dir, "stream-status")
-    table = PartitionedTable(output / "status", STATUS_SCHEMA, "bucket", derived_as=STATUS_BUCKET)
+    bucket = f"pmod(nid DIV {int(ids_per_bucket)}, {STATUS_BUCKETS})"
+    table = PartitionedTable(output / "status", STATUS_SCHEMA, "bucket", derived_as=bucket)
 
     def merge_batch(changes: DataFrame, batch_id: int) -> None:
         table.merge(current_status(changes), lambda stored, new: current_status(stored.unionByName(new)))

@@ -89,7 +89,8 @@ class TestDailyRun:
         extract = frame(EXTRACT, *(row(day, "Meta", "ad", 100, 100 if day in bad else 0) for day in days))
 
         def run_on(day: int, force: bool = False) -> list[bool]:
-            active = alert_job.run_alerts(extract, Location(spark, output), date(2026, 12, day), ALERT_THRESHOLDS, force)
+            today = date(2026, 12, day)
+            active = alert_job.run_alerts(extract, Location(spark, output), today, ALERT_THRESHOLDS, force)
             return [alert.nueva for alert in active.collect()]
 
         return run_on

@@ -72,6 +72,7 @@ def test_a_lead_seen_on_two_days_counts_once_in_the_total(spark, tables):
 
 @pytest.mark.parametrize(("dedupe", "qualified"), [(False, 6), (True, 1)])
 def test_assignment_rows_multiply_qualified_leads_unless_deduplicated(spark, tables, dedupe, qualified):
-    data = tables(leads=[lead(1, tag="ChatBot_1", fecha_primer_calificacion="2026-12-11")] * 2, assignments=[{"nid": 1}] * 3)
+    copies = [lead(1, tag="ChatBot_1", fecha_primer_calificacion="2026-12-11")] * 2
+    data = tables(leads=copies, assignments=[{"nid": 1}] * 3)
     series = channels.channel_cohort_series(spark, data, dedupe=dedupe)
     assert_same_rows(series.where("registros > 0").collect(), [(date(2026, 12, 10), 1, qualified, 1, 0, 0)])

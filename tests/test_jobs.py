@@ -125,12 +125,13 @@ def test_dashboard_cards_follow_the_selection(spark, tables, selection, leads):
 
 def test_the_spend_sheet_keeps_typed_rates_and_survives_an_empty_feed(spark, tables, output, published):
     named = {"name": settings.CHANNEL_CAMPAIGN, "date": "2026-09-07"}
+    previous = "fecha,spend_mxn,tipo_cambio\n7/9/2026,1,17\n7/9/2026,1,18\n7/9/2026,1,\n8/9/2026,1,19"
     data = tables(
         api_pages=[
             page(2, [named | {"spend": 99}], fetched_at="2026-09-08"),
             page(1, [named | {"spend": 10}, {"date": "2026-09-07", "spend": 1}, {"date": "2026-09-09"}]),
         ],
-        spend_sheets=[sheet(1, "fecha,spend_mxn,tipo_cambio\n7/9/2026,1,17\n7/9/2026,1,18\n7/9/2026,1,\n8/9/2026,1,19")],
+        spend_sheets=[sheet(1, previous)],
     )
     expected = [(date(2026, 9, 7), 11.0, 0.0, 0.0, 0, 18.0), (date(2026, 9, 9), 0.0, 0.0, 0.0, 0, None)]
     assert_same_rows(spend.channel_spend_refresh(spark, data, output).collect(), expected)

@@ -32,14 +32,15 @@ def test_the_dictionary_is_broadcast_only_while_it_is_small(spark, without_broad
 
 
 def test_the_main_report_reads_each_large_table_once(spark, untidy_dir):
-    first_columns = re.findall(r"FileScan parquet \[(\w+)#\d+L?,(\w+)", plan_of(REPORTS["paid_media_daily"](spark, untidy_dir)))
-    per_lead = sorted(second for first, second in first_columns if first == "nid")
-    assert per_lead == ["dia", "fecha", "fecha_creacion", "utm_campaign"]
+    plan = plan_of(REPORTS["paid_media_daily"](spark, untidy_dir))
+    after_lead_id = re.findall(r"FileScan parquet \[nid#\d+L,(\w+)", plan)
+    assert sorted(after_lead_id) == ["dia", "fecha", "fecha_creacion", "utm_campaign"]
 
 
 @pytest.mark.parametrize("name", ["lead_milestones", "largest_regional_rows"])
 def test_rankings_are_cut_down_before_the_shuffle(spark, untidy_dir, name):
-    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan_of(REPORTS[name](spark, untidy_dir)))
+    plan = plan_of(REPORTS[name](spark, untidy_dir))
+    assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_filters_and_projections_reach_the_scan(spark, untidy_dir):

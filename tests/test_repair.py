@@ -39,7 +39,12 @@ def test_each_defect_is_undone(spark, tables):
     repaired = audits.repair_allocated_spend(spark, tables(regional_spend=DEFECTS))
     assert_same_rows(
         repaired.select("campana_original", "spend", "spend_duplicado", "clics").collect(),
-        [("copied", 100.0, 100.0, 40.0), ("on original", 0.0, 0.0, 8.0), ("split", 10.0, 0.0, 3.0), ("alone", 7.0, 0.0, 3.0)],
+        [
+            ("copied", 100.0, 100.0, 40.0),
+            ("on original", 0.0, 0.0, 8.0),
+            ("split", 10.0, 0.0, 3.0),
+            ("alone", 7.0, 0.0, 3.0),
+        ],
     )
 
 
@@ -79,7 +84,7 @@ def test_drift_thresholds_include_their_bounds_and_can_be_lowered(spark, tables)
 
 
 def test_one_campaign_can_be_drilled_into(spark, tables):
-    days = reconciliation.reconcile_campaign_days(spark, tables(regional_spend=DEFECTS), campaign="copied")
+    days = reconciliation.reconcile_campaign_days(spark, tables(regional_spend=DEFECTS), campaigns=["copied"])
     assert_same_rows(days.select("nueva", "spend_sin_fuente", "fuentes").collect(), [(200.0, 100.0, "NULL,WEB")])
 
 

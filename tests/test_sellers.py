@@ -53,7 +53,8 @@ def test_long_chains_and_a_large_star_each_become_one_person(spark, tables):
         for place, nid in enumerate(chain)
     ]
     rows += [lead(nid, correo="todos@correo.example") for nid in star]
-    rows += [lead(5000, telefono="0000000000"), lead(5001, telefono="0000000000"), lead(None, telefono="a0", correo="b0")]
+    rows += [lead(5000, telefono="0000000000"), lead(5001, telefono="0000000000")]
+    rows += [lead(None, telefono="a0", correo="b0")]
     groups = [ordered, shuffled, star, [5000], [5001]]
     assert_same_rows(
         seller_identity_groups(spark, tables(leads=rows)).collect(),
@@ -110,7 +111,8 @@ def test_propensity_ignores_what_happened_to_the_scored_leads(without_broadcast,
             lead(102, "2026-11-01", fuente_id=None, fecha_a_pricing=priced),
             lead(103, "2026-12-25"),
         ]
-        return dict(qualification_propensity(without_broadcast, tables(leads=past + scored)).drop("calificado").collect())
+        scores = qualification_propensity(without_broadcast, tables(leads=past + scored))
+        return dict(scores.select("nid", "probabilidad").collect())
 
     before = chances(None)
     assert before == chances("2026-12-26")

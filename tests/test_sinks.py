@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from funnelworks.errors import PublishRefused
+from funnelworks.sinks import read_published
 from funnelworks.sinks.partitioned import PartitionedTable, monthly_table
 from funnelworks.sinks.snapshots import SnapshotTable
 from funnelworks.storage import Journal, Location, scratch_folder
@@ -30,7 +31,7 @@ def test_a_new_copy_replaces_the_old_one_whole_while_its_readers_carry_on(spark,
     table.publish(spark.range(5))
     earlier = table.read()
     assert table.publish(spark.range(10, 12), metrics={"top": "max(id)"}) == {"filas": 2, "top": 11}
-    assert_same_rows(SnapshotTable(Location(spark, output)).read().collect(), [(10,), (11,)])
+    assert_same_rows(read_published(spark, output).collect(), [(10,), (11,)])
     assert earlier.count() == 5
 
 
@@ -68,7 +69,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, frame, output):
 def test_a_replayed_batch_is_not_added_twice(spark, frame, output):
     table, one = monthly_table(Location(spark, output), DAILY), frame(DAILY, ("2026-01-01", 1))
     assert [table.merge(one, add, batch_id) for batch_id in (0, 0, 1, 1)] == [True, False, True, False]
-    assert table.read().first().n == 2
+    assert read_published(spark, output).first().n == 2
+
+
+def test_a_table_cannot_be_merged_into_under_another_partitioning(spark, frame, output):
+    one = frame(DAILY, ("2026-01-01", 1))
+    monthly_table(Location(spark, output), DAILY).merge(one, add)
+    with pytest.raises(ValueError, match="was written as"):
+        PartitionedTable(Location(spark, output), DAILY, "fecha").merge(one, add)
 
 
 def test_a_merge_can_empty_a_partition(spark, frame, output):

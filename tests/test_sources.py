@@ -65,8 +65,8 @@ def test_unusable_downloads_are_reported_and_passed_over(spark, tables, output):
     data = tables(spend_sheets=[sheet(number, body, prioridad=number) for number, body in enumerate(bodies)])
     lines = feeds.read_spend_sheets(spark, data, output).drop("campana")
     assert_same_rows(lines.collect(), [(number, 3, date(2026, 9, 7), 1293.71, 18.5, 0, 0) for number in (4, 5)])
-    refused = SnapshotTable(Location(spark, output) / "refused").read()
-    assert dict(refused.select("export_id", "motivo").collect()) == {0: "sin cuerpo", 1: "pagina web", 2: "falta columna"}
+    refused = SnapshotTable(Location(spark, output) / "refused").read().select("export_id", "motivo")
+    assert dict(refused.collect()) == {0: "sin cuerpo", 1: "pagina web", 2: "falta columna"}
     assert_same_rows(first_valid_export(spark, data).select("export_id", "filas", "descartados").collect(), [(4, 1, 4)])
 
 
