@@ -1,42 +1,35 @@
-"""JSON whose shape is not fixed, read through Spark's VARIANT type so that a body is parsed once."""
+"""JSON whose fields are not spelled the same way in every record."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelworks.functions.expressions import Expr, as_column, first_match
 
-_END_MARK = "end of body"
-_RECORD = "map<string, string>"
+# A record as a map keeps the difference between an absent key and a null one, which a struct loses.
+RECORD = "map<string, string>"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_whole_json(body: Expr) -> Column:
-    """The body as a variant if all of it is one valid JSON value, else null.
 
-    Spark's parsers stop after the first value and would accept an error page appended to it. The
-    body is therefore parsed inside an array, whose second element must be our own end mark.
-    """
-
-    def unwrap(wrapped: Column) -> Column:
-        ended = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-        return F.when(ended, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-    parsed = F.try_parse_json(F.concat(F.lit("["), as_column(body), F.lit(f',"{_END_MARK}"]')))
-    # Passing the value through a one-element array lets it be used twice but parsed once.
-    return F.transform(F.array(parsed), unwrap)[0]
+def parse_whole_json(body: Expr, schema: str) -> Column:
+    """The body as a struct of ``schema`` if all of it is one valid JSON object, else null.
 
-
-def json_records(value: Expr, path: str) -> Column:
-    """The array at a JSON path as maps from key to text; an element that is no object is null."""
-    return F.try_variant_get(as_column(value), path, f"array<{_RECORD}>")
+    Spark's parser stops after the first value and keeps what it could read of a cut-off one. The
+    body is therefore parsed inside a wrapper, whose last field is only reached if all went well.
+    """
+    wrapped = F.concat(F.lit('{"values": ['), as_column(body), F.lit('], "ended": true}'))
+    parsed = F.from_json(wrapped, f"values array<struct<{schema}>>, ended boolean", _STRICT)
+    whole = F.filter(F.array(parsed), lambda wrapper: wrapper["ended"] & (F.size(wrapper["values"]) == 1))
+    return F.get(whole, 0)["values"][0]
 
 
-def nested_record(record: Expr, group: str) -> Column:
-    """The object under a key of one of ``json_records``, in the same form; null if there is none."""
-    return F.from_json(as_column(record)[group], _RECORD)
+def parse_record(text: Expr) -> Column:
+    """A JSON object as a ``RECORD``, in which nested values stay JSON text; null for anything else."""
+    return F.from_json(as_column(text), RECORD)
 
 
 def resolve_json_field(record: Expr, nested: Expr, group: str, name: str) -> Column:
-    """A field of a record under whichever spelling it uses, given its ``nested_record`` for the group.
+    """A field of a record under whichever spelling it uses; ``nested`` is the record under ``group``.
 
     For ``campaign`` and ``spend`` these are tried in turn: the key ``campaign.spend``, ``spend``
     nested in ``campaign``, ``spend``, and ``campaign_spend``. A spelling that is present ends the

@@ -147,5 +147,10 @@ def largest_rows(regional: DataFrame, k: int) -> DataFrame:
 
 
 def newest_rows(table: DataFrame, k: int) -> DataFrame:
-    """The ``k`` rows with the latest ``fecha``; the other columns break ties. Each task keeps only ``k``."""
-    return sort_report(table, ["-fecha", *(name for name in table.columns if name != "fecha")]).limit(k)
+    """The ``k`` rows with the latest ``fecha``; the other columns break ties.
+
+    The k-th latest day is found from the date column alone, so that older files are never read whole.
+    """
+    since = sort_report(table.select("fecha"), ["-fecha"]).limit(k).selectExpr("min(fecha)").scalar()
+    latest = table.where((F.col("fecha") >= since) | F.isnull("fecha"))
+    return sort_report(latest, ["-fecha", *(name for name in table.columns if name != "fecha")]).limit(k)

@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that take upserts."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -41,10 +41,16 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
-        return self._read(self._current(), partitions)
+        state = self._current()
+        return self._read(state, state["partitions"] if partitions is None else self._folder_names(partitions))
+
+    def read_last_merged(self) -> DataFrame:
+        """The current rows of the partitions that the last merge wrote."""
+        state = self._current()
+        return self._read(state, (name for name, write in state["partitions"].items() if write == state["write"]))
 
-    def merge(self, updates: DataFrame, combine: Combine, batch_id: int | None = None) -> bool:
-        """Combine updates with the stored rows of their partitions, and tell whether that was done.
+    def merge(self, updates: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+        """Combine updates with the stored rows of their partitions.
 
         The updates must be fit to store as they are, which is what happens while the table is empty.
         A ``batch_id`` is committed with the data, and one that is not above the last is skipped.
@@ -53,16 +59,15 @@ class PartitionedTable:
         state = self._current()
         if batch_id is not None:
             if state["batch_id"] is not None and batch_id <= state["batch_id"]:
-                return False
+                return
             state = state | {"batch_id": batch_id}
         if not state["partitions"]:
             self._commit(updates, (), state)
-            return True
+            return
         with cached(updates):
             values = updates.selectExpr(f"string({self.derived_as})").distinct()
-            touched = [value for (value,) in values.collect()]
+            touched = self._folder_names(value for (value,) in values.collect())
             self._commit(combine(self._read(state, touched), updates), touched, state)
-        return True
 
     def _current(self) -> Record:
         layout = {"schema": " ".join(self.schema.split()), "partition": self.partition, "derived_as": self.derived_as}
@@ -74,9 +79,9 @@ class PartitionedTable:
     def _folder_names(self, values: Iterable[object]) -> set[str]:
         return {f"{self.partition}={_NULL_PARTITION if value is None else value}" for value in values}
 
-    def _read(self, state: Record, partitions: Iterable[object] | None = None) -> DataFrame:
+    def _read(self, state: Record, wanted: Iterable[str]) -> DataFrame:
         live = state["partitions"]
-        names = live.keys() if partitions is None else live.keys() & self._folder_names(partitions)
+        names = live.keys() & set(wanted)
         if not names:
             return self.no_rows
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
@@ -85,20 +90,17 @@ class PartitionedTable:
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         """Distribute rows for writing, so that a small partition gets one file and a hot one many tasks."""
-        # The union checks the columns. It also takes the batch of a stateful stream, in whose session
-        # Spark does not rebalance, into the table's own session.
-        rows = derive(self.no_rows.unionByName(rows), **{self.partition: self.derived_as})
+        rows = derive(rows.to(self.no_rows.schema), **{self.partition: self.derived_as})
         if fits_broadcast(rows):
             return rows.repartition(self.folder.spark.sparkContext.defaultParallelism, self.partition)
         return rows.hint("rebalance", self.partition)
 
-    def _commit(self, rows: DataFrame, replaced: Iterable[object], state: Record) -> None:
+    def _commit(self, rows: DataFrame, replaced: Container[str], state: Record) -> None:
         folder = OwnFolder(self.folder, "write=")
         self._lay_out(rows).write.partitionBy(self.partition).parquet(folder.path)
-        dropped = self._folder_names(replaced)
-        live = {name: write for name, write in state["partitions"].items() if name not in dropped}
+        live = {name: write for name, write in state["partitions"].items() if name not in replaced}
         live |= dict.fromkeys(folder.children(), folder.name)
-        self.commits.append(state | {"partitions": live}, after=state["version"])
+        self.commits.append(state | {"partitions": live, "write": folder.name}, after=state["version"])
 
 
 def monthly_table(folder: Location, schema: str) -> PartitionedTable:

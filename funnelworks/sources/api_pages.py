@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from funnelworks import settings
 from funnelworks.functions.amounts import parse_number
 from funnelworks.functions.dates import first_readable_day, parse_iso_day
-from funnelworks.functions.expressions import Parser, as_column
-from funnelworks.functions.json_fields import json_records, nested_record, parse_whole_json, resolve_json_field
-from funnelworks.functions.text import blank_to_null
+from funnelworks.functions.expressions import Parser, as_column, first_match
+from funnelworks.functions.json_fields import RECORD, parse_record, parse_whole_json, resolve_json_field
 from funnelworks.operators.filters import where_in
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.relational import compute_once, derive, project
@@ -35,48 +34,48 @@ SPEND_RESULT_FIELDS: Mapping[str, tuple[str, Parser]] = {
 }
 
 
-def _answered(pages: DataFrame, endpoint: str) -> DataFrame:
-    """Successful responses of one endpoint, with the parsed body (null if malformed) in ``page``."""
+def _answered(pages: DataFrame, endpoint: str, schema: str) -> DataFrame:
+    """Successful, well-formed responses of one endpoint, with the parsed body in ``page``."""
     answered = where_in(pages, endpoint=[endpoint]).where("http_status = 200")
-    return compute_once(answered, "page_id", "fetched_at", page=parse_whole_json("body"))
+    return compute_once(answered, "*", page=parse_whole_json("body", schema)).where("page IS NOT NULL")
 
 
 def failed_pages(pages: DataFrame, endpoint: str = INSIGHTS) -> DataFrame:
     """Pages that cannot be read, with their status, their raw body and the reason (``motivo``)."""
-    reason = F.when(F.expr("http_status IS DISTINCT FROM 200"), "error http").when(
-        parse_whole_json("body").isNull(), "json invalido"
-    )
-    judged = compute_once(where_in(pages, endpoint=[endpoint]), "*", motivo=reason)
+    reasons = [
+        (F.expr("http_status IS DISTINCT FROM 200"), "error http"),
+        (parse_whole_json("body", "has_more: boolean").isNull(), "json invalido"),
+    ]
+    judged = compute_once(where_in(pages, endpoint=[endpoint]), "*", motivo=first_match(reasons))
     return judged.where("motivo IS NOT NULL")
 
 
+def _raw_records(pages: DataFrame) -> DataFrame:
+    """One row per element of a page's ``data``: its ``record``, and those nested in it."""
+    # One element that is no object makes Spark give up on the list; such a page is read element by element.
+    one_by_one = F.transform(F.from_json("body", "data array<string>")["data"], parse_record)
+    lists = derive(_answered(pages, INSIGHTS, f"data: array<{RECORD}>"), data=F.coalesce("page.data", one_by_one))
+    records = lists.selectExpr("page_id", "fetched_at", "posexplode_outer(data) AS (place, record)")
+    nested = {group: parse_record(f"record['{group}']") for group in ("campaign", "metadata")}
+    return derive(records.where("place IS NOT NULL"), posicion="place + 1", **nested)
+
+
 def insight_records(pages: DataFrame, time_zone: str = settings.TIME_ZONE) -> DataFrame:
     """One typed row per record of every readable ad API page.
 
     The API has changed its field spellings and date forms over time, and all are accepted. An
     unreadable measure is 0; an unreadable day or an empty name is null.
     """
-    elements = F.posexplode(json_records("page", "$.data")).alias("place", "record")
-    records = derive(
-        _answered(pages, INSIGHTS).select("page_id", "fetched_at", elements),
-        **{group: nested_record("record", group) for group in ("campaign", "metadata")},
-    )
 
     def field(group: str, name: str) -> Column:
         return resolve_json_field("record", group, group, name)
 
-    texts = derive(records, campana=field("campaign", "name"), stated_time=field("metadata", "readable_time"))
-    days = ["stated_time", *(f"record['{key}']" for key in _FALLBACK_DAY_KEYS)]
+    identity = ("page_id", "posicion", "fetched_at")
+    days = {"stated": field("metadata", "readable_time")} | {key: f"record['{key}']" for key in _FALLBACK_DAY_KEYS}
     measures = {column: parse_number(field("campaign", name)) for column, name in _INSIGHT_MEASURES.items()}
-    return compute_once(
-        texts,
-        "page_id",
-        "place + 1 AS posicion",
-        "fetched_at",
-        campana=blank_to_null("campana"),
-        fecha=first_readable_day(days, time_zone),
-        **{column: F.ifnull(number, F.lit(0.0)) for column, number in measures.items()},
-    )
+    fields = compute_once(_raw_records(pages), *identity, campana=field("campaign", "name"), **days, **measures)
+    dated = compute_once(fields, *identity, "campana", *measures, fecha=first_readable_day(days, time_zone))
+    return project(dated, *identity, "nullif(campana, '') AS campana", "fecha", *measures).fillna(0, list(measures))
 
 
 def latest_readings(records: DataFrame) -> DataFrame:
@@ -91,16 +90,14 @@ def result_rows(pages: DataFrame, fields: Mapping[str, tuple[str, Parser]] = SPE
     Each page carries its own schema, so a field's place is looked up once per page. A missing or
     unreadable value is null.
     """
-    names = F.expr("try_variant_get(page, '$.schema.fields', 'array<struct<name: string>>').name")
-    located = project(
-        _answered(pages, QUERY_RESULT),
-        "page_id",
-        "page",
+    schema = "schema: struct<fields: array<struct<name: string>>>, rows: array<struct<f: array<struct<v: string>>>>"
+    names = F.col("page.schema.fields.name")
+    located = derive(
+        _answered(pages, QUERY_RESULT, schema),
         **{f"{name}_place": F.array_position(names, field).cast("int") for name, (field, _) in fields.items()},
     )
-    rows = "try_variant_get(page, '$.rows', 'array<struct<f: array<struct<v: string>>>>')"
     return compute_once(
-        located.selectExpr("*", f"posexplode({rows}) AS (place, cells)"),
+        located.selectExpr("*", "posexplode(page.rows) AS (place, cells)"),
         "page_id",
         "place + 1 AS posicion",
         **{name: parse(f"get(cells.f, {name}_place - 1).v") for name, (_, parse) in fields.items()},

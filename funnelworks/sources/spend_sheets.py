@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from funnelworks.functions.amounts import parse_count, parse_typed_number
 from funnelworks.functions.dates import parse_sheet_day
 from funnelworks.functions.expressions import Expr, as_column, first_match
-from funnelworks.functions.text import BYTE_ORDER_MARK
+from funnelworks.functions.text import BYTE_ORDER_MARK, strip
 from funnelworks.operators.joins import lookup_join
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.relational import aggregate, compute_once, derive, project
@@ -21,27 +21,28 @@ _CELLS = {
 }
 _HAS_REQUIRED_COLUMNS = "least(fecha_place, spend_mxn_place, tipo_cambio_place) > 0"
 
-# One cell and its closing comma; the second group is its text without quotes and padding.
+# A quoted or a bare cell and its closing comma; the group is its text without the quotes.
 # ``from_csv`` is no help here, since it needs to know the number of columns.
-_CELL = r'(?sU)\s*+("?)\s*+((?>""|.)*?)\s*+\1\s*+,'
+_CELL = r'\s*+"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+\s*+,'
 
 # Greater is tried first: the newest download, then the preferred address, then the first landed.
 _PREFERENCE = "struct(fetched_at, ~prioridad AS address, ~export_id AS landing)"
 
 
 def _split_line(line: Expr) -> Column:
-    return F.regexp_extract_all(F.concat(as_column(line), F.lit(",")), F.lit(_CELL), 2)
+    return F.regexp_extract_all(F.concat(as_column(line), F.lit(",")), F.lit(_CELL))
 
 
 def _cell(cells: Expr, column: str) -> Column:
-    return F.get(as_column(cells), F.expr(f"CAST({column}_place AS INT) - 1"))
+    return strip(F.get(as_column(cells), F.expr(f"CAST({column}_place AS INT) - 1")))
 
 
 def _read_headers(exports: DataFrame) -> DataFrame:
     """Add the place of each known column and, if the export is refused, the reason (``motivo``)."""
     first_line = F.btrim(F.substring_index("body", "\n", 1), F.lit(BYTE_ORDER_MARK))
+    headers = F.transform(_split_line(first_line), lambda cell: F.lower(strip(cell)))
     located = project(
-        compute_once(exports, "*", headers=F.transform(_split_line(first_line), F.lower)),
+        compute_once(exports, "*", headers=headers),
         "* EXCEPT (headers)",
         **{f"{name}_place": F.array_position("headers", header) for name, (header, _) in _CELLS.items()},
     )
@@ -65,8 +66,9 @@ def sheet_rows(exports: DataFrame) -> DataFrame:
     accepted = _read_headers(exports).where("motivo IS NULL")
     lines = accepted.selectExpr("*", r"posexplode(split(body, '\n')) AS (place, line)").where("place > 0")
     cells = derive(lines, linea="place + 1", cells=_split_line("line"))
-    values = {name: parse(_cell("cells", name)) for name, (_, parse) in _CELLS.items()}
-    return compute_once(cells, *kept, "linea", **values).where("fecha IS NOT NULL")
+    texts = derive(cells, **{name: _cell("cells", name) for name in _CELLS})
+    values = {name: parse(name) for name, (_, parse) in _CELLS.items()}
+    return compute_once(texts, *kept, "linea", **values).where("fecha IS NOT NULL")
 
 
 def first_valid_exports(exports: DataFrame) -> DataFrame:

@@ -15,36 +15,45 @@ from funnelworks.periods import DAY, Period
 from funnelworks.sinks.partitioned import PartitionedTable, monthly_table
 from funnelworks.sources.dictionary import read_dictionary
 from funnelworks.sources.tables import stream_table
-from funnelworks.storage import output_folder
+from funnelworks.storage import Location, output_folder
 from funnelworks.streaming.runner import drain
 
 FUNNEL_KEY = ("fecha", "plataforma", "campana")
 FUNNEL_STAGES = {"creados": OWN_DAYS["creado"], "calificados": OWN_DAYS["calificado"], "citas": OWN_DAYS["cita"]}
 FUNNEL_SCHEMA = "fecha date, plataforma string, campana string, creados bigint, calificados bigint, citas bigint"
 
+EVENT_KEY = ("nid", "etapa", *FUNNEL_KEY)
+EVENT_SCHEMA = "nid bigint, etapa string, fecha date, plataforma string, campana string, first_batch bigint"
 STATUS_SCHEMA = "nid bigint, estado string, estado_desde timestamp_ntz, dia_cierre date"
-STATUS_BUCKETS = 4096
 
+IDS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 
-def first_deliveries(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """From a stream of lead rows, each stage event in the batch in which it first arrives.
 
-    ``dropDuplicates`` would send every copy of a row to one task. This aggregate is combined before
-    the shuffle, and an event is new when its first and its latest batch are the same.
+def per_lead_table(folder: Location, schema: str, ids_per_bucket: int) -> PartitionedTable:
+    """A table in which leads with neighbouring ids share a partition.
+
+    Ids rise over time and mostly recent leads change, so a batch touches few partitions. Choose
+    ``ids_per_bucket`` once, such that the ids in use span about a thousand buckets.
     """
+    return PartitionedTable(folder, schema, "bucket", derived_as=f"pmod(nid DIV {int(ids_per_bucket)}, {MAX_BUCKETS})")
+
+
+def distinct_events(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each ``EVENT_KEY`` that the lead rows give, once."""
     labelled = derive(
         enrich_leads(leads.where("nid IS NOT NULL"), dictionary),
         plataforma=first_filled("mkt_platform", default=rules.NO_PLATFORM),
         campana=first_filled("mkt_campaign_name", default=rules.NO_CAMPAIGN),
-        batch_time="current_timestamp()",
     )
-    events = stage_events(labelled, ["nid", "plataforma", "campana", "batch_time"], FUNNEL_STAGES)
-    deliveries = aggregate(events, ["nid", "etapa", *FUNNEL_KEY], is_new="min(batch_time) = max(batch_time)")
-    return deliveries.where("is_new")
+    return stage_events(labelled, ["nid", "plataforma", "campana"], FUNNEL_STAGES).distinct()
+
+
+def _first_delivery(stored: DataFrame, events: DataFrame) -> DataFrame:
+    return aggregate(stored.unionByName(events), EVENT_KEY, first_batch="min(first_batch)")
 
 
-def add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
-    """The stored funnel with a batch's counts added."""
+def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return aggregate(stored.unionByName(counts), FUNNEL_KEY, **sums(*FUNNEL_STAGES))
 
 
@@ -54,21 +63,29 @@ def stream_daily_funnel(
     output_dir: str | None = None,
     *,
     today: date = settings.TODAY,
+    ids_per_bucket: int = IDS_PER_BUCKET,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep daily counts of created, qualified and booked leads per campaign; a redelivered row counts once."""
+    """Keep daily counts of created, qualified and booked leads per campaign; a redelivered row counts once.
+
+    The ``events`` table remembers the batch in which each event first came, and only that batch adds
+    it to the counts. It has to remember for ever, which is why it is a table and not stream state.
+    """
     output = output_folder(spark, output_dir, "stream-funnel")
-    table = monthly_table(output / "funnel", FUNNEL_SCHEMA)
+    seen = per_lead_table(output / "events", EVENT_SCHEMA, ids_per_bucket)
+    funnel = monthly_table(output / "funnel", FUNNEL_SCHEMA)
+    dictionary = read_dictionary(spark, data_dir)
 
-    def add_batch(events: DataFrame, batch_id: int) -> None:
-        counts = aggregate(events, FUNNEL_KEY, **{stage: f"count_if(etapa = '{stage}')" for stage in FUNNEL_STAGES})
-        if not table.merge(counts, add_counts, batch_id):
-            # The table already has this batch, but the stream's state only advances if the batch is read.
-            events.write.format("noop").mode("append").save()
+    def add_batch(leads: DataFrame, batch_id: int) -> None:
+        events = derive(distinct_events(leads, dictionary), first_batch=f"{batch_id}L")
+        seen.merge(events, _first_delivery, batch_id)
+        new = seen.read_last_merged().where(f"first_batch = {batch_id}")
+        counts = aggregate(new, FUNNEL_KEY, **{stage: f"count_if(etapa = '{stage}')" for stage in FUNNEL_STAGES})
+        funnel.merge(counts, _add_counts, batch_id)
 
-    leads = stream_table(spark, data_dir, "leads", files_per_batch)
-    drain(first_deliveries(leads, read_dictionary(spark, data_dir)), output, add_batch)
-    return derive(table.read(), provisional=Period(today - settings.PROVISIONAL_DAYS * DAY).contains("fecha"))
+    needed = ("nid", "campana_mercadeo", "fecha_creacion", "fecha_a_pricing", "fecha_cita_agendada")
+    drain(stream_table(spark, data_dir, "leads", files_per_batch).select(*needed), output, add_batch)
+    return derive(funnel.read(), provisional=Period(today - settings.PROVISIONAL_DAYS * DAY).contains("fecha"))
 
 
 def current_status(statuses: DataFrame) -> DataFrame:
@@ -88,18 +105,12 @@ def stream_lead_status(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    ids_per_bucket: int = 1_000_000,
+    ids_per_bucket: int = IDS_PER_BUCKET,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each lead's current status and the day of its first closing.
-
-    The table itself is the state. Ids rise over time and mostly recent leads change, so neighbouring
-    ids share a partition and a batch rewrites few of them. Choose ``ids_per_bucket`` once, such that
-    the ids in use span about a thousand buckets.
-    """
+    """Keep each lead's current status and the day of its first closing. The table itself is the state."""
     output = output_folder(spark, output_dir, "stream-status")
-    bucket = f"pmod(nid DIV {int(ids_per_bucket)}, {STATUS_BUCKETS})"
-    table = PartitionedTable(output / "status", STATUS_SCHEMA, "bucket", derived_as=bucket)
+    table = per_lead_table(output / "status", STATUS_SCHEMA, ids_per_bucket)
 
     def merge_batch(changes: DataFrame, batch_id: int) -> None:
         table.merge(current_status(changes), lambda stored, new: current_status(stored.unionByName(new)))

@@ -13,7 +13,7 @@ def drain(stream: DataFrame, output: Location, handle_batch: Callable[[DataFrame
     Progress is kept beside the output. After a stop the last batch is handed over again under the
     same id, so the handler must tolerate a replay.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", (output / "checkpoint").path)
+    writer = stream.writeStream.option("checkpointLocation", (output / "checkpoint").path)
     query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -106,9 +106,9 @@ def test_strip_removes_all_kinds_of_white_space_at_the_ends_only(check):
 
 def test_only_wholly_valid_json_is_parsed(check):
     # Bodies cut off or padded on purpose for the test.
-    broken = ['{"a": 1', '{"a": 1}<html>', '{"a": 1},{"a": 2}', '{"a": 1}]', "{'a': 1}", "", None]
+    broken = ['{"a": 1', '{"a": 1}<html>', '{"a": 1},{"a": 2}', '{"a": 1}]', '{"a": 1}]}', "{'a': 1}", "", None]
     cases = {'{"a": 1}': True, ' {"a": [1]}\n': True} | dict.fromkeys(broken, False)
-    check(lambda x: json_fields.parse_whole_json(x).isNotNull(), cases)
+    check(lambda x: json_fields.parse_whole_json(x, "a: int").isNotNull(), cases)
 
 
 def test_current_channel_rule_takes_the_first_match_in_any_case(check):

@@ -68,7 +68,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, frame, output):
 
 def test_a_replayed_batch_is_not_added_twice(spark, frame, output):
     table, one = monthly_table(Location(spark, output), DAILY), frame(DAILY, ("2026-01-01", 1))
-    assert [table.merge(one, add, batch_id) for batch_id in (0, 0, 1, 1)] == [True, False, True, False]
+    for batch_id in (0, 0, 1, 1):
+        table.merge(one, add, batch_id)
     assert read_published(spark, output).first().n == 2
 
 

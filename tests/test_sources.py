@@ -1,6 +1,8 @@
 """Reading the dictionary, API pages, sheets and the planning workbook."""
 
 import json
+import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from funnelworks.errors import FeedError, PublishRefused
 from funnelworks.jobs import feeds
 from funnelworks.plans.feeds import first_valid_export
+from funnelworks.sinks import read_published
 from funnelworks.sinks.snapshots import SnapshotTable
 from funnelworks.sources.csv_files import as_sheet_text, read_sheet_csv
 from funnelworks.sources.dictionary import bind_dictionary
@@ -54,10 +57,29 @@ def test_a_present_spelling_wins_even_if_null_and_broken_pages_are_set_aside(spa
         parsed.select("page_id", "posicion", "campana", "fecha", "spend_mxn", "clics").collect(),
         [(1, 1, "a", date(2026, 9, 7), 0.0, 0.0), (1, 2, None, date(2026, 9, 9), 2.5, 1.0)],
     )
-    failed = SnapshotTable(Location(spark, output) / "failed_pages").read()
+    failed = read_published(spark, f"{output}/failed_pages")
     assert_same_rows(failed.select("http_status", "body").collect(), [(p["http_status"], p["body"]) for p in pages[1:]])
 
 
+def test_a_page_gives_records_exactly_when_a_strict_parser_accepts_it(spark, tables, output):
+    def damaged(body: str) -> str:
+        at = draw.randrange(len(body))
+        return body[:at] + draw.choice(["", *'{}[],:"\\x0 ']) + body[at + draw.choice([0, 1, len(body)]) :]
+
+    draw = random.Random(1)
+    lists = ([{"name": "a", "campaign": {"clicks": 2}}, {"spend": None}], [{"spend": 1.5}, [1, {"a": 2}], 5])
+    bodies = [damaged(json.dumps({"data": draw.choice(lists), "has_more": False})) for _ in range(2000)]
+    expected, refused = Counter(), set()
+    for number, body in enumerate(bodies):
+        try:
+            expected[number] = len(json.loads(body).get("data", ()))
+        except (ValueError, AttributeError):
+            refused.add(number)
+    data = tables(api_pages=[page(number, [], body=body) for number, body in enumerate(bodies)])
+    assert Counter(row.page_id for row in feeds.parse_insight_records(spark, data, output).collect()) == expected
+    assert {row.page_id for row in read_published(spark, f"{output}/failed_pages").collect()} == refused
+
+
 def test_unusable_downloads_are_reported_and_passed_over(spark, tables, output):
     header = "Tipo_Cambio,notas,FECHA,spend_mxn"
     good = f'{header}\r\n\r\n"18,5","a, ""b"",c",7/9/2026,"1.293,71"\r\n'
@@ -65,7 +87,7 @@ def test_unusable_downloads_are_reported_and_passed_over(spark, tables, output):
     data = tables(spend_sheets=[sheet(number, body, prioridad=number) for number, body in enumerate(bodies)])
     lines = feeds.read_spend_sheets(spark, data, output).drop("campana")
     assert_same_rows(lines.collect(), [(number, 3, date(2026, 9, 7), 1293.71, 18.5, 0, 0) for number in (4, 5)])
-    refused = SnapshotTable(Location(spark, output) / "refused").read().select("export_id", "motivo")
+    refused = read_published(spark, f"{output}/refused").select("export_id", "motivo")
     assert dict(refused.collect()) == {0: "sin cuerpo", 1: "pagina web", 2: "falta columna"}
     assert_same_rows(first_valid_export(spark, data).select("export_id", "filas", "descartados").collect(), [(4, 1, 4)])
 

@@ -55,6 +55,20 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, tables, outp
     assert_matches_sql(result, definition(name), data)
 
 
+def test_a_stop_between_remembering_and_counting_an_event_loses_nothing(spark, tables, output, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    data = tables(leads=[lead(1), lead(11)])
+    funnel.stream_daily_funnel(spark, data, output, ids_per_bucket=10)
+    land(data, leads=[lead(11), lead(12), lead(21)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(funnel, "_add_counts", stop)
+        funnel.stream_daily_funnel(spark, data, output, ids_per_bucket=10)
+    assert [row.creados for row in funnel.stream_daily_funnel(spark, data, output, ids_per_bucket=10).collect()] == [4]
+    assert len(list(Path(output, "events").glob("*/bucket=0"))) == 1
+
+
 def test_a_file_with_a_very_old_timestamp_is_still_read(spark, tables, output):
     data = tables(stage_log=[{"nid": 1, "fecha": "2026-12-20", "valor": "Descartado"}])
     funnel.stream_lead_status(spark, data, output)
