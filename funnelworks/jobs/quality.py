@@ -67,11 +67,11 @@ def qualification_propensity(
     """
     output = output_folder(spark, output_dir, "propensity")
     scores = SnapshotTable(output / "scores")
-    examples = propensity.examples(scan_table(spark, data_dir, "leads"), read_dictionary(spark, data_dir))
-    past = examples.where(Period(end=score_from - DAY).contains("fecha_creacion"))
+    leads, dictionary = scan_table(spark, data_dir, "leads"), read_dictionary(spark, data_dir)
+    past = propensity.examples(leads, dictionary, Period(end=score_from - DAY))
+    model = publish_snapshot(propensity.fit_model(past), output / "model")
     settled = Period.complete_days(score_from, today - settings.PROVISIONAL_DAYS * DAY)
+    scored = propensity.score(propensity.examples(leads, dictionary, settled), model)
     losses = {"log_loss": propensity.log_loss("probabilidad"), "log_loss_base": propensity.log_loss("base")}
-    model = publish_snapshot(propensity.fit_model(past), output / "model")
-    scored = propensity.score(examples.where(settled.contains("fecha_creacion")), model)
     write_manifest(output, scores.publish(scored, metrics=losses))
     return scores.read().drop("base")

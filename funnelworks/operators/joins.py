@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.relational import aggregate, derive, project
+from funnelworks.operators.sizing import fits_broadcast
 
 # Keys are counted in this many hash buckets, so the count costs the same however many keys there are.
 BUCKETS = 4096
@@ -15,12 +16,6 @@ _BUCKET = f"pmod(_hash, {BUCKETS})"
 ROWS_PER_SLICE = 50_000
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the frame's size, as derived from its files, is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a table with one row per key: broadcast while it is small, salted beyond that."""
     if fits_broadcast(lookup):
@@ -39,7 +34,8 @@ def salted_join(
 
     A first pass over the key columns finds the overfull buckets. Only their lookup rows are
     copied, once per slice. A fact's slice follows from its input partition, which also separates
-    exact copies and is the same when a task is retried. ``how`` is ``inner`` or a left join.
+    exact copies and is the same when a task is retried. ``how`` is ``inner`` or a left join, and
+    ``facts`` must give the same rows each time it is read.
     """
     facts, lookup = (derive(side, _hash=F.xxhash64(*keys)) for side in (facts, lookup))
     hot = F.broadcast(_hot_buckets(facts, rows_per_slice))

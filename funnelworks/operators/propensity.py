@@ -2,7 +2,7 @@
 
 The model is a ladder of ever narrower groups of past leads. Each rung's rate is pulled towards
 that of the rung above, so a large campaign is judged on its own record and a new one on its
-channel's. Fitting it is one aggregate, and it is stored as an ordinary table.
+channel's. Fitting it takes one pass, and it is stored as an ordinary table.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from funnelworks.operators.attribution import enrich_leads
 from funnelworks.operators.joins import lookup_join
 from funnelworks.operators.leads import first_lead_rows
-from funnelworks.operators.relational import aggregate, project
+from funnelworks.operators.relational import aggregate, project, sums
+from funnelworks.periods import Period
 
 # Everything the model sees, from the widest grouping to the narrowest. Null is a value of its own.
 LADDER = ("zona_activa", "fuente_id", "mkt_channel_medium", "campana_mercadeo")
@@ -19,27 +20,28 @@ LADDER = ("zona_activa", "fuente_id", "mkt_channel_medium", "campana_mercadeo")
 PRIOR_LEADS = 200
 
 
-def examples(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One row per dated lead with its ``LADDER`` values (``traits``) and whether it has qualified."""
-    unique = first_lead_rows(leads.where("fecha_creacion IS NOT NULL"), through="fecha_a_pricing")
+def examples(leads: DataFrame, dictionary: DataFrame, created: Period) -> DataFrame:
+    """One row per lead first created in the period, with its ``LADDER`` values (``traits``) and outcome."""
+    candidates = leads.where(Period(end=created.end).contains("fecha_creacion"))
+    unique = first_lead_rows(candidates, through="fecha_a_pricing").where(created.contains("fecha_creacion"))
     return project(
         enrich_leads(unique, dictionary),
         "nid",
-        "fecha_creacion",
         calificado="fecha_a_pricing IS NOT NULL",
         traits=f"array({', '.join(f'string({name})' for name in LADDER)})",
     )
 
 
-def _rungs(leads: DataFrame) -> DataFrame:
-    """One row per lead and rung, with the traits that define its group there (``grupo``)."""
+def _rungs(df: DataFrame) -> DataFrame:
+    """Repeat each row for every rung, with the traits that define its group there (``grupo``)."""
     groups = ", ".join(f"slice(traits, 1, {depth})" for depth in range(1, len(LADDER) + 1))
-    return leads.selectExpr("nid", "calificado", f"stack({len(LADDER)}, {groups}) AS grupo")
+    return df.selectExpr("* EXCEPT (traits)", f"stack({len(LADDER)}, {groups}) AS grupo")
 
 
 def fit_model(past: DataFrame) -> DataFrame:
     """Leads and qualified leads of every group on every rung."""
-    return aggregate(_rungs(past), ["grupo"], leads="count(*)", calificados="count_if(calificado)")
+    narrowest = aggregate(past, ["traits"], leads="count(*)", calificados="count_if(calificado)")
+    return aggregate(_rungs(narrowest), ["grupo"], **sums("leads", "calificados"))
 
 
 def score(recent: DataFrame, model: DataFrame, prior_leads: float = PRIOR_LEADS) -> DataFrame:

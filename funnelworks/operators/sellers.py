@@ -26,8 +26,10 @@ def estimate_reach(leads: DataFrame, precision: int = 14) -> DataFrame:
         filas="count(*)",
         sketch=F.hll_sketch_agg("telefono", precision),
     )
+    # Merged with itself, a sketch estimates from its registers alone, whatever order the rows came in.
+    merged = F.hll_union_agg("sketch")
     totals = cells.cube("mes", "fuente_id").agg(
-        F.expr("sum(filas) AS filas"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS personas")
+        F.sum("filas").alias("filas"), F.hll_sketch_estimate(F.hll_union(merged, merged)).alias("personas")
     )
     return project(
         derive(totals, mes=month_label("mes")),

@@ -15,7 +15,7 @@ from funnelworks.sources.tables import scan_table
 
 
 def watched_extract(spark: SparkSession, data_dir: str, run_days: Period, limits: AlertThresholds) -> DataFrame:
-    """The part of the missing-price extract that the given runs judge."""
+    """The part of the missing-price extract that the given runs look at."""
     return extract_for(spark, data_dir, alerts.history_needed(run_days, limits)).where("fuente = 'Web'")
 
 

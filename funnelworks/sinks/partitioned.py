@@ -4,8 +4,8 @@ from collections.abc import Callable, Container, Iterable
 
 from pyspark.sql import DataFrame
 
-from funnelworks.operators.joins import fits_broadcast
 from funnelworks.operators.relational import cached, derive, empty_frame
+from funnelworks.operators.sizing import fits_broadcast
 from funnelworks.storage import Journal, Location, OwnFolder, Record
 
 # Takes the stored rows of the touched partitions and the updates; returns those partitions' new rows.

@@ -13,6 +13,7 @@ from funnelworks.functions.json_fields import RECORD, parse_record, parse_whole_
 from funnelworks.operators.filters import where_in
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.relational import compute_once, derive, project
+from funnelworks.operators.sizing import fill_cores
 
 INSIGHTS = "insights"
 QUERY_RESULT = "query_result"
@@ -36,7 +37,7 @@ SPEND_RESULT_FIELDS: Mapping[str, tuple[str, Parser]] = {
 
 def _answered(pages: DataFrame, endpoint: str, schema: str) -> DataFrame:
     """Successful, well-formed responses of one endpoint, with the parsed body in ``page``."""
-    answered = where_in(pages, endpoint=[endpoint]).where("http_status = 200")
+    answered = fill_cores(where_in(pages, endpoint=[endpoint]).where("http_status = 200"), "page_id")
     return compute_once(answered, "*", page=parse_whole_json("body", schema)).where("page IS NOT NULL")
 
 

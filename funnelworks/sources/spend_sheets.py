@@ -10,6 +10,7 @@ from funnelworks.functions.text import BYTE_ORDER_MARK, strip
 from funnelworks.operators.joins import lookup_join
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.relational import aggregate, compute_once, derive, project
+from funnelworks.operators.sizing import fill_cores
 
 # Output column, sheet header and parser. A sheet must have the first three.
 _CELLS = {
@@ -47,7 +48,7 @@ def _read_headers(exports: DataFrame) -> DataFrame:
         **{f"{name}_place": F.array_position("headers", header) for name, (header, _) in _CELLS.items()},
     )
     reasons = [
-        (F.expr("body IS NULL"), "sin cuerpo"),
+        (F.expr("body IS NULL OR body = ''"), "sin cuerpo"),
         (F.col("body").rlike(rf"(?U)\A{BYTE_ORDER_MARK}?\s*<"), "pagina web"),
         (F.expr(f"NOT {_HAS_REQUIRED_COLUMNS}"), "falta columna"),
     ]
@@ -63,7 +64,7 @@ def refused_exports(exports: DataFrame) -> DataFrame:
 def sheet_rows(exports: DataFrame) -> DataFrame:
     """One typed row per dated line of every accepted export, with the export's other columns."""
     kept = [name for name in exports.columns if name != "body"]
-    accepted = _read_headers(exports).where("motivo IS NULL")
+    accepted = _read_headers(fill_cores(exports, "export_id")).where("motivo IS NULL")
     lines = accepted.selectExpr("*", r"posexplode(split(body, '\n')) AS (place, line)").where("place > 0")
     cells = derive(lines, linea="place + 1", cells=_split_line("line"))
     texts = derive(cells, **{name: _cell("cells", name) for name in _CELLS})

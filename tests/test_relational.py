@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from funnelworks.operators import joins, ranking
+from funnelworks.operators import joins, ranking, sizing
 from funnelworks.operators.filters import platform_cutoff
 from funnelworks.operators.relational import snapshot_diff
 from funnelworks.operators.series import densify_daily
@@ -40,9 +40,16 @@ def test_salted_join_spreads_a_third_of_the_rows_that_are_all_alike(spark, hot_k
 
 
 def test_only_a_small_table_fits_a_broadcast(spark, without_broadcast):
-    assert joins.fits_broadcast(spark.range(1000))
-    assert not joins.fits_broadcast(spark.range(10**9))
-    assert not joins.fits_broadcast(without_broadcast.range(1000))
+    assert sizing.fits_broadcast(spark.range(1000))
+    assert not sizing.fits_broadcast(spark.range(10**9))
+    assert not sizing.fits_broadcast(without_broadcast.range(1000))
+
+
+def test_only_a_small_input_is_shuffled_to_fill_the_cores(spark):
+    large = spark.range(10**12)
+    assert sizing.fill_cores(large, "id") is large
+    spread = sizing.fill_cores(spark.range(0, 10_000, numPartitions=1), "id")
+    assert spread.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
 def test_null_keys_of_two_aggregates_never_match(frame):

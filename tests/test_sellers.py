@@ -9,6 +9,7 @@ import pytest
 
 from funnelworks.jobs.quality import qualification_propensity
 from funnelworks.operators.funnel_timing import OWN_TIMESTAMPS
+from funnelworks.operators.sellers import estimate_reach
 from funnelworks.plans.funnel import approx_funnel_lags
 from funnelworks.plans.leads import approx_unique_sellers, repeat_leads, seller_identity_groups
 from funnelworks.sources.tables import scan_table
@@ -76,6 +77,14 @@ def test_seller_estimates_are_within_five_percent(spark, data_dir):
         assert estimates[key].personas == pytest.approx(len(set(seen)), rel=0.05, abs=3)
 
 
+def test_seller_estimates_do_not_depend_on_order_partitioning_or_repeats(spark):
+    columns = ("timestamp_ntz'2026-01-01' AS fecha_creacion", "3 AS fuente_id", "string(id) AS telefono")
+    leads = spark.range(0, 50_000, numPartitions=1).selectExpr(*columns)
+    plain, jumbled = (estimate_reach(rows).drop("filas") for rows in (leads, leads.union(leads).repartition(5)))
+    assert_same_rows(jumbled.collect(), plain.collect())
+    assert plain.first().personas == pytest.approx(50_000, rel=0.025)
+
+
 def test_sketched_lags_are_within_one_percent_of_their_rank(spark, data_dir):
     lags = defaultdict(list)
     for row in scan_table(spark, data_dir, "leads").where("fecha_creacion IS NOT NULL").collect():
