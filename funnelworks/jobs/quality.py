@@ -12,7 +12,7 @@ from funnelworks.operators.filters import slice_report
 from funnelworks.operators.quality import EXTRACT_SCHEMA, pooled_rate
 from funnelworks.operators.relational import derive
 from funnelworks.periods import DAY, Period
-from funnelworks.plans.quality import extract_for, extract_period
+from funnelworks.plans.quality import current_extract, extract_period
 from funnelworks.sinks.notices import write_manifest
 from funnelworks.sinks.snapshots import SnapshotTable, publish_snapshot
 from funnelworks.sources.csv_files import as_sheet_text, read_sheet_csv
@@ -26,7 +26,7 @@ def missing_price_by_ad(
 ) -> DataFrame:
     """Publish the quality extract: leads with and without a price per day, channel, campaign and ad."""
     output = output_folder(spark, output_dir, "missing-price")
-    return publish_snapshot(extract_for(spark, data_dir, extract_period(today)), output / "extract")
+    return publish_snapshot(current_extract(spark, data_dir, today), output / "extract")
 
 
 def quality_dashboard_cards(
@@ -44,11 +44,10 @@ def quality_dashboard_cards(
     The cards come from the export itself, so they show what its other readers see. By default they
     cover the whole extract through today.
     """
-    covered = extract_period(today)
     export = SnapshotTable(output_folder(spark, output_dir, "quality-cards") / "extract_csv", "csv")
-    export.publish(as_sheet_text(extract_for(spark, data_dir, covered)))
+    export.publish(as_sheet_text(current_extract(spark, data_dir, today)))
     extract = read_sheet_csv(spark, export.current_path(), EXTRACT_SCHEMA)
-    selected = slice_report(extract, period or Period(covered.start, today), source, channels)
+    selected = slice_report(extract, period or Period(extract_period(today).start, today), source, channels)
     return derive(pooled_rate(selected, ["canal"]), severity=severity_band("pct_without_price"))
 
 

@@ -14,6 +14,7 @@ from funnelworks import rules
 from funnelworks.functions.amounts import percent, points_above, whole
 from funnelworks.functions.dates import is_stale
 from funnelworks.functions.text import list_values
+from funnelworks.operators.quality import missing_rate
 from funnelworks.operators.ranking import dominant_value
 from funnelworks.operators.relational import aggregate, derive, project, sums, union_all
 from funnelworks.operators.series import calendar
@@ -63,9 +64,10 @@ def ad_windows(extract: DataFrame, run_days: Period, limits: AlertThresholds) ->
     )
 
 
-def ad_history(extract: DataFrame, run_days: Period, limits: AlertThresholds) -> DataFrame:
-    """Like ``ad_windows`` without naming campaigns, which makes a long replay much smaller."""
-    daily = aggregate(extract, ["fecha", "canal", "anuncio"], **sums("total_leads", "leads_without_price"))
+def ad_history(days: DataFrame, deals: DataFrame, run_days: Period, limits: AlertThresholds) -> DataFrame:
+    """``ad_windows`` straight from ``lead_days``, without naming campaigns, which keeps a long replay small."""
+    visible = days.where(history_needed(run_days, limits).contains("fecha"))
+    daily = missing_rate(visible, deals, ["fecha", "canal", "anuncio"])
     windows = recent_vs_baseline(daily, ["canal", "anuncio"], run_days, limits).fillna(0)
     return derive(windows, campana="CAST(NULL AS STRING)")
 

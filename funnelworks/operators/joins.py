@@ -13,14 +13,16 @@ BUCKETS = 4096
 _BUCKET = f"pmod(_hash, {BUCKETS})"
 
 # A bucket is split once it holds twice the mean, but never into slices of fewer rows than this.
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 1000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to a table with one row per key: broadcast while it is small, salted beyond that."""
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", **salting: str
+) -> DataFrame:
+    """Join facts to an aggregated table: broadcast while that is small, with ``salted_join`` beyond."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(facts, lookup, keys, how)
+    return salted_join(facts, lookup, keys, how, **salting)
 
 
 def salted_join(
@@ -28,28 +30,30 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
+    salt: str = "spark_partition_id()",
+    weight: str = "1",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """A shuffle join that spreads the facts of each frequent key over many tasks.
+    """An inner or left shuffle join that spreads the facts of each frequent key over many tasks.
 
-    A first pass over the key columns finds the overfull buckets. Only their lookup rows are
-    copied, once per slice. A fact's slice follows from its input partition, which also separates
-    exact copies and is the same when a task is retried. ``how`` is ``inner`` or a left join, and
-    ``facts`` must give the same rows each time it is read.
+    A first pass over the facts finds the overfull buckets, counting each row ``weight`` times, so
+    they must be the same each time they are read. Only those buckets' lookup rows are copied, once
+    per slice. The ``salt`` picks a fact's slice. By default it is the input partition, which also
+    separates exact copies and stays the same when a task is retried.
     """
     facts, lookup = (derive(side, _hash=F.xxhash64(*keys)) for side in (facts, lookup))
-    hot = F.broadcast(_hot_buckets(facts, rows_per_slice))
+    hot = F.broadcast(_hot_buckets(facts, weight, rows_per_slice))
     facts, lookup = (side.join(hot, F.expr(f"{_BUCKET} = _bucket"), "left") for side in (facts, lookup))
-    spread = derive(facts, _slice="pmod(spark_partition_id(), coalesce(_slices, 1))")
+    spread = derive(facts, _slice=f"pmod({salt}, coalesce(_slices, 1))")
     copied = derive(lookup, _slice="explode(sequence(0, coalesce(_slices, 1) - 1))")
     spread, copied = (side.drop("_bucket", "_slices") for side in (spread, copied))
     # With the hash as the first key, the join's sort rarely has to compare text.
     return spread.join(copied, ["_hash", "_slice", *keys], how).drop("_hash", "_slice")
 
 
-def _hot_buckets(facts: DataFrame, rows_per_slice: int) -> DataFrame:
+def _hot_buckets(facts: DataFrame, weight: str, rows_per_slice: int) -> DataFrame:
     """The buckets to split and their number of slices: at most ``BUCKETS`` rows of two numbers."""
-    counts = aggregate(facts, [f"{_BUCKET} AS _bucket"], size="count(*)")
+    counts = aggregate(facts, [f"{_BUCKET} AS _bucket"], size=f"sum({weight})")
     histogram = aggregate(
         counts,
         [],
@@ -65,6 +69,15 @@ def restrict_to(df: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataF
     return lookup_join(df, members.select(*keys).distinct(), keys, "left_semi")
 
 
+def within_key_range(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows between the lowest and the highest key of ``members``; no row that could join them is lost.
+
+    Lead ids rise over time, so for recent leads this skips most of a log's history in the scan.
+    """
+    lowest, highest = (members.selectExpr(f"{end}({key})").scalar() for end in ("min", "max"))
+    return df.where(F.col(key).between(lowest, highest))
+
+
 def flag_membership(df: DataFrame, members: DataFrame, flag: str, key: str = "nid") -> DataFrame:
     """Add a boolean ``flag`` telling whether the key occurs in ``members``, however often.
 

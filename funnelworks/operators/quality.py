@@ -9,9 +9,10 @@ from funnelworks import rules
 from funnelworks.functions.amounts import percent
 from funnelworks.functions.channels import capture_point, classify_channel, classify_channel_legacy
 from funnelworks.functions.dates import month_label, month_start
+from funnelworks.functions.expressions import Expr
 from funnelworks.functions.text import first_filled, strip
 from funnelworks.operators.filters import filter_campaigns
-from funnelworks.operators.joins import flag_membership
+from funnelworks.operators.joins import flag_membership, lookup_join
 from funnelworks.operators.leads import first_lead_rows
 from funnelworks.operators.ranking import top_k
 from funnelworks.operators.relational import aggregate, derive, project, sums
@@ -22,36 +23,20 @@ EXTRACT_SCHEMA = """
     fecha date, canal string, fuente string, campana string, anuncio string,
     total_leads bigint, leads_with_price bigint, leads_without_price bigint, pct_without_price double
 """
+EXTRACT_KEY = ("fecha", "canal", "fuente", "campana", "anuncio")
 PRICE_COUNTS = ("total_leads", "leads_with_price", "leads_without_price")
 
+# A lead without any deal counts as having one, without a price.
+_NO_DEAL = {"priced": 0, "unpriced": 1}
+
 
 def _missing_pct(default: float | None = None) -> Column:
     return percent("leads_without_price", "total_leads", places=2, default=default)
 
 
-def attach_detail(
-    lead_counts: DataFrame, deals: DataFrame, by: Sequence[str] = (), dedupe: bool = False
-) -> DataFrame:
-    """Join per-lead row counts (``filas``) to the lead's deals, grouped ``by`` some of their columns.
-
-    The published reports count every pairing of a lead row with a deal row, and a lead without a
-    deal as one without a price. Multiplying the two counts gives the same figures without ever
-    forming the pairs. With ``dedupe`` a lead counts once: with a price if any such deal has one.
-    """
-    prices = aggregate(
-        deals.where("nid IS NOT NULL"), ["nid", *by], deals="count(*)", priced="count(ask_price)"
-    )
-    joined = lead_counts.join(prices, "nid", "left")
-    if dedupe:
-        joined = derive(joined, filas="IF(nid IS NULL, 0L, 1L)", deals="1", priced="IF(priced > 0, 1, 0)")
-    filled = derive(joined, priced="coalesce(priced, 0)", unpriced="coalesce(deals - priced, 1)")
-    return derive(filled, leads_with_price="filas * priced", leads_without_price="filas * unpriced")
-
-
-def missing_rate(detail: DataFrame, dimensions: Sequence[str], **measures: str) -> DataFrame:
-    """Total the rows of ``attach_detail``, of which a lead has at most one per group, and add the rate."""
-    counts = aggregate(detail, dimensions, total_leads="count(nid)", **sums(*PRICE_COUNTS[1:]), **measures)
-    return project(counts, *dimensions, *PRICE_COUNTS, _missing_pct().alias("pct_without_price"), *measures)
+def _deal_counts(deals: DataFrame, *by: Expr) -> DataFrame:
+    known = deals.where("nid IS NOT NULL")
+    return aggregate(known, ["nid", *by], priced="count(ask_price)", unpriced="count_if(ask_price IS NULL)")
 
 
 def monitored_leads(leads: DataFrame) -> DataFrame:
@@ -65,24 +50,44 @@ def website_leads(leads: DataFrame) -> DataFrame:
     return leads.where(capture_point("campana_mercadeo") == "Web")
 
 
-def ad_detail(leads: DataFrame, deals: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Price counts per lead, creation day, campaign and ad, for the campaigns that are monitored."""
+def lead_days(leads: DataFrame) -> DataFrame:
+    """The monitored lead rows, counted (``filas``) per lead, creation day and campaign."""
     keys = ["nid", "date(fecha_creacion) AS fecha", "campana_mercadeo AS campana"]
-    lead_counts = aggregate(monitored_leads(leads), keys, filas="count(*)")
-    ads = derive(deals, anuncio=first_filled(strip("utm_content"), default=rules.NO_AD))
-    detail = attach_detail(lead_counts, ads, ["anuncio"], dedupe).fillna({"anuncio": rules.NO_AD})
-    return project(detail, "nid", "fecha", "campana", "anuncio", *PRICE_COUNTS[1:])
+    return aggregate(monitored_leads(leads), keys, filas="count(*)")
 
 
-def ad_extract(detail: DataFrame) -> DataFrame:
-    """The quality extract (``EXTRACT_SCHEMA``) from the rows of ``ad_detail``."""
-    return project(
-        missing_rate(detail, ["fecha", "campana", "anuncio"]),
-        "fecha",
-        classify_channel_legacy("campana").alias("canal"),
-        capture_point("campana").alias("fuente"),
-        "* EXCEPT (fecha)",
+def missing_rate(
+    days: DataFrame, deals: DataFrame, dimensions: Sequence[str] = EXTRACT_KEY, dedupe: bool = False
+) -> DataFrame:
+    """The quality extract of some ``lead_days``, or its sums over fewer ``dimensions``.
+
+    The extract counts a lead once under each of its ads, and prices once per pairing of a lead row
+    with a deal row. Each side is reduced to the dimensions asked for and the counts are multiplied,
+    so those pairs are never formed. With ``dedupe`` prices too count once per lead and ad.
+    """
+    cells = derive(
+        days, canal=classify_channel_legacy("campana"), fuente=capture_point("campana"), cells="IF(nid IS NULL, 0, 1)"
+    )
+    ad = first_filled(strip("utm_content"), default=rules.NO_AD).alias("anuncio")
+    ads = derive(_deal_counts(deals, ad), ads="1")
+    if dedupe:
+        cells, ads = derive(cells, filas="cells"), derive(ads, priced="least(priced, 1)", unpriced="int(priced = 0)")
+    cell_key = ["nid", *(name for name in dimensions if name != "anuncio")]
+    if "campana" not in dimensions:
+        cells = aggregate(cells, cell_key, **sums("cells", "filas"))
+    if "anuncio" in dimensions:
+        salting = {"salt": f"hash({', '.join(cell_key)})", "weight": "greatest(filas, cells)"}
+        joined = lookup_join(cells, ads, ["nid"], **salting).fillna({"anuncio": rules.NO_AD})
+    else:
+        joined = cells.join(aggregate(ads, ["nid"], **sums("ads", *_NO_DEAL)), "nid", "left")
+    counts = aggregate(
+        joined.fillna(_NO_DEAL | {"ads": 1}),
+        dimensions,
+        total_leads="sum(cells * ads)",
+        leads_with_price="sum(filas * priced)",
+        leads_without_price="sum(filas * unpriced)",
     )
+    return derive(counts, pct_without_price=_missing_pct())
 
 
 def web_extract(leads: DataFrame, deals: DataFrame) -> DataFrame:
@@ -93,19 +98,28 @@ def web_extract(leads: DataFrame, deals: DataFrame) -> DataFrame:
     lead_counts = aggregate(
         classified.where(F.col("canal") != rules.OTHER),
         ["nid", "fecha", "canal"],
-        fuente="'Web'",
         filas="count(*)",
         assigned="count(fecha_primer_asignacion)",
         qualified="count(fecha_primer_calificacion)",
     )
-    report = missing_rate(
-        attach_detail(lead_counts, deals),
-        ["fecha", "canal", "fuente"],
-        sin_precio_asignados="sum(assigned * unpriced)",
-        con_precio_asignados="sum(assigned * priced)",
-        calificados="sum(qualified * (priced + unpriced))",
+    splits = {
+        "sin_precio_asignados": "sum(assigned * unpriced)",
+        "con_precio_asignados": "sum(assigned * priced)",
+        "calificados": "sum(qualified * (priced + unpriced))",
+    }
+    counts = aggregate(
+        lead_counts.join(_deal_counts(deals), "nid", "left").fillna(_NO_DEAL),
+        ["fecha", "canal"],
+        total_leads="count(nid)",
+        leads_with_price="sum(filas * priced)",
+        leads_without_price="sum(filas * unpriced)",
+        **splits,
+    )
+    return project(
+        derive(counts, fuente="'Web'", pct_without_price=_missing_pct()),
+        *("fecha", "canal", "fuente", *PRICE_COUNTS, "pct_without_price", *splits),
+        pct_calificado=percent("calificados", "total_leads", places=2),
     )
-    return derive(report, pct_calificado=percent("calificados", "total_leads", places=2))
 
 
 def pooled_rate(extract: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -6,33 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import settings
 from funnelworks.operators import alerts
-from funnelworks.operators.quality import monitored_leads, website_leads
+from funnelworks.operators.quality import lead_days, missing_rate, website_leads
 from funnelworks.operators.relational import project
 from funnelworks.periods import DAY, Period
-from funnelworks.plans.quality import extract_for, extract_period
+from funnelworks.plans.quality import extract_period, leads_and_deals
 from funnelworks.rules import ALERT_THRESHOLDS, AlertThresholds
-from funnelworks.sources.tables import scan_table
 
 
-def watched_extract(spark: SparkSession, data_dir: str, run_days: Period, limits: AlertThresholds) -> DataFrame:
-    """The part of the missing-price extract that the given runs look at."""
-    return extract_for(spark, data_dir, alerts.history_needed(run_days, limits)).where("fuente = 'Web'")
-
-
-def watched_days(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
-    """The day (``fecha``) of every watched lead in the production extract; deals play no part in this."""
-    leads = website_leads(monitored_leads(scan_table(spark, data_dir, "leads", extract_period(today))))
-    return project(leads, fecha="date(fecha_creacion)")
+def _watched(spark: SparkSession, data_dir: str, created: Period) -> tuple[DataFrame, DataFrame]:
+    """The ``lead_days`` of the website leads created in a period, and their deals."""
+    leads, deals = leads_and_deals(spark, data_dir, created)
+    return lead_days(website_leads(leads)), deals
 
 
 def _windows(spark: SparkSession, data_dir: str, today: date, limits: AlertThresholds) -> DataFrame:
     run = Period(today, today)
-    return alerts.ad_windows(watched_extract(spark, data_dir, run, limits), run, limits)
+    return alerts.ad_windows(missing_rate(*_watched(spark, data_dir, alerts.history_needed(run, limits))), run, limits)
 
 
 def _replay(spark: SparkSession, data_dir: str, run_days: Period, limits: AlertThresholds) -> DataFrame:
-    history = alerts.ad_history(watched_extract(spark, data_dir, run_days, limits), run_days, limits)
-    return alerts.active_alerts(history, limits)
+    days, deals = _watched(spark, data_dir, alerts.history_needed(run_days, limits))
+    return alerts.active_alerts(alerts.ad_history(days, deals, run_days, limits), limits)
 
 
 def ad_recent_vs_baseline(
@@ -51,8 +45,8 @@ def channel_alerts(
 ) -> DataFrame:
     """Channels whose missing-price rate has risen against their own last weeks."""
     run = Period(today, today)
-    windows = alerts.recent_vs_baseline(watched_extract(spark, data_dir, run, limits), ["canal"], run, limits)
-    return alerts.alerting_channels(windows, limits).drop("dia")
+    daily = missing_rate(*_watched(spark, data_dir, alerts.history_needed(run, limits)), ["fecha", "canal"])
+    return alerts.alerting_channels(alerts.recent_vs_baseline(daily, ["canal"], run, limits), limits).drop("dia")
 
 
 def ad_alerts(
@@ -76,7 +70,8 @@ def alert_digest(
     """For each daily run of the current month, whether a notice goes out and what it is about."""
     month = Period(today.replace(day=1), today)
     active = _replay(spark, data_dir, Period(month.start - DAY, today), limits)
-    return alerts.digest(alerts.mark_onsets(active), watched_days(spark, data_dir, today), month)
+    observed, _ = _watched(spark, data_dir, extract_period(today))
+    return alerts.digest(alerts.mark_onsets(active), observed, month)
 
 
 def alert_backtest(

@@ -1,5 +1,6 @@
 """Lead-quality reports, most of them views of the missing-price extract."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,9 @@ from funnelworks.periods import DAY, Period
 from funnelworks.sources.tables import scan_for_leads, scan_table
 
 
-def _leads_and_deals(spark: SparkSession, data_dir: str, period: Period) -> tuple[DataFrame, DataFrame]:
-    return scan_table(spark, data_dir, "leads", period), scan_for_leads(spark, data_dir, "deals", period)
-
-
-def extract_for(spark: SparkSession, data_dir: str, period: Period, dedupe: bool = False) -> DataFrame:
-    """The missing-price extract of the leads created in a period."""
-    return quality.ad_extract(quality.ad_detail(*_leads_and_deals(spark, data_dir, period), dedupe))
+def leads_and_deals(spark: SparkSession, data_dir: str, created: Period) -> tuple[DataFrame, DataFrame]:
+    """The leads created in a period, and the deals that can be theirs."""
+    return scan_table(spark, data_dir, "leads", created), scan_for_leads(spark, data_dir, "deals", created)
 
 
 def extract_period(today: date) -> Period:
@@ -24,33 +21,45 @@ def extract_period(today: date) -> Period:
     return Period(today - settings.QUALITY_DAYS * DAY)
 
 
+def current_extract(
+    spark: SparkSession,
+    data_dir: str,
+    today: date,
+    dimensions: Sequence[str] = quality.EXTRACT_KEY,
+    dedupe: bool = False,
+) -> DataFrame:
+    """The production missing-price extract, or its sums over fewer dimensions."""
+    leads, deals = leads_and_deals(spark, data_dir, extract_period(today))
+    return quality.missing_rate(quality.lead_days(leads), deals, dimensions, dedupe)
+
+
 def missing_price_per_lead(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:
     """The missing-price extract with every lead counted once per row, so that no rate can pass 100%."""
-    return extract_for(spark, data_dir, extract_period(today), dedupe=True)
+    return current_extract(spark, data_dir, today, dedupe=True)
 
 
 def missing_price_web(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:
     """Daily missing-price rate of paid website leads under both naming schemes, and what became of them."""
-    return quality.web_extract(*_leads_and_deals(spark, data_dir, Period.trailing(settings.QUALITY_DAYS, today)))
+    return quality.web_extract(*leads_and_deals(spark, data_dir, Period.trailing(settings.QUALITY_DAYS, today)))
 
 
 def channel_quality_series(spark: SparkSession, data_dir: str, *, today: date = settings.TODAY) -> DataFrame:
     """Gap-free chart series of each channel's leads, missing prices and their rate."""
-    return quality.channel_series(extract_for(spark, data_dir, extract_period(today)))
+    return quality.channel_series(current_extract(spark, data_dir, today, ["fecha", "canal"]))
 
 
 def spike_alerts(
     spark: SparkSession, data_dir: str, *, today: date = settings.TODAY, low: float = 25, high: float = 70
 ) -> DataFrame:
     """Whether a channel's missing-price rate leapt on its latest day, as when a form breaks."""
-    return quality.spike_alert(extract_for(spark, data_dir, extract_period(today)), low, high)
+    return quality.spike_alert(current_extract(spark, data_dir, today, ["canal", "fuente", "fecha"]), low, high)
 
 
 def best_and_worst_channel(
     spark: SparkSession, data_dir: str, *, today: date = settings.TODAY, threshold: float = 30
 ) -> DataFrame:
     """The channel with the fewest leads without a price, and the one with the most if it needs attention."""
-    return quality.best_and_worst(extract_for(spark, data_dir, extract_period(today)), threshold)
+    return quality.best_and_worst(current_extract(spark, data_dir, today, ["canal"]), threshold)
 
 
 def lead_quality_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

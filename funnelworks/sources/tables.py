@@ -1,8 +1,8 @@
 """The raw tables. Each is ``<data_dir>/<name>.parquet``, a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from funnelworks.operators.joins import within_key_range
 from funnelworks.periods import Period
 from funnelworks.storage import Location
 
@@ -63,14 +63,8 @@ def scan_table(spark: SparkSession, data_dir: str, name: str, period: Period | N
 
 
 def scan_for_leads(spark: SparkSession, data_dir: str, name: str, created: Period) -> DataFrame:
-    """Read a per-lead table between the lowest and the highest id of the leads created in a period.
-
-    No row of those leads is lost. Since ids rise over time, a report on recent leads skips most
-    of the table's history before any shuffle.
-    """
-    leads = scan_table(spark, data_dir, "leads", created)
-    lowest, highest = (leads.selectExpr(f"{end}(nid)").scalar() for end in ("min", "max"))
-    return scan_table(spark, data_dir, name).where(F.col("nid").between(lowest, highest))
+    """Read the part of a per-lead table that can belong to the leads created in a period."""
+    return within_key_range(scan_table(spark, data_dir, name), scan_table(spark, data_dir, "leads", created), "nid")
 
 
 def stream_table(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import settings
 from funnelworks.operators import alerts, quality
+from funnelworks.operators.joins import within_key_range
 from funnelworks.operators.relational import aggregate, sums
 from funnelworks.periods import DAY, Period
 from funnelworks.rules import ALERT_THRESHOLDS, AlertThresholds
@@ -15,23 +16,20 @@ from funnelworks.sources.tables import scan_table, stream_table
 from funnelworks.storage import Location, output_folder
 from funnelworks.streaming.runner import drain
 
-_DETAIL_KEY = ("nid", "fecha", "campana", "anuncio")
-_DETAIL_SCHEMA = """
-    nid bigint, fecha date, campana string, anuncio string, leads_with_price bigint, leads_without_price bigint
-"""
+LEAD_DAYS_SCHEMA = "nid bigint, fecha date, campana string, filas bigint"
 
 
 class AlertTracker:
-    """Three tables: the price counts of every watched lead, each run day's active alerts, and their onsets."""
+    """Three tables: the watched leads so far, each run day's active alerts, and their onsets."""
 
     def __init__(self, output: Location, deals: DataFrame, run_days: Period, limits: AlertThresholds) -> None:
-        self.detail = monthly_table(output / "detail", _DETAIL_SCHEMA)
+        self.lead_days = monthly_table(output / "lead_days", LEAD_DAYS_SCHEMA)
         self.active = SnapshotTable(output / "active")
         self.outbox = SnapshotTable(output / "outbox")
         self.deals = deals
         self.limits = limits
-        judged_through = self._judged_through()
-        self.run_days = Period(run_days.start, max(run_days.end, judged_through or run_days.end))
+        evaluated_through = self._evaluated_through()
+        self.run_days = Period(run_days.start, max(run_days.end, evaluated_through or run_days.end))
 
     def watched(self, leads: DataFrame) -> DataFrame:
         """The rows and columns of the lead stream that some run day can see."""
@@ -40,38 +38,36 @@ class AlertTracker:
         return quality.website_leads(recent).select("nid", "fecha_creacion", "campana_mercadeo")
 
     def add_batch(self, watched: DataFrame, batch_id: int) -> None:
-        """Store a batch of leads once, and judge again the run days that can see any of them."""
-        days = ("date(min(fecha_creacion))", "date(max(fecha_creacion))")
-        first, last, lowest_id, highest_id = watched.selectExpr(*days, "min(nid)", "max(nid)").first()
+        """Store a batch of leads once, and evaluate again the run days that can see any of them."""
+        first, last = watched.selectExpr("date(min(fecha_creacion))", "date(max(fecha_creacion))").first()
         if first is not None:
-            deals = self.deals.where(self.deals["nid"].between(lowest_id, highest_id))
-            self.detail.merge(quality.ad_detail(watched, deals), _add_detail, batch_id)
-            self.judge(Period(first + DAY, last + self.limits.history_days * DAY).overlap(self.run_days))
+            self.lead_days.merge(quality.lead_days(watched), _add_rows, batch_id)
+            self.evaluate(Period(first + DAY, last + self.limits.history_days * DAY).overlap(self.run_days))
 
-    def judge(self, changed: Period | None = None) -> None:
-        """Evaluate the ``changed`` run days and any that have never been judged, and republish the onsets."""
-        judged_through = self._judged_through()
-        pending = Period(judged_through and judged_through + DAY).overlap(self.run_days)
+    def evaluate(self, changed: Period | None = None) -> None:
+        """Evaluate the ``changed`` run days and any that have never been run, and republish the onsets."""
+        evaluated_through = self._evaluated_through()
+        pending = Period(evaluated_through and evaluated_through + DAY).overlap(self.run_days)
         due = pending.days() + (changed.days() if changed else [])
-        if judged_through and not due:
+        if evaluated_through and not due:
             return
         days = Period(min(due), max(due)) if due else self.run_days
-        months = {f"{day:%Y-%m}" for day in alerts.history_needed(days, self.limits).days()}
-        history = alerts.ad_history(quality.ad_extract(self.detail.read(months)), days, self.limits)
+        leads = self.lead_days.read({f"{day:%Y-%m}" for day in alerts.history_needed(days, self.limits).days()})
+        history = alerts.ad_history(leads, within_key_range(self.deals, leads, "nid"), days, self.limits)
         active = alerts.active_alerts(history, self.limits).drop("campana", "aporte")
-        if judged_through:
+        if evaluated_through:
             active = active.unionByName(self.active.read().where(~days.contains("dia")))
         draft = self.active.stage(active)
         self.outbox.publish(alerts.mark_onsets(self.active.read_draft(draft)).where("nueva").drop("nueva"))
-        self.active.commit(draft, judged_through=self.run_days.end)
+        self.active.commit(draft, evaluated_through=self.run_days.end)
 
-    def _judged_through(self) -> date | None:
+    def _evaluated_through(self) -> date | None:
         commit = self.active.commits.latest()
-        return commit and date.fromisoformat(commit["judged_through"])
+        return commit and date.fromisoformat(commit["evaluated_through"])
 
 
-def _add_detail(stored: DataFrame, detail: DataFrame) -> DataFrame:
-    return aggregate(stored.unionByName(detail), _DETAIL_KEY, **sums("leads_with_price", "leads_without_price"))
+def _add_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return aggregate(stored.unionByName(arrived), ["nid", "fecha", "campana"], **sums("filas"))
 
 
 def stream_alert_transitions(
@@ -89,5 +85,5 @@ def stream_alert_transitions(
     tracker = AlertTracker(output, scan_table(spark, data_dir, "deals"), Period(start, today), limits)
     drain(tracker.watched(stream_table(spark, data_dir, "leads", files_per_batch)), output, tracker.add_batch)
     # The windows slide even on a day when no lead lands.
-    tracker.judge()
+    tracker.evaluate()
     return tracker.outbox.read()
