@@ -8,7 +8,7 @@ import sys
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
-from typing import Any, get_args, get_origin, get_type_hints
+from typing import Any, Literal, get_args, get_origin, get_type_hints
 from zoneinfo import ZoneInfo
 
 from funnelworks import settings
@@ -48,13 +48,18 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     def json_object(text: str) -> Any:
         return _convert(kind, json.loads(text), default)
 
+    def day_range(text: str) -> Period:
+        return Period.parse(text)
+
     if kind is bool:
         parser.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
     elif get_origin(kind) is Sequence:
         (item,) = get_args(kind)
         parser.add_argument(flag, nargs="*", type=_FROM_TEXT.get(item, item), **common)
+    elif get_origin(kind) is Literal:
+        parser.add_argument(flag, choices=get_args(kind), **common)
     elif kind is Period:
-        parser.add_argument(flag, type=Period.parse, metavar="FIRST..LAST", **common)
+        parser.add_argument(flag, type=day_range, metavar="FIRST..LAST", **common)
     elif get_origin(kind) is Mapping or dataclasses.is_dataclass(kind):
         parser.add_argument(flag, type=json_object, metavar="JSON", **common)
     else:
@@ -75,9 +80,10 @@ def build_parser(today: date) -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder that holds the raw tables")
         command.add_argument("--output-dir", help="folder to publish in; without it the first rows are shown")
         command.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         if not _writes_itself(report):
             command.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
-            command.add_argument("--order-by", metavar="A,-B", help="columns to sort by; a minus means descending")
+            command.add_argument("--order-by", metavar="COLUMNS", help="as in --order-by=-spend,fecha")
         kinds = get_type_hints(report)
         for option, default in (report.__kwdefaults__ or {}).items():
             _add_option(command, option, kinds[option], today if option == "today" else default)
@@ -87,7 +93,8 @@ def build_parser(today: date) -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one report. The exit status is 1 if a guard refused its input or its result."""
     options = vars(build_parser(datetime.now(ZoneInfo(settings.TIME_ZONE)).date()).parse_args(argv))
-    report, spark = REPORTS[options.pop("report")], build_session(options.pop("master"))
+    spark = build_session(options.pop("master"), dict(setting.split("=", 1) for setting in options.pop("conf")))
+    report = REPORTS[options.pop("report")]
     output_dir = options["output_dir"] if _writes_itself(report) else options.pop("output_dir")
     file_format, order = options.pop("format", None), options.pop("order_by", None)
     try:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import settings
 from funnelworks.operators.attribution import dictionary_entries
-from funnelworks.sinks.snapshots import Draft, SnapshotTable
+from funnelworks.sinks.snapshots import SnapshotTable, publish_snapshot
 from funnelworks.sources import api_pages, dictionary, spend_sheets, workbook
 from funnelworks.sources.tables import scan_table
 from funnelworks.storage import output_folder
@@ -44,14 +44,14 @@ def read_spend_sheets(spark: SparkSession, data_dir: str, output_dir: str | None
     return spend_sheets.sheet_rows(exports).selectExpr(*columns)
 
 
-def stage_targets(grid: DataFrame, table: SnapshotTable) -> Draft:
-    """Stage the workbook's targets, failing if its layout has changed."""
+def checked_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbook's targets, after checking that its tabs still have their layout."""
+    grid = scan_table(spark, data_dir, "plan_grid")
     workbook.require_target_tabs(grid)
-    return table.stage(workbook.unpivot_plan_grid(grid), workbook.MIN_TARGETS)
+    return workbook.unpivot_plan_grid(grid)
 
 
 def plan_targets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the planning workbook's targets per period and segment, as CSV text with ISO dates."""
-    table = SnapshotTable(output_folder(spark, output_dir, "plan-targets") / "targets", "csv")
-    table.commit(stage_targets(scan_table(spark, data_dir, "plan_grid"), table))
-    return table.read()
+    folder = output_folder(spark, output_dir, "plan-targets") / "targets"
+    return publish_snapshot(checked_targets(spark, data_dir), folder, workbook.MIN_TARGETS, "csv")

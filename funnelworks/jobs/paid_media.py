@@ -1,14 +1,14 @@
 """Refreshes of the paid-media dashboards."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import settings
-from funnelworks.jobs.feeds import stage_targets
+from funnelworks.jobs.feeds import checked_targets
 from funnelworks.operators.paid_media import COHORT_KEY, CONVERTIBLE, convert_local_spend
 from funnelworks.operators.ranking import sort_report
 from funnelworks.operators.relational import aggregate, cached, empty_frame, project, snapshot_diff
@@ -16,10 +16,11 @@ from funnelworks.plans.feeds import monthly_fx_rates
 from funnelworks.plans.paid_media import paid_media_cohort, paid_media_daily
 from funnelworks.session import run_together
 from funnelworks.sinks.notices import failure_notice, write_manifest
-from funnelworks.sinks.snapshots import Draft, SnapshotTable, publish_snapshot
+from funnelworks.sinks.snapshots import SideTables, SnapshotTable, publish_snapshot
 from funnelworks.sources import spend_sheets
 from funnelworks.sources.dictionary import read_dictionary, require_entries
 from funnelworks.sources.tables import SCHEMAS, scan_table
+from funnelworks.sources.workbook import MIN_TARGETS
 from funnelworks.storage import output_folder
 
 log = logging.getLogger(__name__)
@@ -43,39 +44,20 @@ def paid_media_daily_refresh(
     broken planning workbook only puts a warning in the manifest.
     """
     output = output_folder(spark, output_dir, "paid-media-daily")
-    report = SnapshotTable(output / "report")
-    targets, rates = SnapshotTable(output / "targets", "csv"), SnapshotTable(output / "rates", "csv")
+    report, planning = SnapshotTable(output / "report"), SideTables(output, "csv")
     with failure_notice(output, "paid_media_daily_refresh"):
         entries = require_entries(read_dictionary(spark, data_dir))
-        draft, *side_drafts = run_together(
-            spark,
-            lambda: report.stage(paid_media_daily(spark, data_dir, today=today), min_rows, _DAY_RANGE),
-            _or_warning(lambda: stage_targets(scan_table(spark, data_dir, "plan_grid"), targets)),
-            _or_warning(lambda: rates.stage(monthly_fx_rates(spark, data_dir), min_rows=1)),
-        )
-        figures, warnings = report.commit(draft), []
-        for table, outcome in zip((targets, rates), side_drafts):
-            if isinstance(outcome, Draft):
-                table.commit(outcome)
-            else:
-                warnings.append(outcome)
-        write_manifest(output, figures | {"filas_diccionario": entries, "aviso": "; ".join(warnings) or None})
+        with planning:
+            figures, *_ = run_together(
+                spark,
+                lambda: report.publish(paid_media_daily(spark, data_dir, today=today), min_rows, _DAY_RANGE),
+                lambda: planning.stage("targets", partial(checked_targets, spark, data_dir), MIN_TARGETS),
+                lambda: planning.stage("rates", partial(monthly_fx_rates, spark, data_dir)),
+            )
+        write_manifest(output, figures | {"filas_diccionario": entries, "aviso": planning.warning()})
     return report.read()
 
 
-def _or_warning(stage: Callable[[], Draft]) -> Callable[[], Draft | str]:
-    """Wrap the staging of a side table, so that any failure of it is returned as text."""
-
-    def attempt() -> Draft | str:
-        try:
-            return stage()
-        except Exception as error:
-            log.warning("a planning table was not refreshed: %s", error)
-            return str(error)
-
-    return attempt
-
-
 def paid_media_cohort_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, today: date = settings.TODAY
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ RATIOS = {
     "cp_cierre": ("spend", "cie"),
 }
 
+Grain = Literal["dia", "semana", "mes", "trimestre", "anio"]
+
 # First day of the period that holds day ``d``, per grain.
-GRAINS = {
+GRAINS: dict[Grain, str] = {
     "dia": "d",
     "semana": "trunc(d, 'week')",
     "mes": "trunc(d, 'month')",
@@ -97,7 +100,7 @@ def kpis_by_source(cohort: DataFrame) -> DataFrame:
     return unit_economics(project(totals, "nivel", "* EXCEPT (nivel, cit)"), ratios)
 
 
-def kpis_by_segment(daily: DataFrame, grain: str) -> DataFrame:
+def kpis_by_segment(daily: DataFrame, grain: Grain) -> DataFrame:
     """The event-date funnel and its costs per period and segment, with a ``TOTAL`` row per period."""
     totals = aggregate(
         _with_total_segment(derive(daily, d="fecha")),

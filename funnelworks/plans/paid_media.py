@@ -71,7 +71,7 @@ def period_kpis(
 
 
 def segment_kpis(
-    spark: SparkSession, data_dir: str, *, grain: str = "semana", today: date = settings.TODAY
+    spark: SparkSession, data_dir: str, *, grain: kpis.Grain = "semana", today: date = settings.TODAY
 ) -> DataFrame:
     """Each segment's funnel, spend and unit costs per week (or other grain), for the business meeting."""
     return kpis.kpis_by_segment(paid_media_daily(spark, data_dir, today=today), grain)

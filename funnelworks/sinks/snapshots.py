@@ -1,6 +1,7 @@
 """Tables that each refresh replaces whole."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +12,8 @@ from funnelworks.operators.relational import snapshot_diff
 from funnelworks.sources.csv_files import CSV_OPTIONS
 from funnelworks.storage import Journal, Location, OwnFolder, Record
 
+log = logging.getLogger(__name__)
+
 _OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": False}, "csv": CSV_OPTIONS}
 
 
@@ -95,6 +98,42 @@ class SnapshotTable:
         return self.folder.spark.read.load(folder.path, file_format, schema, **_OPTIONS[file_format])
 
 
+class SideTables:
+    """Tables that accompany a report but must never hold it up.
+
+    Those staged inside the ``with`` block are committed if the block succeeds, and discarded if it fails.
+    """
+
+    def __init__(self, output: Location, file_format: str) -> None:
+        self.output = output
+        self.file_format = file_format
+        self.drafts: list[tuple[SnapshotTable, Draft]] = []
+        self.failures: list[str] = []
+
+    def __enter__(self) -> "SideTables":
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        for table, draft in self.drafts:
+            if error_type is None:
+                table.commit(draft)
+            else:
+                draft.folder.remove()
+
+    def stage(self, name: str, build: Callable[[], DataFrame], min_rows: int = 1) -> None:
+        """Stage one table. If anything goes wrong, its last good copy stays and the reason is kept."""
+        table = SnapshotTable(self.output / name, self.file_format)
+        try:
+            self.drafts.append((table, table.stage(build(), min_rows)))
+        except Exception as error:
+            log.warning("the %s table was not refreshed: %s", name, error)
+            self.failures.append(f"{name}: {error}")
+
+    def warning(self) -> str | None:
+        """Why some tables were not refreshed, or ``None`` if all were."""
+        return "; ".join(sorted(self.failures)) or None
+
+
 def publish_snapshot(
     df: DataFrame, folder: Location, min_rows: int = 0, file_format: str = "parquet"
 ) -> DataFrame:

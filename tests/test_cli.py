@@ -42,9 +42,17 @@ def test_options_are_typed_like_the_keyword_arguments(arguments, option, value):
     assert getattr(build_parser(TODAY).parse_args([*arguments, "--data-dir", "raw"]), option) == value
 
 
-def test_an_unknown_threshold_is_a_usage_error():
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["ad_alerts", "--limits", '{"typo": 3}'],
+        ["segment_kpis", "--grain", "week"],
+        ["channel_benchmark", "--period", "2026-01-01"],
+    ],
+)
+def test_a_malformed_option_is_a_usage_error(arguments):
     with pytest.raises(SystemExit):
-        build_parser(TODAY).parse_args(["ad_alerts", "--data-dir", "raw", "--limits", '{"typo": 3}'])
+        build_parser(TODAY).parse_args([*arguments, "--data-dir", "raw"])
 
 
 def test_a_report_is_shown_or_published(spark, tables, output, capsys):

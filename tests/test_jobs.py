@@ -49,6 +49,7 @@ def test_the_daily_refresh_guards_its_report_and_documents_each_run(spark, table
     assert_same_rows(refresh(plan_grid=RATES).collect(), good)
     assert "no tab MX Fuentes" in records("manifest")[1]["aviso"]
     assert (published("targets").read().count(), published("rates").read().count()) == (20, 1)
+    assert len(list(Path(output, "targets").glob("copy-*"))) == 1
 
 
 def test_the_cohort_feed_is_sorted_typed_and_republished_only_on_change(spark, tables, output, published, records):
