@@ -18,6 +18,7 @@ from funnelworks.operators.ranking import top_k
 from funnelworks.operators.relational import aggregate, derive, project, sums
 from funnelworks.operators.repeats import find_repeats
 from funnelworks.operators.series import each_value
+from funnelworks.operators.sizing import fill_cores
 
 EXTRACT_SCHEMA = """
     fecha date, canal string, fuente string, campana string, anuncio string,
@@ -56,6 +57,27 @@ def lead_days(leads: DataFrame) -> DataFrame:
     return aggregate(monitored_leads(leads), keys, filas="count(*)")
 
 
+def _lead_side(days: DataFrame, keys: Sequence[str], dedupe: bool) -> DataFrame:
+    """Per key, how often a lead counts as a lead (``veces``) and how many rows it has (``filas``)."""
+    once = "IF(nid IS NULL, 0L, 1L)"
+    labelled = derive(
+        days,
+        canal=classify_channel_legacy("campana"),
+        fuente=capture_point("campana"),
+        veces=once,
+        filas=once if dedupe else "filas",
+    )
+    already_unique = {"fecha", "campana"} <= set(keys)
+    return labelled if already_unique else aggregate(labelled, keys, **sums("veces", "filas"))
+
+
+def _ad_side(deals: DataFrame, dedupe: bool) -> DataFrame:
+    """Per lead and ad, its deals with and without a price."""
+    ad = first_filled(strip("utm_content"), default=rules.NO_AD).alias("anuncio")
+    at_most_one = {"priced": "least(priced, 1)", "unpriced": "int(priced = 0)"} if dedupe else {}
+    return derive(_deal_counts(deals, ad), ads="1", **at_most_one)
+
+
 def missing_rate(
     days: DataFrame, deals: DataFrame, dimensions: Sequence[str] = EXTRACT_KEY, dedupe: bool = False
 ) -> DataFrame:
@@ -65,25 +87,19 @@ def missing_rate(
     with a deal row. Each side is reduced to the dimensions asked for and the counts are multiplied,
     so those pairs are never formed. With ``dedupe`` prices too count once per lead and ad.
     """
-    cells = derive(
-        days, canal=classify_channel_legacy("campana"), fuente=capture_point("campana"), cells="IF(nid IS NULL, 0, 1)"
-    )
-    ad = first_filled(strip("utm_content"), default=rules.NO_AD).alias("anuncio")
-    ads = derive(_deal_counts(deals, ad), ads="1")
-    if dedupe:
-        cells, ads = derive(cells, filas="cells"), derive(ads, priced="least(priced, 1)", unpriced="int(priced = 0)")
-    cell_key = ["nid", *(name for name in dimensions if name != "anuncio")]
-    if "campana" not in dimensions:
-        cells = aggregate(cells, cell_key, **sums("cells", "filas"))
+    keys = ["nid", *(name for name in dimensions if name != "anuncio")]
+    leads, ads = _lead_side(days, keys, dedupe), _ad_side(deals, dedupe)
     if "anuncio" in dimensions:
-        salting = {"salt": f"hash({', '.join(cell_key)})", "weight": "greatest(filas, cells)"}
-        joined = lookup_join(cells, ads, ["nid"], **salting).fillna({"anuncio": rules.NO_AD})
+        # A lead with many days and many ads gives many rows of the result, so it is spread out first.
+        salt = f"hash({', '.join(keys)})"
+        joined = lookup_join(fill_cores(leads, *keys), ads, ["nid"], salt=salt, weight="greatest(filas, veces)")
+        joined = joined.fillna({"anuncio": rules.NO_AD})
     else:
-        joined = cells.join(aggregate(ads, ["nid"], **sums("ads", *_NO_DEAL)), "nid", "left")
+        joined = leads.join(aggregate(ads, ["nid"], **sums("ads", *_NO_DEAL)), "nid", "left")
     counts = aggregate(
         joined.fillna(_NO_DEAL | {"ads": 1}),
         dimensions,
-        total_leads="sum(cells * ads)",
+        total_leads="sum(veces * ads)",
         leads_with_price="sum(filas * priced)",
         leads_without_price="sum(filas * unpriced)",
     )

@@ -16,12 +16,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
 
 
-def fill_cores(df: DataFrame, unique_key: str) -> DataFrame:
+def fill_cores(df: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a frame over all cores if its files are too small to do so; a large one is left as it is.
 
-    Raw pages and sheets compress so well that minutes of parsing can hide in a single file split.
+    For steps whose work far exceeds their input, such as parsing well-compressed pages.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if _estimated_bytes(df) >= cores * _sql_settings(df).filesOpenCostInBytes():
         return df
-    return df.repartition(cores, unique_key)
+    return df.repartition(cores, *unique_key)
