@@ -71,12 +71,13 @@ def compare_three_way(trusted: DataFrame, regional: DataFrame, currencies: bool
     ``currencies`` adds the account's own amounts, Colombian pesos and the currencies named.
     """
     actual = _monthly(trusted, act_spend=_money("spend"), act_clk="sum(clics)", act_imp="sum(impresiones)")
+    amounts = ("conversion_mxn", "valor_original", "conversion_cop") if currencies else ("conversion_mxn",)
     days = repair_campaign_days(
         regional,
         raw_spend=exact_sum("spend"),
         raw_clics="sum(clics)",
         raw_impresiones="sum(impresiones)",
-        **{name: exact_sum(name) for name in ("conversion_mxn", "valor_original", "conversion_cop")},
+        **{name: exact_sum(name) for name in amounts},
     )
     by_currency = {}
     if currencies:

@@ -56,7 +56,7 @@ def contact_links(leads: DataFrame) -> DataFrame:
 def connected_roots(links: DataFrame) -> DataFrame:
     """Rewire links until each linked lead has just one, to the smallest id of its group.
 
-    This is the connect, shortcut and alter scheme of Liu and Tarjan (2019). Each pass halves the
+    This follows the connect, shortcut and alter steps of Liu and Tarjan (2019). A pass halves the
     depth of a chain and never adds links, and no group is ever gathered in one place. Passes are
     written to the shared scratch folder, so a lost executor costs part of one pass at most.
     """

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.sinks.partitioned import PartitionedTable
-from funnelworks.sinks.snapshots import SnapshotTable
+from funnelworks.sinks.partitioned import WRITE_PREFIX, PartitionedTable
+from funnelworks.sinks.snapshots import COPY_PREFIX, SnapshotTable
 from funnelworks.storage import Location
 
 
@@ -14,3 +14,15 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     if "partitions" in commit:
         return PartitionedTable(table.folder, **commit["layout"]).read()
     return table.read()
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's data that its newest commit no longer uses, for a retention job to expire between runs."""
+    table = Location(spark, path)
+    commit = SnapshotTable(table).commits.latest() or {}
+    if "partitions" not in commit:
+        copies = (name for name in table.children() if name.startswith(COPY_PREFIX))
+        return [(table / name).path for name in copies if name != commit.get("copy")]
+    writes = (name for name in table.children() if name.startswith(WRITE_PREFIX))
+    stored = ((write, partition) for write in writes for partition in (table / write).children())
+    return [(table / write / name).path for write, name in stored if commit["partitions"].get(name) != write]

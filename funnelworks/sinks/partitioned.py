@@ -11,6 +11,7 @@ from funnelworks.storage import Journal, Location, OwnFolder, Record
 # Takes the stored rows of the touched partitions and the updates; returns those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+WRITE_PREFIX = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -96,7 +97,7 @@ class PartitionedTable:
         return rows.hint("rebalance", self.partition)
 
     def _commit(self, rows: DataFrame, replaced: Container[str], state: Record) -> None:
-        folder = OwnFolder(self.folder, "write=")
+        folder = OwnFolder(self.folder, WRITE_PREFIX)
         self._lay_out(rows).write.partitionBy(self.partition).parquet(folder.path)
         live = {name: write for name, write in state["partitions"].items() if name not in replaced}
         live |= dict.fromkeys(folder.children(), folder.name)

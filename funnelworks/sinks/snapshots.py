@@ -14,6 +14,7 @@ from funnelworks.storage import Journal, Location, OwnFolder, Record
 
 log = logging.getLogger(__name__)
 
+COPY_PREFIX = "copy-"
 _OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": False}, "csv": CSV_OPTIONS}
 
 
@@ -60,7 +61,7 @@ class SnapshotTable:
 
         A result under ``min_rows`` is more likely an upstream failure than the truth, and is refused.
         """
-        folder, observation = OwnFolder(self.folder, "copy-"), Observation()
+        folder, observation = OwnFolder(self.folder, COPY_PREFIX), Observation()
         measures = (named(expr, name) for name, expr in {"filas": "count(*)", **(metrics or {})}.items())
         writer = df.observe(observation, *measures).write
         writer.save(folder.path, self.file_format, **_OPTIONS[self.file_format])

@@ -28,8 +28,7 @@ class AlertTracker:
         self.outbox = SnapshotTable(output / "outbox")
         self.deals = deals
         self.limits = limits
-        evaluated_through = self._evaluated_through()
-        self.run_days = Period(run_days.start, max(run_days.end, evaluated_through or run_days.end))
+        self.run_days = Period(run_days.start, max(run_days.end, self._evaluated_through()))
 
     def watched(self, leads: DataFrame) -> DataFrame:
         """The rows and columns of the lead stream that some run day can see."""
@@ -46,24 +45,23 @@ class AlertTracker:
 
     def evaluate(self, changed: Period | None = None) -> None:
         """Evaluate the ``changed`` run days and any that have never been run, and republish the onsets."""
-        evaluated_through = self._evaluated_through()
-        pending = Period(evaluated_through and evaluated_through + DAY).overlap(self.run_days)
+        pending = Period(self._evaluated_through() + DAY).overlap(self.run_days)
         due = pending.days() + (changed.days() if changed else [])
-        if evaluated_through and not due:
+        if not due:
             return
-        days = Period(min(due), max(due)) if due else self.run_days
+        days = Period(min(due), max(due))
         leads = self.lead_days.read({f"{day:%Y-%m}" for day in alerts.history_needed(days, self.limits).days()})
         history = alerts.ad_history(leads, within_key_range(self.deals, leads, "nid"), days, self.limits)
         active = alerts.active_alerts(history, self.limits).drop("campana", "aporte")
-        if evaluated_through:
+        if self.active.exists():
             active = active.unionByName(self.active.read().where(~days.contains("dia")))
         draft = self.active.stage(active)
         self.outbox.publish(alerts.mark_onsets(self.active.read_draft(draft)).where("nueva").drop("nueva"))
         self.active.commit(draft, evaluated_through=self.run_days.end)
 
-    def _evaluated_through(self) -> date | None:
+    def _evaluated_through(self) -> date:
         commit = self.active.commits.latest()
-        return commit and date.fromisoformat(commit["evaluated_through"])
+        return date.fromisoformat(commit["evaluated_through"]) if commit else date.min
 
 
 def _add_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -81,6 +79,8 @@ def stream_alert_transitions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep an outbox with one row for each time that an alert became active, from ``start`` through today."""
+    if today < start:
+        raise ValueError(f"the first run day, {start}, is after today, {today}")
     output = output_folder(spark, output_dir, "stream-alerts")
     tracker = AlertTracker(output, scan_table(spark, data_dir, "deals"), Period(start, today), limits)
     drain(tracker.watched(stream_table(spark, data_dir, "leads", files_per_batch)), output, tracker.add_batch)

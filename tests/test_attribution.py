@@ -76,3 +76,12 @@ def test_assignment_rows_multiply_qualified_leads_unless_deduplicated(spark, tab
     data = tables(leads=copies, assignments=[{"nid": 1}] * 3)
     series = channels.channel_cohort_series(spark, data, dedupe=dedupe)
     assert_same_rows(series.where("registros > 0").collect(), [(date(2026, 12, 10), 1, qualified, 1, 0, 0)])
+
+
+def test_every_grain_adds_up_to_the_selected_rows(spark, untidy_dir):
+    selection = {"sources": [3], "platforms": ["Google"], "start": date(2026, 9, 1)}
+    cohort = paid_media.paid_media_cohort(spark, untidy_dir).where("fid = 3 AND pl = 'Google' AND d >= '2026-09-01'")
+    (clicks,) = cohort.selectExpr("sum(clk)").first()
+    by_grain = paid_media.period_kpis(spark, untidy_dir, **selection).groupBy("grano").sum("clk").collect()
+    assert clicks > 0
+    assert dict(by_grain) == dict.fromkeys(["dia", "semana", "mes", "trimestre", "anio"], clicks)

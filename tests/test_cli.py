@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,9 +17,10 @@ from tests.tables import lead
 TODAY = date(2027, 3, 1)
 
 
-def test_the_help_lists_every_report():
+def test_the_help_and_the_readme_list_every_report():
     help_text = build_parser(TODAY).format_help()
-    assert all(name in help_text for name in REPORTS)
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in REPORTS if name not in help_text or f"| `{name}` |" not in readme] == []
 
 
 @pytest.mark.parametrize(

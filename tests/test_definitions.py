@@ -1,4 +1,4 @@
-"""Every report returns what its SQL statement says, on the sample tables and on very untidy ones."""
+"""Every report returns what its SQL statement says, on sample, very untidy and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,15 +6,22 @@ import pytest
 
 from funnelworks.catalog import REPORTS
 from funnelworks.definitions import defined_names, definition
+from funnelworks.errors import FeedError, PublishRefused
 from tests.compare import assert_matches_sql
+from tests.tables import create_tables
 
 DEFINED = [name for name in REPORTS if name in defined_names()]
+REFUSE_EMPTY_TABLES = {"paid_media_daily_refresh", "load_campaign_dictionary", "channel_spend_refresh", "plan_targets"}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, without_broadcast, sample_dir, untidy_dir):
+def comparisons(request, spark, without_broadcast, sample_dir, untidy_dir, tmp_path_factory):
     """Runs the selected comparisons a few at a time, since one alone leaves most cores idle."""
-    setups = {"sample": (spark, sample_dir), "untidy": (without_broadcast, untidy_dir)}
+    setups = {
+        "sample": (spark, sample_dir),
+        "untidy": (without_broadcast, untidy_dir),
+        "empty": (spark, create_tables(tmp_path_factory.mktemp("empty"))),
+    }
 
     def compare(name: str, data: str) -> None:
         session, data_dir = setups[data]
@@ -27,9 +34,12 @@ def comparisons(request, spark, without_broadcast, sample_dir, untidy_dir):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["sample", "untidy"])
+@pytest.mark.parametrize("data", ["sample", "untidy", "empty"])
 def test_report_matches_its_statement(comparisons, name, data):
-    comparisons[name, data].result()
+    if data == "empty" and name in REFUSE_EMPTY_TABLES:
+        assert isinstance(comparisons[name, data].exception(), FeedError | PublishRefused)
+    else:
+        comparisons[name, data].result()
 
 
 def test_only_estimates_lack_a_statement():

@@ -88,6 +88,14 @@ def test_one_campaign_can_be_drilled_into(spark, tables):
     assert_same_rows(days.select("nueva", "spend_sin_fuente", "fuentes").collect(), [(200.0, 100.0, "NULL,WEB")])
 
 
+def test_only_an_original_beside_allocated_rows_is_marked(spark, tables):
+    rows = audits.regional_row_details(spark, tables(regional_spend=DEFECTS), campaigns=["copied", "alone"])
+    assert_same_rows(
+        rows.select("spend", "filas_repartidas", "es_original").collect(),
+        [(100.0, 2, True), (75.0, 2, False), (25.0, 2, False), (7.0, 0, False)],
+    )
+
+
 def test_a_pivot_across_years_names_the_year(spark, tables):
     pivot = audits.campaign_month_pivot(spark, tables(), period=Period.parse("2025-12-15..2026-01-15"))
     assert pivot.columns == ["campana_original", "dic_2025", "ene_2026", "desde", "hasta"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from funnelworks.errors import PublishRefused
-from funnelworks.sinks import read_published
+from funnelworks.sinks import read_published, superseded_folders
 from funnelworks.sinks.partitioned import PartitionedTable, monthly_table
 from funnelworks.sinks.snapshots import SnapshotTable
 from funnelworks.storage import Journal, Location, scratch_folder
@@ -29,10 +29,11 @@ def add(stored, updates):
 def test_a_new_copy_replaces_the_old_one_whole_while_its_readers_carry_on(spark, output, file_format):
     table = SnapshotTable(Location(spark, output), file_format)
     table.publish(spark.range(5))
-    earlier = table.read()
+    earlier, earlier_path = table.read(), table.current_path()
     assert table.publish(spark.range(10, 12), metrics={"top": "max(id)"}) == {"filas": 2, "top": 11}
     assert_same_rows(read_published(spark, output).collect(), [(10,), (11,)])
     assert earlier.count() == 5
+    assert superseded_folders(spark, output) == [earlier_path]
 
 
 def test_a_refused_or_unchanged_copy_leaves_no_trace(spark, output):
@@ -64,6 +65,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, frame, output):
     assert before < files(output)
     assert not any("fecha=2026-01-01" in path.parts for path in files(output) - before)
     assert table.read([date(2026, 1, 2)]).count() == 1
+    superseded = sorted(Path(folder).name for folder in superseded_folders(spark, output))
+    assert superseded == ["fecha=2026-01-02", "fecha=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_replayed_batch_is_not_added_twice(spark, frame, output):

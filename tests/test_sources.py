@@ -9,7 +9,7 @@ import pytest
 
 from funnelworks.errors import FeedError, PublishRefused
 from funnelworks.jobs import feeds
-from funnelworks.plans.feeds import first_valid_export
+from funnelworks.plans.feeds import decode_result_pages, first_valid_export
 from funnelworks.sinks import read_published
 from funnelworks.sinks.snapshots import SnapshotTable
 from funnelworks.sources.csv_files import as_sheet_text, read_sheet_csv
@@ -80,6 +80,14 @@ def test_a_page_gives_records_exactly_when_a_strict_parser_accepts_it(spark, tab
     assert {row.page_id for row in read_published(spark, f"{output}/failed_pages").collect()} == refused
 
 
+def test_result_fields_bind_by_name_and_missing_ones_can_be_filled(spark, tables):
+    fields = [{"name": "spend"}, {"name": "extra"}, {"name": "date"}]
+    body = {"schema": {"fields": fields}, "rows": [{"f": [{"v": "1.2E3"}, {"v": "x"}, {"v": "2026-09-07"}]}]}
+    data = tables(api_pages=[page(7, [], endpoint="query_result", body=json.dumps(body))])
+    assert decode_result_pages(spark, data).first()[2:] == (date(2026, 9, 7), None, None, 1200.0, None, None)
+    assert decode_result_pages(spark, data, fill_nulls=True).first()[3:] == ("", "", 1200.0, 0.0, 0.0)
+
+
 def test_unusable_downloads_are_reported_and_passed_over(spark, tables, output):
     header = "Tipo_Cambio,notas,FECHA,spend_mxn"
     good = f'{header}\r\n\r\n"18,5","a, ""b"",c",7/9/2026,"1.293,71"\r\n'
