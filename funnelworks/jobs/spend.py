@@ -10,7 +10,7 @@ from funnelworks import settings
 from funnelworks.operators import spend_loads
 from funnelworks.operators.currency import in_dollars
 from funnelworks.operators.filters import where_in
-from funnelworks.operators.relational import cached, derive, project
+from funnelworks.operators.relational import derive, project
 from funnelworks.periods import Period
 from funnelworks.plans.feeds import monthly_fx_rates
 from funnelworks.session import run_together
@@ -21,6 +21,9 @@ from funnelworks.sources.spend_sheets import read_first_valid
 from funnelworks.sources.tables import SCHEMAS, scan_table
 from funnelworks.storage import output_folder
 
+# A connector row takes the place of all stored rows with its key.
+CONNECTOR_KEY = ("fecha", "plataforma", "campana_original")
+
 # Descriptive columns of the rows that each feed adds.
 CONNECTOR_LABELS = {
     "plataforma": settings.CHANNEL_PLATFORM,
@@ -81,15 +84,18 @@ def connector_spend_merge(
     table, unrated = monthly_table(output / "spend", SCHEMAS["ad_spend"]), SnapshotTable(output / "unrated")
     records = insight_records(scan_table(spark, data_dir, "api_pages"))
     readings = latest_readings(records.where("campana IS NOT NULL").where(Period(start).contains("fecha")))
-    with cached(in_dollars(readings, monthly_fx_rates(spark, data_dir))) as converted:
-        run_together(
-            spark,
-            lambda: table.create_if_absent(source),
-            lambda: unrated.publish(converted.where("spend IS NULL").drop("spend")),
-        )
-        rated = derive(converted.where("spend IS NOT NULL"), campana_original="campana")
-        updates = project(spend_loads.with_labels(rated, CONNECTOR_LABELS), *source.columns)
-        table.merge(updates, partial(spend_loads.replace_rows, keys=["fecha", "plataforma", "campana_original"]))
+    converted, _ = run_together(
+        spark,
+        lambda: publish_snapshot(in_dollars(readings, monthly_fx_rates(spark, data_dir)), output / "readings"),
+        lambda: table.create_if_absent(source),
+    )
+    rated = derive(converted.where("spend IS NOT NULL"), campana_original="campana")
+    updates = project(spend_loads.with_labels(rated, CONNECTOR_LABELS), *source.columns)
+    run_together(
+        spark,
+        lambda: table.merge(updates, partial(spend_loads.replace_rows, keys=CONNECTOR_KEY)),
+        lambda: unrated.publish(converted.where("spend IS NULL").drop("spend")),
+    )
     return table.read()
 
 
