@@ -1,23 +1,24 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks.operators.relational import aggregate, derive, project
-from funnelworks.operators.sizing import fits_broadcast
+from funnelworks.operators.sizing import fits_broadcast, shuffle_partitions
 
-# Keys are counted in this many hash buckets, so the count costs the same however many keys there are.
-BUCKETS = 4096
-_BUCKET = f"pmod(_hash, {BUCKETS})"
+# Keys are counted in hash buckets, so the count costs the same however many keys there are.
+# A session gets four buckets per shuffle partition, within these bounds.
+MIN_BUCKETS, MAX_BUCKETS = 4096, 1 << 20
 
 # A bucket is split once it holds twice the mean, but never into slices of fewer rows than this.
 ROWS_PER_SLICE = 1000
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", **salting: str
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", **salting: Any
 ) -> DataFrame:
     """Join facts to an aggregated table: broadcast while that is small, with ``salted_join`` beyond."""
     if fits_broadcast(lookup):
@@ -33,17 +34,19 @@ def salted_join(
     salt: str = "spark_partition_id()",
     weight: str = "1",
     rows_per_slice: int = ROWS_PER_SLICE,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left shuffle join that spreads the facts of each frequent key over many tasks.
 
     A first pass over the facts finds the overfull buckets, counting each row ``weight`` times, so
-    they must be the same each time they are read. Only those buckets' lookup rows are copied, once
-    per slice. The ``salt`` picks a fact's slice. By default it is the input partition, which also
-    separates exact copies and stays the same when a task is retried.
+    they must be the same each time they are read. A caller who can get ``hot_buckets`` more cheaply
+    passes them as ``hot`` instead. Only those buckets' lookup rows are copied, once per slice. The
+    ``salt`` picks a fact's slice. By default it is the input partition, which also separates exact
+    copies and stays the same when a task is retried.
     """
-    facts, lookup = (derive(side, _hash=F.xxhash64(*keys)) for side in (facts, lookup))
-    hot = F.broadcast(_hot_buckets(facts, weight, rows_per_slice))
-    facts, lookup = (side.join(hot, F.expr(f"{_BUCKET} = _bucket"), "left") for side in (facts, lookup))
+    hot = F.broadcast(hot_buckets(facts, keys, weight, rows_per_slice) if hot is None else hot)
+    in_bucket = F.expr(f"pmod(_hash, {_bucket_count(facts)}) = _bucket")
+    facts, lookup = (derive(side, _hash=F.xxhash64(*keys)).join(hot, in_bucket, "left") for side in (facts, lookup))
     spread = derive(facts, _slice=f"pmod({salt}, coalesce(_slices, 1))")
     copied = derive(lookup, _slice="explode(sequence(0, coalesce(_slices, 1) - 1))")
     spread, copied = (side.drop("_bucket", "_slices") for side in (spread, copied))
@@ -51,19 +54,26 @@ def salted_join(
     return spread.join(copied, ["_hash", "_slice", *keys], how).drop("_hash", "_slice")
 
 
-def _hot_buckets(facts: DataFrame, weight: str, rows_per_slice: int) -> DataFrame:
-    """The buckets to split and their number of slices: at most ``BUCKETS`` rows of two numbers."""
-    counts = aggregate(facts, [f"{_BUCKET} AS _bucket"], size=f"sum({weight})")
+def hot_buckets(
+    facts: DataFrame, keys: Sequence[str], weight: str = "1", rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The key buckets to split and their number of slices: at most ``MAX_BUCKETS`` rows of two numbers."""
+    buckets = _bucket_count(facts)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")
     histogram = aggregate(
-        counts,
+        aggregate(facts, [bucket], size=f"sum({weight})"),
         [],
         buckets="collect_list(struct(_bucket, size))",
-        fair=f"greatest({int(rows_per_slice)}, 2 * sum(size) / {BUCKETS})",
+        fair=f"greatest({int(rows_per_slice)}, 2 * sum(size) / {buckets})",
     )
     overfull = histogram.selectExpr("inline(buckets)", "fair").where("size > fair")
     return project(overfull, "_bucket", _slices="ceil(size / fair)")
 
 
+def _bucket_count(df: DataFrame) -> int:
+    return min(max(MIN_BUCKETS, 4 * shuffle_partitions(df)), MAX_BUCKETS)
+
+
 def restrict_to(df: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``members``."""
     return lookup_join(df, members.select(*keys).distinct(), keys, "left_semi")

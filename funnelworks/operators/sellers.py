@@ -1,16 +1,13 @@
 """From leads to people: the same seller often comes back as a new lead."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelworks import rules
 from funnelworks.functions.dates import month_label, month_start
+from funnelworks.operators.graph import connected_roots
 from funnelworks.operators.joins import lookup_join
 from funnelworks.operators.relational import aggregate, derive, project, union_all
-from funnelworks.storage import OwnFolder, scratch_folder
-
-# A link says that two leads are one person. It always points from the greater id to the smaller.
-_LINK_SCHEMA = "nid bigint, target bigint"
 
 
 def estimate_reach(leads: DataFrame, precision: int = 14) -> DataFrame:
@@ -53,45 +50,6 @@ def contact_links(leads: DataFrame) -> DataFrame:
     return lookup_join(contacts, shared, keys, "inner").where("nid > target").select("nid", "target").distinct()
 
 
-def connected_roots(links: DataFrame) -> DataFrame:
-    """Rewire links until each linked lead has just one, to the smallest id of its group.
-
-    This follows the connect, shortcut and alter steps of Liu and Tarjan (2019). A pass halves the
-    depth of a chain and never adds links, and no group is ever gathered in one place. Passes are
-    written to the shared scratch folder, so a lost executor costs part of one pass at most.
-    """
-    folder, links = _store(links)
-    while True:
-        progress, outdated = Observation(), folder
-        rewired = _rewire(links).observe(progress, F.expr("count_if(moved) AS moved"))
-        folder, links = _store(rewired.where("nid > target"))
-        outdated.remove()
-        if progress.get["moved"] == 0:
-            return links
-
-
-def _rewire(links: DataFrame) -> DataFrame:
-    """One pass. A lead's parent is its smallest target, and a lead without links is its own parent.
-
-    The link to the parent moves up to the grandparent. Any other link moves to the two parents.
-    """
-    parents = aggregate(links, ["nid"], parent="min(target)")
-    near = lookup_join(links, parents, ["nid"])
-    both = lookup_join(near, parents.toDF("target", "far"), ["target"])
-    ends = derive(both, near="IF(target = parent, nid, parent)", far="coalesce(far, target)")
-    return aggregate(
-        derive(ends, moved="near <> nid OR far <> target"),
-        ["greatest(near, far) AS nid", "least(near, far) AS target"],
-        moved="bool_or(moved)",
-    )
-
-
-def _store(links: DataFrame) -> tuple[OwnFolder, DataFrame]:
-    folder = scratch_folder(links.sparkSession, "seller-links")
-    links.select("nid", "target").write.parquet(folder.path)
-    return folder, links.sparkSession.read.schema(_LINK_SCHEMA).parquet(folder.path)
-
-
 def identity_groups(leads: DataFrame) -> DataFrame:
     """For every lead, its group's smallest id (``persona``) and number of leads."""
     everyone = project(leads.where("nid IS NOT NULL"), "nid", target="nid")

@@ -16,6 +16,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the frame's session gives a shuffle."""
+    return _sql_settings(df).numShufflePartitions()
+
+
 def fill_cores(df: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a frame over all cores if its files are too small to do so; a large one is left as it is.
 

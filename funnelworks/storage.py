@@ -29,6 +29,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, with the session's default file system filled in."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether this is an existing single file."""
         file_system, path = self._resolve()
@@ -52,12 +57,16 @@ class Location:
             stream.close()
 
     def write_record(self, record: Mapping[str, Any]) -> None:
-        """Write one JSON line to a new file, which appears whole or not at all."""
+        """Write one JSON line to a new file."""
+        self.write_bytes(f"{json.dumps(record, default=str, ensure_ascii=False)}\n".encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a new file, which appears whole or not at all."""
         file_system, path = self._resolve()
         _, draft = (Location(self.spark, posixpath.dirname(self.path)) / f"_{unique_name()}")._resolve()
         stream = file_system.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(record, default=str, ensure_ascii=False) + "\n", "utf-8"))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
