@@ -44,12 +44,13 @@ def salted_join(
     ``salt`` picks a fact's slice. By default it is the input partition, which also separates exact
     copies and stays the same when a task is retried.
     """
-    hot = F.broadcast(hot_buckets(facts, keys, weight, rows_per_slice) if hot is None else hot)
-    in_bucket = F.expr(f"pmod(_hash, {_bucket_count(facts)}) = _bucket")
-    facts, lookup = (derive(side, _hash=F.xxhash64(*keys)).join(hot, in_bucket, "left") for side in (facts, lookup))
-    spread = derive(facts, _slice=f"pmod({salt}, coalesce(_slices, 1))")
-    copied = derive(lookup, _slice="explode(sequence(0, coalesce(_slices, 1) - 1))")
-    spread, copied = (side.drop("_bucket", "_slices") for side in (spread, copied))
+    slices = (hot_buckets(facts, keys, weight, rows_per_slice) if hot is None else hot).scalar()
+    key_hash = F.xxhash64(*keys)
+    n_slices = F.get(slices, F.pmod(key_hash, F.lit(_bucket_count(facts))).cast("int"))
+    facts, lookup = (derive(side, _hash=key_hash, _slices=n_slices) for side in (facts, lookup))
+    # A slice that cannot be null spares the scans a filter that would compute it a second time.
+    spread = derive(facts, _slice=f"coalesce(pmod({salt}, _slices), 0)").drop("_slices")
+    copied = derive(lookup, _slice="explode(sequence(0, _slices - 1))").drop("_slices")
     # With the hash as the first key, the join's sort rarely has to compare text.
     return spread.join(copied, ["_hash", "_slice", *keys], how).drop("_hash", "_slice")
 
@@ -57,17 +58,17 @@ def salted_join(
 def hot_buckets(
     facts: DataFrame, keys: Sequence[str], weight: str = "1", rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:
-    """The key buckets to split and their number of slices: at most ``MAX_BUCKETS`` rows of two numbers."""
+    """One row with an array of each key bucket's number of slices: at most ``MAX_BUCKETS`` integers."""
     buckets = _bucket_count(facts)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("_bucket")
+    weighed = project(facts, bucket=F.pmod(F.xxhash64(*keys), F.lit(buckets)), size=f"bigint({weight})")
+    every_bucket = facts.sparkSession.sql(f"SELECT explode(sequence(0L, {buckets - 1})) AS bucket, 0L AS size")
     histogram = aggregate(
-        aggregate(facts, [bucket], size=f"sum({weight})"),
+        aggregate(weighed.union(every_bucket), ["bucket"], size="sum(size)"),
         [],
-        buckets="collect_list(struct(_bucket, size))",
+        sizes="sort_array(collect_list(struct(bucket, size))).size",
         fair=f"greatest({int(rows_per_slice)}, 2 * sum(size) / {buckets})",
     )
-    overfull = histogram.selectExpr("inline(buckets)", "fair").where("size > fair")
-    return project(overfull, "_bucket", _slices="ceil(size / fair)")
+    return project(histogram, slices="transform(sizes, size -> int(greatest(ceil(size / fair), 1)))")
 
 
 def _bucket_count(df: DataFrame) -> int:
