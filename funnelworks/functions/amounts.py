@@ -1,5 +1,7 @@
 """Sums, rounding and comparisons that give the same answer however the rows are partitioned."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,10 +90,14 @@ def within_tolerance(value: str, control: str, tolerance: float) -> Column:
 def parse_number(text: Expr) -> Column:
     """A machine-written number (decimal point, optional exponent), else null.
 
-    Spark's cast alone would also accept ``NaN``, ``Infinity`` and ``12d``.
+    Spark's cast alone would also accept ``NaN``, ``Infinity`` and ``12d``, and turn ``1e999`` into infinity.
     """
     number = F.regexp_extract(as_column(text), _DECIMAL_NUMBER, 0)
-    return F.nullif(number, F.lit("")).try_cast("double")
+    return _finite(F.nullif(number, F.lit("")).try_cast("double"))
+
+
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_typed_number(text: Expr) -> Column:
@@ -102,7 +108,7 @@ def parse_typed_number(text: Expr) -> Column:
     text = as_column(text)
     ungrouped = F.regexp_replace(text, r"[.,](?=\d+[.,])", "")
     number = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_GROUPED_NUMBER), ungrouped)
-    return F.replace(number, F.lit(","), F.lit(".")).try_cast("double")
+    return _finite(F.replace(number, F.lit(","), F.lit(".")).try_cast("double"))
 
 
 def parse_count(text: Expr) -> Column:

@@ -11,16 +11,36 @@ RECORD = "map<string, string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_whole_json(body: Expr, schema: str) -> Column:
-    """The body as a struct of ``schema`` if all of it is one valid JSON object, else null.
+def is_whole_json(body: Expr) -> Column:
+    """Whether all of the body is one valid JSON object.
 
     Spark's parser stops after the first value and keeps what it could read of a cut-off one. The
-    body is therefore parsed inside a wrapper, whose last field is only reached if all went well.
+    body is therefore followed, in a list, by a seal that is only reached if all went well. The seal
+    is the body's own digest, which the body cannot contain, so it cannot close the list itself.
     """
-    wrapped = F.concat(F.lit('{"values": ['), as_column(body), F.lit('], "ended": true}'))
-    parsed = F.from_json(wrapped, f"values array<struct<{schema}>>, ended boolean", _STRICT)
-    whole = F.filter(F.array(parsed), lambda wrapper: wrapper["ended"] & (F.size(wrapper["values"]) == 1))
-    return F.get(whole, 0)["values"][0]
+    body = as_column(body)
+    seal = F.sha2(body, 256)
+    listed = F.concat(F.lit("["), body, F.lit(', {"_seal": "'), seal, F.lit('"}]'))
+    parsed = F.array(F.from_json(listed, "array<struct<_seal: string>>", _STRICT))
+    sealed = F.exists(
+        parsed, lambda values: (F.size(values) == 2) & values[0].isNotNull() & (values[1]["_seal"] == seal)
+    )
+    return F.ifnull(sealed, F.lit(False))
+
+
+def parse_whole_json(body: Expr, schema: str) -> Column:
+    """The body as a struct of ``schema`` if all of it is one valid JSON object, else null."""
+    return F.when(is_whole_json(body), F.from_json(as_column(body), f"struct<{schema}>", _STRICT))
+
+
+def json_field(text: Expr, name: str, kind: str = "string") -> Column:
+    """One field of a JSON object; null for anything else. As ``string``, a nested value stays JSON text."""
+    return F.from_json(as_column(text), f"struct<{name}: {kind}>")[name]
+
+
+def json_elements(text: Expr, name: str) -> Column:
+    """The elements of a list in a JSON object, each as its own text, so that an odd one spoils no other."""
+    return json_field(text, name, "array<string>")
 
 
 def parse_record(text: Expr) -> Column:

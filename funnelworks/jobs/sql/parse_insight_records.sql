@@ -26,7 +26,10 @@ fields AS (
 typed AS (
     SELECT
         *,
-        [coalesce(try_cast(regexp_extract(text, '^[-+.\deE\s]+$') AS DOUBLE), 0) FOR text IN found[2:4]] AS measures,
+        [
+            if(isfinite(number), number, 0)
+            FOR number IN [try_cast(regexp_extract(text, '^[-+.\deE\s]+$') AS DOUBLE) FOR text IN found[2:4]]
+        ] AS measures,
         [
             CASE
                 WHEN regexp_matches(text, '^\d{4}-\d\d-\d\d') THEN try_cast(text[:10] AS DATE)

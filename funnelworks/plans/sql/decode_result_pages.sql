@@ -21,5 +21,8 @@ texts AS (
 SELECT
     page_id, posicion, try_cast(regexp_extract(fecha, '^\d{4}-\d\d-\d\d$') AS DATE) AS fecha,
     plataforma, campana_original,
-    try_cast(regexp_extract(COLUMNS(['spend', 'clics', 'impresiones']), '^[-+.\deE\s]+$') AS DOUBLE)
+    list_filter(
+        [try_cast(regexp_extract(COLUMNS(['spend', 'clics', 'impresiones']), '^[-+.\deE\s]+$') AS DOUBLE)],
+        lambda number: isfinite(number)
+    )[1]
 FROM texts

@@ -9,7 +9,15 @@ from funnelworks import settings
 from funnelworks.functions.amounts import parse_number
 from funnelworks.functions.dates import first_readable_day, parse_iso_day
 from funnelworks.functions.expressions import Parser, as_column, first_match
-from funnelworks.functions.json_fields import RECORD, parse_record, parse_whole_json, resolve_json_field
+from funnelworks.functions.json_fields import (
+    RECORD,
+    is_whole_json,
+    json_elements,
+    json_field,
+    parse_record,
+    parse_whole_json,
+    resolve_json_field,
+)
 from funnelworks.operators.filters import where_in
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.operators.relational import compute_once, derive, project
@@ -45,7 +53,7 @@ def failed_pages(pages: DataFrame, endpoint: str = INSIGHTS) -> DataFrame:
     """Pages that cannot be read, with their status, their raw body and the reason (``motivo``)."""
     reasons = [
         (F.expr("http_status IS DISTINCT FROM 200"), "error http"),
-        (parse_whole_json("body", "has_more: boolean").isNull(), "json invalido"),
+        (~is_whole_json("body"), "json invalido"),
     ]
     judged = compute_once(where_in(pages, endpoint=[endpoint]), "*", motivo=first_match(reasons))
     return judged.where("motivo IS NOT NULL")
@@ -54,7 +62,7 @@ def failed_pages(pages: DataFrame, endpoint: str = INSIGHTS) -> DataFrame:
 def _raw_records(pages: DataFrame) -> DataFrame:
     """One row per element of a page's ``data``: its ``record``, and those nested in it."""
     # One element that is no object makes Spark give up on the list; such a page is read element by element.
-    one_by_one = F.transform(F.from_json("body", "data array<string>")["data"], parse_record)
+    one_by_one = F.transform(json_elements("body", "data"), parse_record)
     lists = derive(_answered(pages, INSIGHTS, f"data: array<{RECORD}>"), data=F.coalesce("page.data", one_by_one))
     records = lists.selectExpr("page_id", "fetched_at", "posexplode_outer(data) AS (place, record)")
     nested = {group: parse_record(f"record['{group}']") for group in ("campaign", "metadata")}
@@ -85,21 +93,38 @@ def latest_readings(records: DataFrame) -> DataFrame:
     return latest_per_key(dated, ["campana", "fecha"], ["fetched_at", "page_id", "posicion"])
 
 
+def _result_tables(pages: DataFrame) -> DataFrame:
+    """Each result page's field ``names`` and its ``rows``, as lists of texts.
+
+    One odd element makes Spark give up on its whole list; such a page is read element by element.
+    """
+
+    def members(text: Column, items: str, key: str) -> Column:
+        return F.transform(json_elements(text, items), lambda item: json_field(item, key))
+
+    schema = "schema: struct<fields: array<struct<name: string>>>, rows: array<struct<f: array<struct<v: string>>>>"
+    at_once = F.expr("IF(forall(page.rows, row -> row.f IS NOT NULL), transform(page.rows, row -> row.f.v), NULL)")
+    return compute_once(
+        _answered(pages, QUERY_RESULT, schema),
+        "page_id",
+        names=F.coalesce("page.schema.fields.name", members(json_field("body", "schema"), "fields", "name")),
+        rows=F.coalesce(at_once, F.transform(json_elements("body", "rows"), lambda row: members(row, "f", "v"))),
+    )
+
+
 def result_rows(pages: DataFrame, fields: Mapping[str, tuple[str, Parser]] = SPEND_RESULT_FIELDS) -> DataFrame:
-    """One typed row per row of the saved result pages.
+    """One typed row per element of the saved result pages' rows, whatever that element is.
 
     Each page carries its own schema, so a field's place is looked up once per page. A missing or
     unreadable value is null.
     """
-    schema = "schema: struct<fields: array<struct<name: string>>>, rows: array<struct<f: array<struct<v: string>>>>"
-    names = F.col("page.schema.fields.name")
     located = derive(
-        _answered(pages, QUERY_RESULT, schema),
-        **{f"{name}_place": F.array_position(names, field).cast("int") for name, (field, _) in fields.items()},
+        _result_tables(pages),
+        **{f"{name}_place": F.array_position("names", field).cast("int") for name, (field, _) in fields.items()},
     )
     return compute_once(
-        located.selectExpr("*", "posexplode(page.rows) AS (place, cells)"),
+        located.selectExpr("*", "posexplode(rows) AS (place, cells)"),
         "page_id",
         "place + 1 AS posicion",
-        **{name: parse(f"get(cells.f, {name}_place - 1).v") for name, (_, parse) in fields.items()},
+        **{name: parse(f"get(cells, {name}_place - 1)") for name, (_, parse) in fields.items()},
     )
