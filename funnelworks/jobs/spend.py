@@ -105,17 +105,18 @@ def manual_spend_upsert(
     """Merge hand-entered loads into a table partitioned by day; per campaign-day the latest load wins.
 
     ``loaded`` limits the run to the loads handed in on those days. Rows without a key, or that
-    contradict their own load, go to ``rejected``.
+    contradict their own load, go to ``rejected``, which keeps those of earlier runs.
     """
     output = output_folder(spark, output_dir, "manual-spend")
     loads = scan_table(spark, data_dir, "manual_loads")
     if loaded is not None:
         loads = loads.where(loaded.contains("cargado_en"))
     table = PartitionedTable(output / "spend", MANUAL_SPEND_SCHEMA, "fecha")
+    rejected = monthly_table(output / "rejected", f"motivo string, {SCHEMAS['manual_loads']}", "cargado_en")
     updates = spend_loads.with_labels(spend_loads.accepted_loads(loads), MANUAL_LABELS)
     run_together(
         spark,
         lambda: table.merge(updates, spend_loads.upsert_spend),
-        lambda: SnapshotTable(output / "rejected").publish(spend_loads.rejected_loads(loads)),
+        lambda: rejected.merge(spend_loads.rejected_loads(loads), spend_loads.replace_loads),
     )
     return table.read()

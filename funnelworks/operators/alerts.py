@@ -22,6 +22,7 @@ from funnelworks.periods import DAY, Period
 from funnelworks.rules import AlertThresholds
 
 ALERT_KEY = ("tipo", "canal", "anuncio")
+AD_DAY = ("fecha", "canal", "anuncio")
 _COUNTS = ("leads", "sin_precio", "leads_base", "sin_precio_base")
 _CHANNEL_BASE_RATE = ("canal_sin_precio_base", "canal_leads_base")
 
@@ -67,7 +68,11 @@ def ad_windows(extract: DataFrame, run_days: Period, limits: AlertThresholds) ->
 def ad_history(days: DataFrame, deals: DataFrame, run_days: Period, limits: AlertThresholds) -> DataFrame:
     """``ad_windows`` straight from ``lead_days``, without naming campaigns, which keeps a long replay small."""
     visible = days.where(history_needed(run_days, limits).contains("fecha"))
-    daily = missing_rate(visible, deals, ["fecha", "canal", "anuncio"])
+    return unnamed_windows(missing_rate(visible, deals, AD_DAY), run_days, limits)
+
+
+def unnamed_windows(daily: DataFrame, run_days: Period, limits: AlertThresholds) -> DataFrame:
+    """``ad_windows`` from counts per ``AD_DAY``, which cannot name a campaign."""
     windows = recent_vs_baseline(daily, ["canal", "anuncio"], run_days, limits).fillna(0)
     return derive(windows, campana="CAST(NULL AS STRING)")
 

@@ -66,6 +66,12 @@ def replace_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return lookup_join(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
+def replace_loads(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Let the rows of each load in ``updates`` take the place of that load's stored rows."""
+    others = lookup_join(stored, updates.select("cargado_en").distinct(), ["cargado_en"], "left_anti")
+    return others.unionByName(updates)
+
+
 def _load_entries(loads: DataFrame) -> DataFrame:
     """One row per load and key, and whether all of the load's rows for that key agree."""
     figures = "struct(spend, clics, impresiones, cargado_por)"

@@ -41,8 +41,13 @@ class Scratch:
             self._folders.pop(table).remove()
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Write the result, which outlives the block. Expiring it is left to the scratch folder's owner."""
-        return _write(df, scratch_folder(df.sparkSession, f"{self.purpose}-result"))
+        """Write the result, which outlives the block."""
+        return stored(df, f"{self.purpose}-result")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a frame that a lazy result will read. Expiring it is left to the scratch folder's owner."""
+    return _write(df, scratch_folder(df.sparkSession, purpose))
 
 
 def _write(df: DataFrame, folder: OwnFolder) -> DataFrame:

@@ -25,4 +25,4 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
         return [(table / name).path for name in copies if name != commit.get("copy")]
     writes = (name for name in table.children() if name.startswith(WRITE_PREFIX))
     stored = ((write, partition) for write in writes for partition in (table / write).children())
-    return [(table / write / name).path for write, name in stored if commit["partitions"].get(name) != write]
+    return [(table / write / name).path for write, name in stored if write not in commit["partitions"].get(name, ())]

@@ -1,29 +1,48 @@
-"""Partitioned Parquet tables that take upserts."""
+"""Partitioned Parquet tables that take upserts and appends."""
 
 from collections.abc import Callable, Container, Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from funnelworks.operators.relational import cached, derive, empty_frame
-from funnelworks.operators.sizing import fits_broadcast
+from funnelworks.errors import PublishRefused
+from funnelworks.operators.relational import cached, derive, empty_frame, snapshot_diff
 from funnelworks.storage import Journal, Location, OwnFolder, Record
 
 # Takes the stored rows of the touched partitions and the updates; returns those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-WRITE_PREFIX = "write="
+# Not of the form ``name=value``, so that Spark refuses to read several writes as one table.
+WRITE_PREFIX = "write-"
+
+# A partition that has been appended to this often is written anew as one piece.
+MAX_PIECES = 64
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VALUE_IN_FILE = "partition_value"
+
+
+class Batch(NamedTuple):
+    """A stream's id and the number of one of its batches. Numbers restart with every new checkpoint."""
+
+    stream: str
+    number: int
 
 
 class PartitionedTable:
-    """A table in which a merge rewrites only the partitions that it touches.
+    """A table in which a merge rewrites only the partitions that it changes, and an append none.
 
-    Rewritten partitions go to a new folder, and the newest record in ``_commits`` says which
-    folder holds each partition. A merge therefore never overwrites the files it is reading, and
-    one that stops half-way changes nothing. There is one writer at a time.
+    New data goes to a new folder, and the newest record in ``_commits`` says which folders hold
+    each partition. A write therefore never touches the files it is reading, and one that stops
+    half-way changes nothing. There is one writer at a time.
 
     ``partition`` is a column of the schema or, with ``derived_as``, the name of a SQL expression
     over it. Its values are days, months or bucket numbers, so their number does not grow with the rows.
+
+    A ``batch`` is committed with the data, and is skipped if it comes again. That makes a replay
+    harmless even when rows are added up. A batch of another stream is refused, as there is no
+    telling which of its rows the table already has.
     """
 
     def __init__(self, folder: Location, schema: str, partition: str, derived_as: str | None = None) -> None:
@@ -34,76 +53,98 @@ class PartitionedTable:
         self.derived_as = derived_as or partition
         self.commits = Journal(folder / "_commits")
 
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Start the table from ``rows`` unless it has been written before."""
-        state = self._current()
-        if state["version"] == 0:
-            self._commit(rows, (), state)
-
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of those with the given values."""
-        state = self._current()
+        state = self.current()
         return self._read(state, state["partitions"] if partitions is None else self._folder_names(partitions))
 
-    def read_last_merged(self) -> DataFrame:
-        """The current rows of the partitions that the last merge wrote."""
-        state = self._current()
-        return self._read(state, (name for name, write in state["partitions"].items() if write == state["write"]))
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions in which the given ones belong."""
+        state = self.current()
+        return self._read(state, self._touched_by(rows) if state["partitions"] else ())
+
+    def current(self) -> Record:
+        """The newest commit, or an empty table's."""
+        layout = {"schema": " ".join(self.schema.split()), "partition": self.partition, "derived_as": self.derived_as}
+        state = self.commits.latest() or {"version": 0, "layout": layout, "partitions": {}, "batch": None}
+        if state["layout"] != layout:
+            raise ValueError(f"{self.folder.path} was written as {state['layout']}, not as {layout}")
+        return state | {"batch": state["batch"] and Batch(*state["batch"])}
+
+    def create_if_absent(self, rows: DataFrame) -> None:
+        """Start the table from ``rows`` unless it has been written before."""
+        if self.current()["version"] == 0:
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, **notes: object) -> None:
+        """Make ``rows`` the whole table. ``notes`` stay in its commits until they are given again."""
+        state = self.current()
+        self._commit(rows, state["partitions"], state | notes)
 
-    def merge(self, updates: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
-        """Combine updates with the stored rows of their partitions.
+    def merge(self, updates: DataFrame, combine: Combine, batch: Batch | None = None, **notes: object) -> None:
+        """Combine updates with the stored rows of their partitions, and rewrite those that come out different.
 
         The updates must be fit to store as they are, which is what happens while the table is empty.
-        A ``batch_id`` is committed with the data, and one that is not above the last is skipped.
-        That makes a replay harmless even when ``combine`` adds.
         """
-        state = self._current()
-        if batch_id is not None:
-            if state["batch_id"] is not None and batch_id <= state["batch_id"]:
-                return
-            state = state | {"batch_id": batch_id}
+        if (state := self._admit(batch)) is None:
+            return
+        state |= notes
         if not state["partitions"]:
             self._commit(updates, (), state)
             return
         with cached(updates):
-            values = updates.selectExpr(f"string({self.derived_as})").distinct()
-            touched = self._folder_names(value for (value,) in values.collect())
-            self._commit(combine(self._read(state, touched), updates), touched, state)
-
-    def _current(self) -> Record:
-        layout = {"schema": " ".join(self.schema.split()), "partition": self.partition, "derived_as": self.derived_as}
-        state = self.commits.latest() or {"version": 0, "layout": layout, "partitions": {}, "batch_id": None}
-        if state["layout"] != layout:
-            raise ValueError(f"{self.folder.path} was written as {state['layout']}, not as {layout}")
-        return state
+            stored = self._read(state, self._touched_by(updates))
+            with cached(combine(stored, updates).to(self.no_rows.schema)) as merged:
+                if changed := self._touched_by(snapshot_diff(merged, stored)):
+                    self._commit(merged.where(self._folder_name().isin(sorted(changed))), changed, state)
+                elif batch is not None:
+                    self.commits.append(state, after=state["version"])
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add rows beside the stored ones."""
+        if (state := self._admit(batch)) is not None:
+            scattered = {name for name, writes in state["partitions"].items() if len(writes) >= MAX_PIECES}
+            self._commit(rows.unionByName(self._read(state, scattered)), scattered, state)
+
+    def _admit(self, batch: Batch | None) -> Record | None:
+        """The state to commit a batch on, or ``None`` if it has been committed already."""
+        state = self.current()
+        last = state["batch"]
+        if batch and last and batch.stream != last.stream:
+            raise PublishRefused(
+                f"{self.folder.path} was filled under another checkpoint; restore that one, or use a new output folder"
+            )
+        return None if batch and last and batch.number <= last.number else state | {"batch": batch or last}
+
+    def _folder_name(self) -> Column:
+        return F.expr(f"concat('{self.partition}=', coalesce(string({self.derived_as}), '{_NULL_PARTITION}'))")
 
     def _folder_names(self, values: Iterable[object]) -> set[str]:
         return {f"{self.partition}={_NULL_PARTITION if value is None else value}" for value in values}
 
+    def _touched_by(self, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._folder_name()).distinct().collect()}
+
     def _read(self, state: Record, wanted: Iterable[str]) -> DataFrame:
-        live = state["partitions"]
-        names = live.keys() & set(wanted)
-        if not names:
+        pieces = ((write, name) for name in sorted(wanted) for write in state["partitions"].get(name, ()))
+        paths = [(self.folder / write / name).path for write, name in pieces]
+        if not paths:
             return self.no_rows
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        stored = reader.parquet(*((self.folder / live[name] / name).path for name in sorted(names)))
-        return stored.selectExpr(*self.no_rows.columns)
-
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing, so that a small partition gets one file and a hot one many tasks."""
-        rows = derive(rows.to(self.no_rows.schema), **{self.partition: self.derived_as})
-        if fits_broadcast(rows):
-            return rows.repartition(self.folder.spark.sparkContext.defaultParallelism, self.partition)
-        return rows.hint("rebalance", self.partition)
+        in_files = self.no_rows.withColumnRenamed(self.partition, _VALUE_IN_FILE).schema
+        return self.folder.spark.read.schema(in_files).parquet(*paths).toDF(*self.no_rows.columns)
 
     def _commit(self, rows: DataFrame, replaced: Container[str], state: Record) -> None:
         folder = OwnFolder(self.folder, WRITE_PREFIX)
-        self._lay_out(rows).write.partitionBy(self.partition).parquet(folder.path)
-        live = {name: write for name, write in state["partitions"].items() if name not in replaced}
-        live |= dict.fromkeys(folder.children(), folder.name)
-        self.commits.append(state | {"partitions": live, "write": folder.name}, after=state["version"])
-
-
-def monthly_table(folder: Location, schema: str) -> PartitionedTable:
-    """A table partitioned by the ``yyyy-MM`` month of its ``fecha``, for history that spans years."""
-    return PartitionedTable(folder, schema, "mes", derived_as="date_format(fecha, 'yyyy-MM')")
+        rows = derive(rows.to(self.no_rows.schema), **dict.fromkeys([self.partition, _VALUE_IN_FILE], self.derived_as))
+        # Rebalancing gives a small partition one file and a hot one many tasks.
+        rows.hint("rebalance", self.partition).write.partitionBy(self.partition).parquet(folder.path)
+        live = {name: writes for name, writes in state["partitions"].items() if name not in replaced}
+        written = {name: [*live.get(name, ()), folder.name] for name in folder.children()}
+        if not written:
+            folder.remove()
+        self.commits.append(state | {"partitions": live | written}, after=state["version"])
+
+
+def monthly_table(folder: Location, schema: str, dated_by: str = "fecha") -> PartitionedTable:
+    """A table partitioned by the ``yyyy-MM`` month of a date or time column, for history that spans years."""
+    return PartitionedTable(folder, schema, "mes", derived_as=f"date_format({dated_by}, 'yyyy-MM')")

@@ -34,6 +34,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
+    def exists(self) -> bool:
+        """Whether anything is stored here."""
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
     def is_file(self) -> bool:
         """Whether this is an existing single file."""
         file_system, path = self._resolve()
@@ -88,15 +93,26 @@ class OwnFolder(Location):
 
 
 class Journal:
-    """An append-only folder of numbered JSON records, which ``spark.read.json`` can read as a table."""
+    """An append-only folder of numbered JSON records, which ``spark.read.json`` can read as a table.
+
+    Old records may be expired, oldest first.
+    """
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
 
     def latest(self) -> Record | None:
-        """The newest record, if any."""
-        names = self.folder.children()
-        return (self.folder / names[-1]).read_record() if names else None
+        """The newest record, if any, found by bisection. Only a journal without its first record is listed."""
+        if not self._file(1).exists():
+            names = self.folder.children()
+            return (self.folder / names[-1]).read_record() if names else None
+        present, absent = 1, 2
+        while self._file(absent).exists():
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self._file(middle).exists() else (present, middle)
+        return self._file(present).read_record()
 
     def records(self) -> list[Record]:
         """All records, oldest first."""
@@ -110,9 +126,12 @@ class Journal:
         if after is None:
             after = (self.latest() or {"version": 0})["version"]
         numbered = {**record, "version": after + 1}
-        (self.folder / f"{after + 1:012d}.json").write_record(numbered)
+        self._file(after + 1).write_record(numbered)
         return numbered
 
+    def _file(self, version: int) -> Location:
+        return self.folder / f"{version:012d}.json"
+
 
 def unique_name() -> str:
     """A name that no other run will choose."""

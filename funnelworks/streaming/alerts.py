@@ -10,20 +10,22 @@ from funnelworks.operators.joins import within_key_range
 from funnelworks.operators.relational import aggregate, sums
 from funnelworks.periods import DAY, Period
 from funnelworks.rules import ALERT_THRESHOLDS, AlertThresholds
-from funnelworks.sinks.partitioned import monthly_table
+from funnelworks.sinks.partitioned import Batch, PartitionedTable, monthly_table
 from funnelworks.sinks.snapshots import SnapshotTable
 from funnelworks.sources.tables import scan_table, stream_table
 from funnelworks.storage import Location, output_folder
 from funnelworks.streaming.runner import drain
 
 LEAD_DAYS_SCHEMA = "nid bigint, fecha date, campana string, filas bigint"
+AD_DAYS_SCHEMA = "fecha date, canal string, anuncio string, total_leads bigint, leads_without_price bigint"
 
 
 class AlertTracker:
-    """Three tables: the watched leads so far, each run day's active alerts, and their onsets."""
+    """Four tables: the watched leads so far, their counts per day and ad, each run day's alerts, and the onsets."""
 
     def __init__(self, output: Location, deals: DataFrame, run_days: Period, limits: AlertThresholds) -> None:
-        self.lead_days = monthly_table(output / "lead_days", LEAD_DAYS_SCHEMA)
+        self.lead_days = PartitionedTable(output / "lead_days", LEAD_DAYS_SCHEMA, "fecha")
+        self.ad_days = monthly_table(output / "ad_days", AD_DAYS_SCHEMA)
         self.active = SnapshotTable(output / "active")
         self.outbox = SnapshotTable(output / "outbox")
         self.deals = deals
@@ -36,12 +38,19 @@ class AlertTracker:
         recent = leads.where(Period(oldest).contains("fecha_creacion"))
         return quality.website_leads(recent).select("nid", "fecha_creacion", "campana_mercadeo")
 
-    def add_batch(self, watched: DataFrame, batch_id: int) -> None:
-        """Store a batch of leads once, and evaluate again the run days that can see any of them."""
-        first, last = watched.selectExpr("date(min(fecha_creacion))", "date(max(fecha_creacion))").first()
-        if first is not None:
-            self.lead_days.merge(quality.lead_days(watched), _add_rows, batch_id)
-            self.evaluate(Period(first + DAY, last + self.limits.history_days * DAY).overlap(self.run_days))
+    def add_batch(self, watched: DataFrame, batch: Batch) -> None:
+        """Append a batch of leads once, count their days again, and evaluate the run days that can see those."""
+        days = [day for (day,) in watched.selectExpr("date(fecha_creacion)").distinct().collect()]
+        if not days:
+            return
+        self.lead_days.append(quality.lead_days(watched), batch)
+        leads = aggregate(self.lead_days.read(days), ["nid", "fecha", "campana"], **sums("filas"))
+        counts = quality.missing_rate(leads, within_key_range(self.deals, leads, "nid"), alerts.AD_DAY)
+        self.ad_days.merge(
+            counts.select(self.ad_days.no_rows.columns),
+            lambda stored, fresh: stored.where(~stored["fecha"].isin(days)).unionByName(fresh),
+        )
+        self.evaluate(Period(min(days) + DAY, max(days) + self.limits.history_days * DAY).overlap(self.run_days))
 
     def evaluate(self, changed: Period | None = None) -> None:
         """Evaluate the ``changed`` run days and any that have never been run, and republish the onsets."""
@@ -50,8 +59,8 @@ class AlertTracker:
         if not due:
             return
         days = Period(min(due), max(due))
-        leads = self.lead_days.read({f"{day:%Y-%m}" for day in alerts.history_needed(days, self.limits).days()})
-        history = alerts.ad_history(leads, within_key_range(self.deals, leads, "nid"), days, self.limits)
+        daily = self.ad_days.read({f"{day:%Y-%m}" for day in alerts.history_needed(days, self.limits).days()})
+        history = alerts.unnamed_windows(daily, days, self.limits)
         active = alerts.active_alerts(history, self.limits).drop("campana", "aporte")
         if self.active.exists():
             active = active.unionByName(self.active.read().where(~days.contains("dia")))
@@ -64,10 +73,6 @@ class AlertTracker:
         return date.fromisoformat(commit["evaluated_through"]) if commit else date.min
 
 
-def _add_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return aggregate(stored.unionByName(arrived), ["nid", "fecha", "campana"], **sums("filas"))
-
-
 def stream_alert_transitions(
     spark: SparkSession,
     data_dir: str,

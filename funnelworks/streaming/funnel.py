@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks import rules, settings
 from funnelworks.functions.expressions import relabel
 from funnelworks.functions.text import first_filled
-from funnelworks.operators.attribution import enrich_leads
+from funnelworks.operators.attribution import collapse_dictionary, enrich_leads
 from funnelworks.operators.funnel import stage_events
+from funnelworks.operators.joins import within_key_range
 from funnelworks.operators.milestones import OWN_DAYS
-from funnelworks.operators.relational import aggregate, derive, project, sums
+from funnelworks.operators.relational import aggregate, cached, derive, project, sums
 from funnelworks.periods import DAY, Period
-from funnelworks.sinks.partitioned import PartitionedTable, monthly_table
+from funnelworks.sinks.partitioned import Batch, PartitionedTable, monthly_table
 from funnelworks.sources.dictionary import read_dictionary
 from funnelworks.sources.tables import stream_table
 from funnelworks.storage import Location, output_folder
@@ -22,11 +23,11 @@ FUNNEL_KEY = ("fecha", "plataforma", "campana")
 FUNNEL_STAGES = {"creados": OWN_DAYS["creado"], "calificados": OWN_DAYS["calificado"], "citas": OWN_DAYS["cita"]}
 FUNNEL_SCHEMA = "fecha date, plataforma string, campana string, creados bigint, calificados bigint, citas bigint"
 
-EVENT_KEY = ("nid", "etapa", *FUNNEL_KEY)
-EVENT_SCHEMA = "nid bigint, etapa string, fecha date, plataforma string, campana string, first_batch bigint"
+EVENT_KEY = ("nid", "etapa", "fecha", "campana_mercadeo")
+EVENT_SCHEMA = "nid bigint, etapa string, fecha date, campana_mercadeo string, first_batch bigint"
 STATUS_SCHEMA = "nid bigint, estado string, estado_desde timestamp_ntz, dia_cierre date"
 
-IDS_PER_BUCKET = 1_000_000
+IDS_PER_BUCKET = 16_384
 MAX_BUCKETS = 4096
 
 
@@ -34,23 +35,28 @@ def per_lead_table(folder: Location, schema: str, ids_per_bucket: int) -> Partit
     """A table in which leads with neighbouring ids share a partition.
 
     Ids rise over time and mostly recent leads change, so a batch touches few partitions. Choose
-    ``ids_per_bucket`` once, such that the ids in use span about a thousand buckets.
+    ``ids_per_bucket`` once, such that the ids in use span no more than ``MAX_BUCKETS`` buckets.
     """
     return PartitionedTable(folder, schema, "bucket", derived_as=f"pmod(nid DIV {int(ids_per_bucket)}, {MAX_BUCKETS})")
 
 
-def distinct_events(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each ``EVENT_KEY`` that the lead rows give, once."""
+def _count_events(events: DataFrame, dictionary: DataFrame, since_batch: int) -> DataFrame:
+    """Per ``FUNNEL_KEY``, the leads whose event first came in or after a batch, under whichever of its tags."""
     labelled = derive(
-        enrich_leads(leads.where("nid IS NOT NULL"), dictionary),
+        enrich_leads(events, dictionary),
         plataforma=first_filled("mkt_platform", default=rules.NO_PLATFORM),
         campana=first_filled("mkt_campaign_name", default=rules.NO_CAMPAIGN),
     )
-    return stage_events(labelled, ["nid", "plataforma", "campana"], FUNNEL_STAGES).distinct()
+    once = aggregate(labelled, ["nid", "etapa", *FUNNEL_KEY], first_batch="min(first_batch)")
+    counts = {stage: f"count_if(etapa = '{stage}')" for stage in FUNNEL_STAGES}
+    return aggregate(once.where(f"first_batch >= {since_batch}"), FUNNEL_KEY, **counts)
 
 
-def _first_delivery(stored: DataFrame, events: DataFrame) -> DataFrame:
-    return aggregate(stored.unionByName(events), EVENT_KEY, first_batch="min(first_batch)")
+def _labelling(dictionary: DataFrame) -> int:
+    """A fingerprint of the labels that the dictionary gives to tags."""
+    entries = collapse_dictionary(dictionary, rules.LEAD_KEY, "tag")
+    digest = "xxhash64(to_json(struct(tag, mkt_platform, mkt_campaign_name)))"
+    return entries.selectExpr(f"coalesce(bit_xor({digest}), 0)").first()[0]
 
 
 def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -68,20 +74,29 @@ def stream_daily_funnel(
 ) -> DataFrame:
     """Keep daily counts of created, qualified and booked leads per campaign; a redelivered row counts once.
 
-    The ``events`` table remembers the batch in which each event first came, and only that batch adds
-    it to the counts. It has to remember for ever, which is why it is a table and not stream state.
+    The ``events`` table remembers each event under its raw tag, with the batch in which it first
+    came, and only that batch counts it. It has to remember for ever, which is why it is a table and
+    not stream state; a batch only appends to it. When the dictionary's labels have been edited, the
+    counts are made again from these events.
     """
     output = output_folder(spark, output_dir, "stream-funnel")
     seen = per_lead_table(output / "events", EVENT_SCHEMA, ids_per_bucket)
     funnel = monthly_table(output / "funnel", FUNNEL_SCHEMA)
     dictionary = read_dictionary(spark, data_dir)
-
-    def add_batch(leads: DataFrame, batch_id: int) -> None:
-        events = derive(distinct_events(leads, dictionary), first_batch=f"{batch_id}L")
-        seen.merge(events, _first_delivery, batch_id)
-        new = seen.read_last_merged().where(f"first_batch = {batch_id}")
-        counts = aggregate(new, FUNNEL_KEY, **{stage: f"count_if(etapa = '{stage}')" for stage in FUNNEL_STAGES})
-        funnel.merge(counts, _add_counts, batch_id)
+    labelling, counted = _labelling(dictionary), funnel.current()
+    if counted["batch"] and counted["labelling"] != labelling:
+        so_far = seen.read().where(f"first_batch <= {counted['batch'].number}")
+        funnel.replace(_count_events(so_far, dictionary, since_batch=0), labelling=labelling)
+
+    def add_batch(leads: DataFrame, batch: Batch) -> None:
+        leads = leads.where("nid IS NOT NULL")
+        events = stage_events(leads, ["nid", "campana_mercadeo"], FUNNEL_STAGES)
+        ids = leads.select("nid").distinct()
+        earlier = within_key_range(seen.read_beside(leads), leads, "nid").join(ids, "nid", "left_semi")
+        delivered = derive(events, first_batch=f"{batch.number}L").unionByName(earlier)
+        with cached(aggregate(delivered, EVENT_KEY, first_batch="min(first_batch)")) as known:
+            seen.append(known.where(f"first_batch = {batch.number}"), batch)
+            funnel.merge(_count_events(known, dictionary, batch.number), _add_counts, batch, labelling=labelling)
 
     needed = ("nid", "campana_mercadeo", "fecha_creacion", "fecha_a_pricing", "fecha_cita_agendada")
     drain(stream_table(spark, data_dir, "leads", files_per_batch).select(*needed), output, add_batch)
@@ -112,7 +127,7 @@ def stream_lead_status(
     output = output_folder(spark, output_dir, "stream-status")
     table = per_lead_table(output / "status", STATUS_SCHEMA, ids_per_bucket)
 
-    def merge_batch(changes: DataFrame, batch_id: int) -> None:
+    def merge_batch(changes: DataFrame, batch: Batch) -> None:
         table.merge(current_status(changes), lambda stored, new: current_status(stored.unionByName(new)))
 
     log = stream_table(spark, data_dir, "stage_log", files_per_batch).dropna()

@@ -4,17 +4,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from funnelworks.sinks.partitioned import Batch
 from funnelworks.storage import Location
 
 
-def drain(stream: DataFrame, output: Location, handle_batch: Callable[[DataFrame, int], None]) -> None:
+def drain(stream: DataFrame, output: Location, handle_batch: Callable[[DataFrame, Batch], None]) -> None:
     """Pass everything that has landed through ``handle_batch``, then stop.
 
     Progress is kept beside the output. After a stop the last batch is handed over again under the
-    same id, so the handler must tolerate a replay.
+    same number, so the handler must tolerate a replay.
     """
-    writer = stream.writeStream.option("checkpointLocation", (output / "checkpoint").path)
-    query = writer.foreachBatch(handle_batch).trigger(availableNow=True).start()
+    checkpoint = output / "checkpoint"
+
+    def handle(rows: DataFrame, number: int) -> None:
+        handle_batch(rows, Batch((checkpoint / "metadata").read_record()["id"], number))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
+    query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks.operators.ranking import latest_per_key
 from funnelworks.session import run_together
-from funnelworks.sinks.partitioned import PartitionedTable
+from funnelworks.sinks.partitioned import Batch, PartitionedTable, monthly_table
 from funnelworks.sources.api_pages import failed_pages, insight_records, latest_readings
 from funnelworks.sources.tables import SCHEMAS, stream_table
 from funnelworks.storage import Location, output_folder
@@ -18,8 +18,7 @@ READINGS_SCHEMA = """
 
 def failed_pages_table(output: Location) -> PartitionedTable:
     """Where the stream sets aside the pages that it cannot read."""
-    schema = f"{SCHEMAS['api_pages']}, motivo string"
-    return PartitionedTable(output / "failed_pages", schema, "mes", derived_as="date_format(fetched_at, 'yyyy-MM')")
+    return monthly_table(output / "failed_pages", f"{SCHEMAS['api_pages']}, motivo string", "fetched_at")
 
 
 def _newest_reading(stored: DataFrame, readings: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def stream_spend_restatements(
     output = output_folder(spark, output_dir, "stream-spend")
     table, failed = PartitionedTable(output / "spend", READINGS_SCHEMA, "fecha"), failed_pages_table(output)
 
-    def merge_batch(pages: DataFrame, batch_id: int) -> None:
+    def merge_batch(pages: DataFrame, batch: Batch) -> None:
         readings = latest_readings(insight_records(pages).fillna({"campana": ""}))
         run_together(
             spark,

@@ -11,6 +11,7 @@ from funnelworks.definitions import definition
 from funnelworks.errors import FeedError, PublishRefused
 from funnelworks.jobs import paid_media, quality, series, spend
 from funnelworks.periods import Period
+from funnelworks.sinks import read_published
 from funnelworks.sinks.snapshots import SnapshotTable
 from funnelworks.storage import Journal, Location
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -164,4 +165,16 @@ def test_manual_loads_can_be_merged_in_any_order_and_twice(spark, untidy_dir, ou
     for loaded in ("2026-11-04..2026-11-05", "2026-11-06..", "..2026-11-04"):
         table = spend.manual_spend_upsert(spark, untidy_dir, output, loaded=Period.parse(loaded))
     assert_matches_sql(table, definition("manual_spend_upsert"), untidy_dir)
-    assert {row.motivo for row in published("rejected").read().collect()} == {"sin llave", "en conflicto"}
+    assert {row.motivo for row in read_published(spark, f"{output}/rejected").collect()} == {"sin llave", "en conflicto"}
+
+
+def test_rejects_of_earlier_runs_stay_and_an_unchanged_rerun_writes_nothing(spark, tables, output):
+    load = {"fecha": "2026-12-01", "campana_original": "a", "spend": 1.0}
+    rows = [load | {"cargado_en": day} for day in ("2026-12-02", "2026-12-03")]
+    data = tables(manual_loads=[*rows, *(row | {"fecha": None} for row in rows)])
+    for day in (2, 3):
+        spend.manual_spend_upsert(spark, data, output, loaded=Period(date(2026, 12, day), date(2026, 12, day)))
+    before = set(Path(output).rglob("*"))
+    spend.manual_spend_upsert(spark, data, output)
+    assert set(Path(output).rglob("*")) == before
+    assert sorted(row.cargado_en.day for row in read_published(spark, f"{output}/rejected").collect()) == [2, 3]

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from funnelworks.errors import PublishRefused
-from funnelworks.sinks import read_published, superseded_folders
-from funnelworks.sinks.partitioned import PartitionedTable, monthly_table
+from funnelworks.sinks import partitioned, read_published, superseded_folders
+from funnelworks.sinks.partitioned import Batch, PartitionedTable, monthly_table
 from funnelworks.sinks.snapshots import SnapshotTable
 from funnelworks.storage import Journal, Location, scratch_folder
 from tests.compare import assert_same_rows
@@ -71,9 +71,39 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, frame, output):
 
 def test_a_replayed_batch_is_not_added_twice(spark, frame, output):
     table, one = monthly_table(Location(spark, output), DAILY), frame(DAILY, ("2026-01-01", 1))
-    for batch_id in (0, 0, 1, 1):
-        table.merge(one, add, batch_id)
+    for number in (0, 0, 1, 1):
+        table.merge(one, add, Batch("stream", number))
     assert read_published(spark, output).first().n == 2
+    with pytest.raises(PublishRefused, match="another checkpoint"):
+        table.merge(one, add, Batch("other stream", 0))
+
+
+def test_a_plain_read_fails_rather_than_doubling_a_rewritten_day(spark, frame, output):
+    table, one = PartitionedTable(Location(spark, output), DAILY, "fecha"), frame(DAILY, ("2026-01-01", 1))
+    table.merge(one, add)
+    table.merge(one, add)
+    with pytest.raises(Exception, match="CONFLICTING_DIRECTORY_STRUCTURES"):
+        spark.read.parquet(output).count()
+
+
+def test_appends_leave_stored_files_alone_until_a_partition_is_scattered(spark, frame, output, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_PIECES", 2)
+    table, superseded = monthly_table(Location(spark, output), DAILY), []
+    for number in (0, 1, 1, 2):
+        table.append(frame(DAILY, ("2026-01-01", number)), Batch("stream", number))
+        superseded.append(len(superseded_folders(spark, output)))
+    assert superseded == [0, 0, 0, 2]
+    assert sorted(row.n for row in table.read().collect()) == [0, 1, 2]
+
+
+def test_the_newest_commit_is_found_without_listing_them_all(spark, output, monkeypatch):
+    journal = Journal(Location(spark, output))
+    journal.append({})
+    with monkeypatch.context() as patch:
+        patch.delattr(Location, "children")
+        assert [journal.append({})["version"] for _ in range(20)] == list(range(2, 22))
+    min(Path(output).glob("0*.json")).unlink()
+    assert journal.latest()["version"] == 21
 
 
 def test_a_table_cannot_be_merged_into_under_another_partitioning(spark, frame, output):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -12,7 +13,8 @@ from funnelworks.definitions import definition
 from funnelworks.storage import Location
 from funnelworks.streaming import alerts, funnel, runner, spend
 from tests.compare import assert_matches_sql
-from tests.tables import land, lead, page
+from tests.measure import rows_moved
+from tests.tables import entry, land, lead, page
 from tests.untidy import Untidy
 
 
@@ -20,9 +22,9 @@ def stop_once(after_writing: bool):
     """A runner that fails in its first batch, before or after that batch has been written."""
 
     def drain(stream, output, handle_batch):
-        def interrupted(batch, batch_id):
+        def interrupted(rows, batch):
             if after_writing:
-                handle_batch(batch, batch_id)
+                handle_batch(rows, batch)
             raise RuntimeError("stopped for the test")
 
         runner.drain(stream, output, interrupted)
@@ -98,3 +100,44 @@ def test_alert_windows_slide_without_new_leads_and_late_leads_withdraw_an_onset(
     assert onsets(today=13) == [date(2026, 12, 11)]
     land(data, leads=[lead(nid, "2026-11-25", "FB_a") for nid in range(100, 200)])
     assert onsets(today=13) == []
+
+
+@pytest.mark.parametrize("stream", [funnel.stream_daily_funnel, alerts.stream_alert_transitions])
+def test_old_tables_refuse_a_new_checkpoint_instead_of_dropping_its_rows(spark, tables, tmp_path, output, stream):
+    data = tables(leads=[lead(1, tag="FB_a")])
+    stream(spark, data, output)
+    restored = shutil.copytree(output, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    land(data, leads=[lead(2, tag="FB_a")])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        stream(spark, data, str(restored))
+
+
+def test_a_dictionary_edit_moves_a_lead_and_counts_it_once(spark, tables, output):
+    data = tables(leads=[lead(1, tag="new")])
+    funnel.stream_daily_funnel(spark, data, output)
+    tags = [entry(tag, "Search", mkt_platform="Google") for tag in ("new", "newer")]
+    land(data, campaign_dict=tags, leads=[lead(1, tag="new"), lead(1, tag="newer")])
+    counts = funnel.stream_daily_funnel(spark, data, output)
+    assert counts.select("plataforma", "campana", "creados").collect() == [("Google", "Search", 1)]
+
+
+@pytest.mark.parametrize("stream", [funnel.stream_daily_funnel, alerts.stream_alert_transitions])
+def test_a_small_batch_on_a_large_table_writes_few_rows(spark, tables, tmp_path, output, stream):
+    data = tables(leads=[lead(nid, f"2026-12-{1 + nid % 20:02d}", "FB_a") for nid in range(5000)])
+    stream(spark, data, output)
+    land(data, leads=[lead(5000, tag="FB_a"), lead(7, "2026-12-08", "FB_a", fecha_a_pricing="2026-12-21")])
+    with rows_moved(spark, tmp_path / "log") as rows:
+        stream(spark, data, output)
+    assert 0 < rows["written"] < 50
+
+
+def test_a_late_status_rewrites_one_bucket_and_a_stale_one_none(spark, tables, tmp_path, output):
+    def status(nid: int, day: str) -> dict:
+        return {"nid": nid, "fecha": day, "valor": "Descartado"}
+
+    data = tables(stage_log=[status(nid, "2026-06-01") for nid in range(0, 10 * funnel.IDS_PER_BUCKET, 32)])
+    funnel.stream_lead_status(spark, data, output)
+    land(data, stage_log=[status(0, "2026-07-01"), status(5 * funnel.IDS_PER_BUCKET, "2026-05-01")])
+    with rows_moved(spark, tmp_path / "log") as rows:
+        funnel.stream_lead_status(spark, data, output)
+    assert rows["written"] == funnel.IDS_PER_BUCKET // 32
