@@ -13,6 +13,8 @@ from funnelworks.functions.text import first_filled, has_token
 from funnelworks.operators.filters import where_in
 from funnelworks.operators.joins import flag_membership, lookup_join
 from funnelworks.operators.relational import aggregate, derive, project, sums, union_all, union_tagged
+from funnelworks.operators.sizing import fits_broadcast
+from funnelworks.scratch import stored
 
 
 def collapse_dictionary(dictionary: DataFrame, key: str, name: str, **measures: Expr) -> DataFrame:
@@ -78,6 +80,11 @@ def attribute_leads(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def attribute_counts(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``attribute_leads`` for counts that were costly to make. They are stored before a join that reads them twice."""
+    return attribute_leads(counts if fits_broadcast(dictionary) else stored(counts, "tag-counts"), dictionary)
+
+
 def flag_reactivated(leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Add ``reactivado``: the lead was brought back by a re-engagement campaign, not newly acquired."""
     reengaged = deals.where(F.col("utm_campaign").contains(rules.REACTIVATION_TOKEN))

@@ -75,9 +75,9 @@ def _bucket_count(df: DataFrame) -> int:
     return min(max(MIN_BUCKETS, 4 * shuffle_partitions(df)), MAX_BUCKETS)
 
 
-def restrict_to(df: DataFrame, members: DataFrame, keys: Sequence[str]) -> DataFrame:
+def restrict_to(df: DataFrame, members: DataFrame, keys: Sequence[str], **salting: Any) -> DataFrame:
     """The rows whose key occurs in ``members``."""
-    return lookup_join(df, members.select(*keys).distinct(), keys, "left_semi")
+    return lookup_join(df, members.select(*keys).distinct(), keys, "left_semi", **salting)
 
 
 def within_key_range(df: DataFrame, members: DataFrame, key: str) -> DataFrame:

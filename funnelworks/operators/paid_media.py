@@ -14,7 +14,9 @@ from funnelworks.operators.funnel import cohort_funnel, event_funnel
 from funnelworks.operators.leads import reported_leads
 from funnelworks.operators.milestones import attach_milestones, qualification_dates
 from funnelworks.operators.relational import aggregate, derive, project, sums, union_all, union_tagged
+from funnelworks.operators.sizing import fits_broadcast
 from funnelworks.periods import Period
+from funnelworks.scratch import stored
 
 DAILY_KEY = ("fecha", "segmento", "sub_canal", "plataforma", "campana", "medio")
 DAILY_STAGES = {
@@ -57,7 +59,7 @@ def daily_report(
     unique = qualification_dates(reported_leads(leads, through="fecha_cita_agendada"))
     timelines = attribution.flag_reactivated(attach_milestones(unique, assignments, stage_log), deals)
     counts = event_funnel(timelines, ["fuente_id", "campana_mercadeo", "reactivado"], DAILY_STAGES, period)
-    funnel = attribution.segment_leads(attribution.attribute_leads(counts, dictionary))
+    funnel = attribution.segment_leads(attribution.attribute_counts(counts, dictionary))
     paid = derive(attribution.segment_spend(spend.where(period.contains("fecha")), dictionary), medio="'Paid'")
     facts = union_all(
         [project(funnel, *DAILY_KEY, *DAILY_STAGES), project(paid, *DAILY_KEY, "spend", "impresiones", "clics")]
@@ -101,15 +103,29 @@ def _cohort_spend(spend: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def _cohort_leads(leads: DataFrame, dictionary: DataFrame) -> DataFrame:
     marketing = where_in(leads.where("nid IS NOT NULL"), fuente_id=rules.MARKETING_SOURCES)
+    reached = {name: f"bigint({column} IS NOT NULL)" for name, column in COHORT_MILESTONES.items()}
+    rows = project(marketing, "nid", "fuente_id", "campana_mercadeo", d="date(fecha_creacion)", sole="0L", **reached)
     labelled = derive(
-        attribution.enrich_leads(marketing, dictionary),
-        d="date(fecha_creacion)",
+        attribution.enrich_leads(rows if fits_broadcast(dictionary) else _by_tag(rows), dictionary),
         fid=attribution.reassign_source(rules.COHORT_SOURCE_BY_CHANNEL),
         pl="mkt_platform",
         cmp="mkt_campaign_name",
         sub=attribution.derive_sub_source(),
     )
-    return cohort_funnel(labelled, COHORT_KEY, "cre", COHORT_MILESTONES)
+    return aggregate(labelled, COHORT_KEY, cre="count(DISTINCT nid) + sum(sole)", **sums(*COHORT_MILESTONES))
+
+
+def _by_tag(rows: DataFrame) -> DataFrame:
+    """Stored counts per day, source and tag, so that a dictionary too large to broadcast meets no lead rows.
+
+    Leads with one source and tag on their day are counted in ``sole``. The few with several keep
+    their ``nid``, because the dictionary may give those the same label.
+    """
+    tagged = ["d", "fuente_id", "campana_mercadeo"]
+    variants = aggregate(rows, [*tagged, "nid"], **sums(*COHORT_MILESTONES))
+    marked = derive(variants, is_sole="count(*) OVER (PARTITION BY nid, d) = 1")
+    keys = [*tagged, "IF(is_sole, NULL, nid) AS nid"]
+    return stored(aggregate(marked, keys, sole="count_if(is_sole)", **sums(*COHORT_MILESTONES)), "cohort-counts")
 
 
 def convert_local_spend(sheet_rows: DataFrame, platform: str, sub_source: str) -> DataFrame:

@@ -14,9 +14,10 @@ from funnelworks import rules
 from funnelworks.functions.amounts import denoise, exact_sum, half_up
 from funnelworks.functions.expressions import Expr
 from funnelworks.operators.currency import with_monthly_rate
-from funnelworks.operators.joins import lookup_join
+from funnelworks.operators.joins import hot_buckets, lookup_join
 from funnelworks.operators.ranking import top_k
 from funnelworks.operators.relational import aggregate, derive, project, union_tagged, windowed_by
+from funnelworks.scratch import stored
 
 CAMPAIGN_DAY = ("pais", "fecha", "plataforma", "campana_original")
 TRAFFIC = ("clics", "impresiones")
@@ -64,13 +65,11 @@ def repair_campaign_days(
 def count_allocated_peers(regional: DataFrame) -> DataFrame:
     """Give every row the number of allocated rows in its campaign-day, and mark the leftover originals."""
     keyed = derive(regional, _day=_DAY_KEY)
-    peers = aggregate(keyed.where("fuente IS NOT NULL"), ["_day"], filas_repartidas="count(*)")
-    return project(
-        lookup_join(keyed, peers, ["_day"]),
-        *regional.columns,
-        filas_repartidas="coalesce(filas_repartidas, 0)",
-        es_original="fuente IS NULL AND filas_repartidas IS NOT NULL",
-    )
+    peers = aggregate(keyed, ["_day"], filas_repartidas="count(fuente)", others="count_if(fuente IS NULL)")
+    # The same aggregate tells which campaign-days are hot.
+    joined = lookup_join(keyed, peers, ["_day"], hot=hot_buckets(peers, ["_day"], "filas_repartidas + others"))
+    is_leftover = "fuente IS NULL AND least(filas_repartidas, others) > 0"
+    return project(joined, *regional.columns, "filas_repartidas", es_original=is_leftover)
 
 
 def repair_totals(regional: DataFrame) -> DataFrame:
@@ -136,8 +135,16 @@ def largest_duplicates(regional: DataFrame, k: int = 1) -> DataFrame:
 
 
 def evidence_rows(regional: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each repaired campaign-day of ``findings`` (``resumen``) with the source rows behind it (``detalle``)."""
-    details = lookup_join(derive(regional, _day=_DAY_KEY), project(findings, _day=_DAY_KEY), ["_day"], "left_semi")
+    """Each repaired campaign-day of ``findings`` (``resumen``) with the source rows behind it (``detalle``).
+
+    The findings are stored first, so that they are computed once and broadcast by their real size.
+    Only the rows of their dates are read again, and their own row counts tell which are hot.
+    """
+    findings = stored(findings, "findings")
+    picked = project(findings, "filas", _day=_DAY_KEY)
+    dates = findings.selectExpr("collect_set(fecha)").scalar()
+    nearby = derive(regional.where(F.array_contains(dates, F.col("fecha")) | F.isnull("fecha")), _day=_DAY_KEY)
+    details = lookup_join(nearby, picked, ["_day"], "left_semi", hot=hot_buckets(picked, ["_day"], "filas"))
     totals = ("spend", "spend_duplicado", *TRAFFIC, "filas_repartidas")
     parts = {
         "resumen": project(findings, *CAMPAIGN_DAY, *totals),

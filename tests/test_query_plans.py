@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from funnelworks import rules, settings
 from funnelworks.catalog import REPORTS
+from tests.measure import rows_moved
+from tests.tables import entry, lead
 
-# Reports that only build a plan. The identity groups run their passes when called.
+# Reports whose work is in the plan that they return. The identity groups run their passes when called.
 LAZY = [n for n, report in REPORTS.items() if ".plans." in report.__module__ and n != "seller_identity_groups"]
 
 
@@ -55,3 +58,47 @@ def test_ads_and_channel_totals_share_one_pass_over_the_deals(without_broadcast,
     report = REPORTS[name](without_broadcast, sample_dir)
     report.collect()
     assert len(re.findall(r"FileScan parquet \[nid#\d+L,ask_price", plan_of(report))) == 1
+
+
+ROWS = 6000
+
+
+def many_leads() -> list[dict]:
+    """A third have the filler phone and one tag; one in a hundred is in the experiment."""
+    arm = settings.EXPERIMENT.arms["DP"]
+    tags = [arm if nid % 100 == 1 else f"tag{nid % 3 and nid % 7}" for nid in range(ROWS)]
+    phones = [str(nid // 2) if nid % 3 else rules.FILLER_PHONE for nid in range(ROWS)]
+    return [lead(nid, f"2026-12-{1 + nid % 20:02d}", tags[nid], telefono=phones[nid]) for nid in range(ROWS)]
+
+
+def many_regional_rows() -> list[dict]:
+    """A third lie in one campaign-day."""
+    day = {"pais": "Mexico", "fecha": "2026-08-03", "plataforma": "Google", "spend": 1.0}
+    return [day | {"campana_original": str(n % 3 and n % 50), "fuente": n % 7 and "geo" or None} for n in range(ROWS)]
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("paid_media_cohort", 1),
+        ("paid_media_daily", 1),
+        ("repeat_leads", 1),
+        ("lead_quality_by_channel", 2),
+        ("experiment_daily", 2),
+        ("largest_duplicate_evidence", 2),
+        ("regional_row_details", 2),
+    ],
+)
+def test_a_large_table_is_not_read_again_to_find_its_hot_keys(without_broadcast, tables, tmp_path, name, scans):
+    data = tables(leads=many_leads(), regional_spend=many_regional_rows(), campaign_dict=[entry("tag0")])
+    with rows_moved(without_broadcast, tmp_path / "log") as rows:
+        assert REPORTS[name](without_broadcast, data).collect()
+    assert ROWS <= rows["read"] < (scans + 0.25) * ROWS
+
+
+def test_the_experiment_shuffles_only_what_concerns_its_cohort(spark, tables, tmp_path):
+    leads = [row | {"telefono": str(row["nid"] // 2)} for row in many_leads()]
+    data = tables(leads=leads, deals=[{"nid": nid, "ask_price": 1.0} for nid in range(ROWS)])
+    with rows_moved(spark, tmp_path / "log") as rows:
+        assert sum(row.ask_price for row in REPORTS["experiment_daily"](spark, data).collect()) == ROWS // 100
+    assert rows["shuffled"] < ROWS / 5
