@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelworks import settings
 from funnelworks.jobs.quality import missing_price_by_ad
 from funnelworks.operators import alerts
-from funnelworks.periods import DAY, Period
+from funnelworks.periods import Period
 from funnelworks.rules import ALERT_THRESHOLDS, AlertThresholds
 from funnelworks.sinks.notices import queue_notice
 from funnelworks.sinks.snapshots import SnapshotTable
@@ -43,16 +43,12 @@ def daily_alert_run(
     *,
     today: date = settings.TODAY,
     force: bool = False,
-    catch_up: bool = True,
     limits: AlertThresholds = ALERT_THRESHOLDS,
 ) -> DataFrame:
     """The daily alert job: refresh the extract and return today's alerts in reading order, marking new ones.
 
-    ``output_dir`` holds the state, and missing state is empty. With ``catch_up`` the very first
-    run makes yesterday's too, so that it can tell what began today from what was already going on.
+    ``output_dir`` holds the state, and missing state is empty. One call is one run, with at most one notice.
     """
     output = output_folder(spark, output_dir, "alerts")
     extract = missing_price_by_ad(spark, data_dir, output.path, today=today)
-    if catch_up and not force and not SnapshotTable(output / "state").exists():
-        run_alerts(extract, output, today - DAY, limits)
     return run_alerts(extract, output, today, limits, force)

@@ -124,5 +124,6 @@ class TestDailyRun:
         assert sent() == [(6, "nuevas")]
 
 
-def test_without_catching_up_a_first_run_finds_every_alert_new(spark, sample_dir):
-    assert {alert.nueva for alert in alert_job.daily_alert_run(spark, sample_dir, catch_up=False).collect()} == {True}
+def test_a_first_run_finds_every_alert_new_and_queues_one_notice(spark, sample_dir, output):
+    assert {alert.nueva for alert in alert_job.daily_alert_run(spark, sample_dir, output).collect()} == {True}
+    assert [notice["dia"] for notice in Journal(Location(spark, output) / "outbox").records()] == [str(MONDAY)]
