@@ -55,6 +55,8 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         attribution.campaign_channels,
         attribution.unmatched_campaigns,
         attribution.referrer_reliability,
+        attribution.campaign_landing_audit,
+        attribution.spend_feed_gaps,
     ),
     "Leads and funnel": (
         leads.dedupe_leads,
@@ -69,6 +71,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         funnel.approx_funnel_lags,
         funnel.milestone_source_gap,
         funnel.cohort_maturation,
+        funnel.closing_outlook,
     ),
     "Channels": (
         channels.channel_benchmark,
@@ -108,6 +111,8 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         reconciliation_jobs.reconcile_three_way,
         reconciliation_jobs.reconcile_second_country,
         reconciliation_jobs.rebuild_regional_spend,
+        reconciliation_jobs.campaign_day_control,
+        reconciliation_jobs.second_country_audit,
         reconciliation.acceptance_check,
         reconciliation.repaired_acceptance_check,
         reconciliation.reconcile_monthly,
@@ -116,10 +121,13 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         reconciliation.campaign_drift,
         reconciliation.reconcile_campaign_days,
         reconciliation.missing_spend_evidence,
+        reconciliation.catch_all_charges,
         audits.repair_allocated_spend,
         audits.regional_row_details,
         audits.repair_impact,
         audits.largest_duplicate_evidence,
+        audits.copied_clicks_audit,
+        audits.area_spend_report,
         audits.spend_coverage_profile,
         audits.region_dimension_profile,
         audits.currency_audit,

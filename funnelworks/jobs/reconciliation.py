@@ -2,16 +2,22 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelworks import settings
+from funnelworks.operators import profiles
 from funnelworks.operators.filters import platform_cutoff, where_in
 from funnelworks.operators.reconcile import compare_three_way
+from funnelworks.operators.relational import cached
 from funnelworks.operators.repair import rebuild_areas
-from funnelworks.periods import Period
+from funnelworks.operators.spend_controls import monthly_findings
+from funnelworks.periods import DAY, Period
 from funnelworks.plans.feeds import decode_result_pages, monthly_fx_rates
-from funnelworks.plans.reconciliation import home_spend_tables
+from funnelworks.plans.reconciliation import controlled_campaign_days, home_spend_tables
+from funnelworks.session import run_together
 from funnelworks.sinks.snapshots import publish_snapshot
 from funnelworks.sources.tables import scan_table
 from funnelworks.storage import output_folder
@@ -51,3 +57,51 @@ def rebuild_regional_spend(spark: SparkSession, data_dir: str, output_dir: str |
     """Write a corrected regional table whose spend, clicks and impressions can be summed by area."""
     rebuilt = rebuild_areas(scan_table(spark, data_dir, "regional_spend"), monthly_fx_rates(spark, data_dir))
     return publish_snapshot(rebuilt, output_folder(spark, output_dir, "regional-spend") / "regional_spend")
+
+
+def campaign_day_control(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: date = settings.AUDIT_PERIOD.start,
+    tolerance: float = settings.AUDIT_TOLERANCE,
+) -> DataFrame:
+    """Check every rebuilt campaign-day against trusted spend, and save those still off as ``exceptions``."""
+    output = output_folder(spark, output_dir, "campaign-day-control")
+    days = controlled_campaign_days(spark, data_dir, start, tolerance).drop("cargo")
+    report = publish_snapshot(days, output / "report")
+    publish_snapshot(report.where("estado <> 'ok'"), output / "exceptions")
+    return report
+
+
+def second_country_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    country: str = settings.SECOND_COUNTRY,
+    period: Period = settings.AUDIT_PERIOD,
+    pivot_platform: str = "Google",
+    pivot_period: Period = settings.AUDIT_PIVOT_PERIOD,
+    tolerance: float = settings.AUDIT_TOLERANCE,
+) -> DataFrame:
+    """Review the second country: profile its trusted spend, then accept or reject each regional month.
+
+    ``coverage``, ``month_pivot`` and ``cutoffs`` are saved beside the ``report``. The result pages are
+    decoded once for all four.
+    """
+    output, (first, last) = output_folder(spark, output_dir, "second-country-audit"), period.bounds()
+    regional = where_in(scan_table(spark, data_dir, "regional_spend"), pais=[country])
+    with cached(decode_result_pages(spark, data_dir).withColumn("pais", F.lit(country))) as trusted:
+        sides = {"actual": trusted, "nueva": regional}
+        findings = monthly_findings(*(side.where(period.contains("fecha")) for side in sides.values()), tolerance)
+        since_first = {name: side.where(Period(first).contains("fecha")) for name, side in sides.items()}
+        tables = {
+            "coverage": profiles.coverage_profile(since_first),
+            "month_pivot": profiles.monthly_pivot(where_in(trusted, plataforma=[pivot_platform]), pivot_period),
+            "cutoffs": profiles.totals_at_cutoffs(trusted, [last, last + DAY] if (last + DAY).day > 1 else [last]),
+            "report": findings,
+        }
+        steps = (partial(publish_snapshot, rows, output / name, file_format="json") for name, rows in tables.items())
+        return run_together(spark, *steps)[-1]

@@ -1,10 +1,15 @@
 """Which source, segment and channel leads and spend are given, and what escapes classification."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelworks.operators import attribution
+from funnelworks import settings
+from funnelworks.operators import attribution, feed_health
 from funnelworks.operators.leads import reported_leads
 from funnelworks.operators.relational import aggregate, project, sums
+from funnelworks.periods import Period
+from funnelworks.sources.api_pages import insight_records
 from funnelworks.sources.dictionary import read_dictionary
 from funnelworks.sources.tables import scan_table
 
@@ -51,3 +56,19 @@ def unmatched_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def referrer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a lead's referrer names its campaign's platform, and so what attributing by it would miss."""
     return attribution.compare_referrers(scan_table(spark, data_dir, "leads"), read_dictionary(spark, data_dir))
+
+
+def campaign_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign traced from the ad feeds to the cohort report, with the first link that is broken."""
+    names = ("ad_spend", "manual_loads", "api_pages", "leads")
+    spend, manual, pages, leads = (scan_table(spark, data_dir, name) for name in names)
+    return feed_health.trace_campaigns(spend, manual, insight_records(pages), read_dictionary(spark, data_dir), leads)
+
+
+def spend_feed_gaps(
+    spark: SparkSession, data_dir: str, *, start: date = settings.HISTORY_START, today: date = settings.TODAY
+) -> DataFrame:
+    """The stretches in which a platform sent no spend, with the paid leads that came and the spend likely missing."""
+    spend, leads = (scan_table(spark, data_dir, name) for name in ("ad_spend", "leads"))
+    period = Period.complete_days(start, today)
+    return feed_health.silent_stretches(spend, leads, read_dictionary(spark, data_dir), period)

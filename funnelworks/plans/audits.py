@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelworks import settings
-from funnelworks.operators import profiles, repair
+from funnelworks.operators import profiles, repair, spend_controls
 from funnelworks.operators.filters import where_in
 from funnelworks.periods import DAY, Period
+from funnelworks.plans.feeds import monthly_fx_rates
 from funnelworks.sources.tables import scan_table
 
 
@@ -39,6 +40,17 @@ def largest_duplicate_evidence(
     return repair.evidence_rows(regional, repair.largest_duplicates(regional, k))
 
 
+def copied_clicks_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each campaign-day's clicks and impressions are copied, left on the original or split by area."""
+    return spend_controls.traffic_treatments(scan_table(spark, data_dir, "regional_spend"))
+
+
+def area_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metropolitan areas compared by monthly spend, share of spend and click costs, after the rebuild."""
+    rebuilt = repair.rebuild_areas(scan_table(spark, data_dir, "regional_spend"), monthly_fx_rates(spark, data_dir))
+    return spend_controls.area_costs(rebuilt)
+
+
 def spend_coverage_profile(
     spark: SparkSession, data_dir: str, *, start: date = settings.AUDIT_PERIOD.start
 ) -> DataFrame:

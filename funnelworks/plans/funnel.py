@@ -1,11 +1,17 @@
 """Lead timelines and the speed of the funnel."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelworks import settings
 from funnelworks.operators import funnel_timing
+from funnelworks.operators.closing_outlook import judge_closings, qualified_by_age
 from funnelworks.operators.funnel import stage_events
 from funnelworks.operators.milestones import STAGES, closing_history, lead_timelines
 from funnelworks.operators.relational import project
+from funnelworks.periods import Period
+from funnelworks.sources.dictionary import read_dictionary
 from funnelworks.sources.tables import scan_table
 
 
@@ -50,3 +56,12 @@ def milestone_source_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_maturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each month's leads reach each stage, which explains why cohort and event-date funnels differ."""
     return funnel_timing.maturation(_timelines(spark, data_dir))
+
+
+def closing_outlook(
+    spark: SparkSession, data_dir: str, *, start: date = settings.HISTORY_START, today: date = settings.TODAY
+) -> DataFrame:
+    """Each segment's closings against what its leads' ages allow, so that a young channel is not condemned."""
+    leads, deals, stage_log = (scan_table(spark, data_dir, name) for name in ("leads", "deals", "stage_log"))
+    period = Period.complete_days(start, today)
+    return judge_closings(qualified_by_age(leads, read_dictionary(spark, data_dir), deals, stage_log, period))

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelworks import settings
-from funnelworks.operators import reconcile
+from funnelworks.operators import reconcile, spend_controls
 from funnelworks.operators.filters import where_in
 from funnelworks.operators.relational import union_tagged
-from funnelworks.operators.repair import repair_campaign_days
+from funnelworks.operators.repair import rebuild_areas
 from funnelworks.periods import Period
-from funnelworks.plans.feeds import decode_result_pages
+from funnelworks.plans.feeds import decode_result_pages, monthly_fx_rates
 from funnelworks.sources.tables import scan_table
 
 
@@ -67,17 +67,39 @@ def reconcile_campaign_days(spark: SparkSession, data_dir: str, *, campaigns: Se
     return reconcile.compare_campaign_days(*home_spend_tables(spark, data_dir, None, campana_original=campaigns))
 
 
-def missing_spend_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign-days that the regional table lists without any spend, and the dollars the trusted tables show."""
+def _trusted_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = {
         settings.HOME_COUNTRY: scan_table(spark, data_dir, "ad_spend"),
         settings.SECOND_COUNTRY: decode_result_pages(spark, data_dir),
     }
-    return reconcile.value_empty_days(union_tagged(trusted, "pais"), scan_table(spark, data_dir, "regional_spend"))
+    return union_tagged(trusted, "pais")
+
+
+def missing_spend_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign-days that the regional table lists without any spend, and the dollars the trusted tables show."""
+    regional = scan_table(spark, data_dir, "regional_spend")
+    return reconcile.value_empty_days(_trusted_by_country(spark, data_dir), regional)
+
+
+def controlled_campaign_days(spark: SparkSession, data_dir: str, start: date, tolerance: float) -> DataFrame:
+    """``control_campaign_days`` for both countries that have trusted spend."""
+    trusted = _trusted_by_country(spark, data_dir).where(Period(start).contains("fecha"))
+    regional = scan_table(spark, data_dir, "regional_spend", Period(start))
+    covered = where_in(regional, pais=[settings.HOME_COUNTRY, settings.SECOND_COUNTRY])
+    return spend_controls.control_campaign_days(trusted, covered, tolerance)
+
+
+def catch_all_charges(spark: SparkSession, data_dir: str, *, start: date = settings.AUDIT_PERIOD.start) -> DataFrame:
+    """Campaigns with extra regional charges, in the catch-all area or on days without trusted spend."""
+    return spend_controls.extra_charges(controlled_campaign_days(spark, data_dir, start, settings.AUDIT_TOLERANCE))
 
 
 def acceptance_check(
-    spark: SparkSession, data_dir: str, *, period: Period = settings.AUDIT_PERIOD, tolerance: float = 0.005
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = settings.AUDIT_PERIOD,
+    tolerance: float = settings.AUDIT_TOLERANCE,
 ) -> DataFrame:
     """Whether each spend table agrees, month by month, with the totals that the ad platforms report."""
     trusted, regional = home_spend_tables(spark, data_dir, period)
@@ -86,9 +108,14 @@ def acceptance_check(
 
 
 def repaired_acceptance_check(
-    spark: SparkSession, data_dir: str, *, period: Period = settings.AUDIT_PERIOD, tolerance: float = 0.005
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = settings.AUDIT_PERIOD,
+    tolerance: float = settings.AUDIT_TOLERANCE,
 ) -> DataFrame:
-    """Whether the regional table would pass the acceptance check once it is repaired."""
+    """Whether the regional table passes the acceptance check as ``rebuild_regional_spend`` writes it."""
     _, regional = home_spend_tables(spark, data_dir, period)
     controls = scan_table(spark, data_dir, "platform_totals")
-    return reconcile.check_against_controls({"corregida": repair_campaign_days(regional)}, controls, tolerance)
+    rebuilt = rebuild_areas(regional, monthly_fx_rates(spark, data_dir))
+    return reconcile.check_against_controls({"corregida": rebuilt}, controls, tolerance)

@@ -6,7 +6,7 @@ WITH candidates AS (
     FROM (
         SELECT 'ad_spend' AS tabla, * FROM ad_spend
         UNION ALL BY NAME SELECT 'regional_spend' AS tabla, * FROM regional_spend WHERE pais = 'Mexico'
-        UNION ALL BY NAME SELECT 'corregida' AS tabla, * FROM repair_allocated_spend WHERE pais = 'Mexico'
+        UNION ALL BY NAME SELECT 'corregida' AS tabla, * FROM rebuild_regional_spend WHERE pais = 'Mexico'
     )
     WHERE fecha BETWEEN '2026-01-01' AND '2026-09-22'
     GROUP BY ALL

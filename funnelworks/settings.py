@@ -42,6 +42,7 @@ AUDIT_FULL_MONTH = Period.month(2026, 8)
 AUDIT_OPEN_MONTH = Period(date(2026, 9, 1), date(2026, 9, 22))
 AUDIT_PIVOT_PERIOD = Period(date(2026, 5, 1), date(2026, 9, 22))
 AUDIT_PLATFORMS = ("Google", "Bing", "TikTok")
+AUDIT_TOLERANCE = 0.005
 HOME_COUNTRY = "Mexico"
 SECOND_COUNTRY = "Colombia"
 
