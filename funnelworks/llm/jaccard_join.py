@@ -54,15 +54,16 @@ def _nodes(docs: DataFrame, width: int, partitioning: Partitioning) -> DataFrame
     return project(described, "* EXCEPT (described)", "described.*", node="monotonically_increasing_id()")
 
 
-def _contenders(nodes: DataFrame) -> DataFrame:
+def _contenders(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The nodes that may have a partner, with the ``bands`` in which they may."""
     visits = nodes.selectExpr("node", "inline(visits)")
     subsets = visits.selectExpr("node", "band", "explode(signatures) AS signature")
     owners = aggregate(subsets, ["signature"], n_nodes="count(*)", node="min(node)", band="min(band)")
     private = aggregate(owners.where("n_nodes = 1"), ["node", "band"], n_private="count(*)")
     open_visits = visits.join(private, ["node", "band"], "left").where("coalesce(n_private, 0) <= max_distance")
-    bands = aggregate(open_visits, ["node"], bands="collect_list(band)")
-    return nodes.select("node", "text", "n_shingles", "copies").join(bands, "node")
+    # Stored apart, so that the signatures' shuffle is freed before the texts are shuffled.
+    bands = scratch.store(aggregate(open_visits, ["node"], bands="collect_list(band)"))
+    return scratch.store(nodes.select("node", "text", "n_shingles", "copies").join(bands, "node"))
 
 
 def _index(contenders: DataFrame, width: int, partitioning: Partitioning, scratch: Scratch) -> DataFrame:
@@ -178,13 +179,12 @@ def _classes(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Per text ``digest``: its set's size, its links, and the ``leader`` of its component, a document and digest."""
     roots = connected_roots(links.where("node > root").select("node", "root").distinct())
     degrees = aggregate(links, ["node"], n_links="sum(n_links)")
-    texts = nodes.select("node", "digest", "doc", "copies", "n_shingles")
-    linked = degrees.join(roots, "node", "left").join(texts, "node")
+    linked = degrees.join(roots, "node", "left").join(nodes, "node")
     linked = scratch.store(project(linked, "node", "doc", "digest", "n_links", root="coalesce(root, node)"))
     leaders = scratch.store(aggregate(linked, ["root"], leader="min(struct(doc, digest))"))
     led = lookup_join(linked.select("node", "root", "n_links"), leaders, ["root"], **_SPREAD_BY_NODE)
     return project(
-        texts.join(led, "node", "left"),
+        nodes.join(led, "node", "left"),
         "digest",
         "n_shingles",
         n_links="IF(n_shingles = 0, 0, coalesce(n_links, 0) + copies - 1)",
@@ -198,8 +198,9 @@ def _join(docs: DataFrame, width: int, percent: int, block_shingles: int) -> Dat
         raise ValueError("a shingle needs at least one word, and the similarity is a whole percentage from 1 to 100")
     partitioning = Partitioning(int(percent))
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        nodes = scratch.store(_nodes(docs, width, partitioning))
-        contenders = scratch.store(_contenders(nodes))
+        segmented = scratch.store(_nodes(docs, width, partitioning))
+        contenders, nodes = _contenders(segmented, scratch), scratch.store(segmented.drop("text", "visits"))
+        scratch.release(segmented)
         index = _index(contenders, width, partitioning, scratch)
         blocks = _blocks(index, contenders, block_shingles, scratch)
         candidates = _candidates(index, blocks, scratch).join(contenders.join(blocks, "node"), "node")
