@@ -26,7 +26,7 @@ from funnelworks.llm.words import split_words
 from funnelworks.llm.workers import map_batches
 from funnelworks.operators.joins import lookup_join
 from funnelworks.operators.relational import aggregate, derive, project
-from funnelworks.scratch import Scratch
+from funnelworks.scratch import Scratch, stored
 
 # Counts of words with at least one part in this many of the corpus are broadcast; there cannot be more
 # such words than parts. The counts of all other words are joined.
@@ -164,8 +164,7 @@ def train_masked_model(docs: DataFrame, training: Training = Training()) -> Mask
     The same files in the same partitions give the same model. Only ``text`` is read: null and empty
     texts add nothing, repeated rows count again, and an empty table gives an untrained model.
     """
-    with Scratch(docs.sparkSession, "word-counts") as scratch:
-        word_counts = scratch.keep(_count_words(docs))
+    word_counts = stored(_count_words(docs), "word-counts")
     lexicon = _lexicon(word_counts, training)
     network = WindowNetwork(_EDGE + 1 + training.embedded_words, len(lexicon.class_totals), training.reach)
     weights = network.initial_weights(training.seed)
