@@ -165,7 +165,8 @@ def test_manual_loads_can_be_merged_in_any_order_and_twice(spark, untidy_dir, ou
     for loaded in ("2026-11-04..2026-11-05", "2026-11-06..", "..2026-11-04"):
         table = spend.manual_spend_upsert(spark, untidy_dir, output, loaded=Period.parse(loaded))
     assert_matches_sql(table, definition("manual_spend_upsert"), untidy_dir)
-    assert {row.motivo for row in read_published(spark, f"{output}/rejected").collect()} == {"sin llave", "en conflicto"}
+    rejected = read_published(spark, f"{output}/rejected")
+    assert {row.motivo for row in rejected.collect()} == {"sin llave", "en conflicto"}
 
 
 def test_rejects_of_earlier_runs_stay_and_an_unchanged_rerun_writes_nothing(spark, tables, output):

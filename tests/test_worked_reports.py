@@ -207,3 +207,24 @@ def test_experiment_views_by_week_and_to_date(frame):
     check(running, "fecha cpql_acumulado", (december(6), None), (december(7), 40.0), (december(13), 30.0))
     check(experiment.drop_learning_period(daily, None, 7), "fecha", (december(13),))
     assert experiment.drop_learning_period(daily, december(7), 7).isEmpty()
+
+
+def test_the_web_extract_counts_prices_per_deal_and_leads_once(spark, tables):
+    leads = [lead(1, tag="FB_a", fecha_primer_asignacion=december(11)), lead(2, tag="FB_a"), lead(3, tag="FB_a")]
+    deals = [{"nid": 2, "ask_price": 1.0}, {"nid": 3, "ask_price": 1.0}, {"nid": 3}]
+    data = tables(leads=[*leads, lead(4, tag="FB_a", fuente_id=rules.LEAD_FORMS)], deals=deals)
+    columns = "total_leads leads_with_price leads_without_price pct_without_price sin_precio_asignados"
+    check(REPORTS["missing_price_web"](spark, data), columns, (3, 2, 2, 66.67, 1))
+
+
+def test_a_sub_source_costs_the_ratio_of_its_campaigns_sums(spark, tables):
+    data = tables(
+        leads=[lead(nid, tag=tag) for nid, tag in enumerate("abbb")],
+        ad_spend=[spent(december(10), campaign, 30.0) for campaign in "ab"],
+        campaign_dict=[entry(tag, mkt_platform="Google", mkt_channel_medium="WEB Paid") for tag in "ab"],
+    )
+    check(
+        REPORTS["source_breakdown"](spark, data),
+        "nivel cmp cre cp_lead",
+        *[("subfuente", None, 4, 15.0), ("campana", "a", 1, 30.0), ("campana", "b", 3, 10.0)],
+    )
