@@ -4,9 +4,11 @@
 2. A node with more subsets of its own than it can differ by has no partner. Most nodes end here.
 3. The rest index their subsets and one-deletion neighbourhoods, and each spends its units on the
    segments whose index lists are shortest.
-4. Nodes are packed into blocks of bounded size, likely partners together, and probes meet the index
-   block by block. A group of near copies thus gives pairs of blocks, never rows for pairs of texts.
-5. A task verifies the candidates of two blocks exactly, and returns one link and a count per node.
+4. Likely partners form a *family*. In a large one, the nodes within half the allowed distance of its
+   consensus are its *core*. Jaccard distance is a metric, so they all link, and are only counted.
+5. Nodes are packed into blocks of bounded size, and probes meet the index block by block, except
+   within a core. This gives pairs of blocks, never rows for pairs of texts.
+6. A task verifies the candidates of two blocks exactly, and returns one link and a count per node.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from funnelworks.llm.arrays import Ragged, record
 from funnelworks.llm.documents import KEY, NULL_ID, SPREAD_BY_DOCUMENT, attach, keyed
 from funnelworks.llm.segments import ENTRIES, VISITS, Partitioning
-from funnelworks.llm.shingles import intersection_sizes, shingle_hashes, shingle_ids
+from funnelworks.llm.shingles import consensus_overlap, intersection_sizes, shingle_hashes, shingle_ids
 from funnelworks.llm.workers import column_function, map_batches
 from funnelworks.operators.graph import connected_roots
 from funnelworks.operators.joins import hot_buckets, lookup_join
@@ -36,9 +38,14 @@ _SET_OVERHEAD = 128
 # A fixed share of any band has no token in a given segment, so that list is the last resort.
 _BLANK_PENALTY = 1e9
 
+# A family's consensus is the shingles that most of this many members have, which outvotes each one's own edits.
+_VOTERS = 5
+_NO_CORE = -1
+
 _TEXT = "coalesce(text, '')"
 _DIGEST = f"unhex(sha2({_TEXT}, 256))"
 _SPREAD_BY_NODE = {"salt": "hash(node)", "rows_per_slice": 64}
+_SPREAD_BY_BLOCK = {"salt": "hash(block)", "rows_per_slice": 16}
 
 
 def _nodes(docs: DataFrame, width: int, partitioning: Partitioning) -> DataFrame:
@@ -110,25 +117,65 @@ def _probes(index: DataFrame) -> DataFrame:
     return ranked.where("rank > spare_units AND length > 0").select("node", "signature", "deletion")
 
 
-def _blocks(index: DataFrame, contenders: DataFrame, block_shingles: int, scratch: Scratch) -> DataFrame:
-    """The ``block`` of each indexed node. Nodes whose lists are mostly led by the same node are packed together."""
+def _families(index: DataFrame, contenders: DataFrame) -> DataFrame:
+    """The ``family`` of each indexed node: the node that leads most of its lists."""
     lead = F.mode(F.expr("IF(blank, NULL, lead)"), deterministic=True)
     families = aggregate(index, ["node"], family=F.coalesce(lead, "node"))
-    members = scratch.store(families.join(contenders.select("node", "n_shingles"), "node"))
-    sizes = aggregate(members, ["family"], n_blocks=f"ceil(sum(n_shingles + {_SET_OVERHEAD}) / {block_shingles})")
-    placed = lookup_join(members, scratch.store(sizes.where("n_blocks > 1")), ["family"], **_SPREAD_BY_NODE)
-    return scratch.store(project(placed, "node", block="xxhash64(family, pmod(xxhash64(node), coalesce(n_blocks, 1)))"))
+    return families.join(contenders.select("node", "n_shingles", "copies"), "node")
+
+
+def _packed(members: DataFrame, group: list[str], block_shingles: int, scratch: Scratch) -> DataFrame:
+    """Deal each group's members into blocks. Adds their ``block``, and whether the group is ``large``: has several."""
+    sizes = aggregate(members, group, n_blocks=f"ceil(sum(n_shingles + {_SET_OVERHEAD}) / {block_shingles})")
+    sized = lookup_join(members, scratch.store(sizes.where("n_blocks > 1")), group, **_SPREAD_BY_NODE)
+    block = F.xxhash64(*group, F.expr("pmod(xxhash64(node), coalesce(n_blocks, 1))"))
+    return scratch.store(derive(sized, block=block, large="n_blocks IS NOT NULL").drop("n_blocks"))
+
+
+def _cores(members: DataFrame, texts: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The packed members that lie within half the allowed distance of their family's consensus, with their ``core``."""
+
+    def near_consensus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for voters, block in zip(batch["voters"], batch["members"]):
+                rows = pa.RecordBatch.from_struct_array(block.values)
+                common, united = consensus_overlap(rows["text"], voters.values, width)
+                yield rows.drop_columns("text").filter(200 * common >= (100 + percent) * united)
+
+    drawn = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_VOTERS)))
+    chosen = aggregate(members, ["family"], nodes=drawn).selectExpr("family", "explode(nodes) AS node")
+    voters = scratch.store(aggregate(chosen.join(texts, "node"), ["family"], voters="collect_list(text)"))
+    blocks = members.select("family", "block").distinct()
+    ballots = lookup_join(blocks, voters, ["family"], "inner", **_SPREAD_BY_BLOCK)
+    filled = aggregate(
+        members.join(texts, "node"), ["block"], members="collect_list(struct(node, family AS core, copies, text))"
+    )
+    judged = filled.join(ballots, "block").select("voters", "members")
+    return scratch.store(map_batches(judged, near_consensus, "node bigint, core bigint, copies bigint"))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Per node of a core: the core's smallest node, and its ``n_links`` to the others there."""
+    totals = aggregate(cores, ["core"], root="min(node)", n_rows="sum(copies)")
+    counted = lookup_join(cores, totals, ["core"], "inner", **_SPREAD_BY_NODE)
+    return project(counted, "node", "root", n_links="n_rows - copies")
 
 
 def _candidates(index: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each pair of blocks (``low``, ``high``), the nodes of either that a probe brings together with the other."""
+    """For each pair of blocks (``low``, ``high``), the nodes of either that a probe brings together with the other.
+
+    A list is divided by core. A probe picks its parts before it meets their blocks, and passes over its own core.
+    """
     list_key = ["signature", "deletion"]
     asking, listed = (
-        aggregate(side.join(blocks, "node"), [*list_key, "block"], nodes="array_sort(collect_list(node))")
+        aggregate(side.join(blocks, "node"), [*list_key, "core", "block"], nodes="array_sort(collect_list(node))")
         for side in (_probes(index), index)
     )
-    found = project(listed, *list_key, other_block="block", others="nodes")
-    met = lookup_join(scratch.store(asking), found, list_key, "inner", salt="hash(block)", rows_per_slice=16)
+    found = scratch.store(project(listed, *list_key, part="core", other_block="block", others="nodes"))
+    parts = found.select(*list_key, "part").distinct()
+    offered = lookup_join(scratch.store(asking), parts, list_key, "inner", **_SPREAD_BY_BLOCK)
+    picked = scratch.store(offered.where(f"part <> core OR core = {_NO_CORE}"))
+    met = lookup_join(picked, found, [*list_key, "part"], "inner", **_SPREAD_BY_BLOCK)
     pairs = aggregate(
         met.where("nodes <> others OR size(nodes) > 1"),
         ["least(block, other_block) AS low", "greatest(block, other_block) AS high"],
@@ -175,6 +222,19 @@ def _verified_links(candidates: DataFrame, width: int, percent: int) -> DataFram
     return map_batches(packed, verify_blocks, "node bigint, root bigint, n_links bigint")
 
 
+def _links(contenders: DataFrame, width: int, percent: int, block_shingles: int, scratch: Scratch) -> DataFrame:
+    """The links within cores and the verified ones, each counted once. The index is removed when they are stored."""
+    with Scratch(contenders.sparkSession, "jaccard-index") as steps:
+        index = _index(contenders, width, Partitioning(percent), steps)
+        members, texts = steps.store(_families(index, contenders)), contenders.select("node", "text")
+        large = _packed(members, ["family"], block_shingles, steps).where("large")
+        cores = _cores(large, texts, width, percent, steps)
+        divided = members.join(cores.drop("copies"), "node", "left").fillna({"core": _NO_CORE})
+        blocks = _packed(divided, ["family", "core"], block_shingles, steps).select("node", "core", "block", "copies")
+        candidates = _candidates(index, blocks, steps).join(texts.join(blocks, "node"), "node")
+        return scratch.store(_verified_links(candidates, width, percent).unionByName(_core_links(cores)))
+
+
 def _classes(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """Per text ``digest``: its set's size, its links, and the ``leader`` of its component, a document and digest."""
     roots = connected_roots(links.where("node > root").select("node", "root").distinct())
@@ -196,15 +256,12 @@ def _join(docs: DataFrame, width: int, percent: int, block_shingles: int) -> Dat
     """Per document ``KEY``: ``n_shingles``, ``component_id``, ``n_links`` and whether it ``leads`` its component."""
     if width < 1 or percent not in range(1, 101):
         raise ValueError("a shingle needs at least one word, and the similarity is a whole percentage from 1 to 100")
-    partitioning = Partitioning(int(percent))
+    percent = int(percent)
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        segmented = scratch.store(_nodes(docs, width, partitioning))
+        segmented = scratch.store(_nodes(docs, width, Partitioning(percent)))
         contenders, nodes = _contenders(segmented, scratch), scratch.store(segmented.drop("text", "visits"))
         scratch.release(segmented)
-        index = _index(contenders, width, partitioning, scratch)
-        blocks = _blocks(index, contenders, block_shingles, scratch)
-        candidates = _candidates(index, blocks, scratch).join(contenders.join(blocks, "node"), "node")
-        classes = _classes(nodes, scratch.store(_verified_links(candidates, width, percent)), scratch)
+        classes = _classes(nodes, _links(contenders, width, percent, block_shingles, scratch), scratch)
         hot = hot_buckets(nodes, ["digest"], "copies", SPREAD_BY_DOCUMENT["rows_per_slice"])
         rows = lookup_join(keyed(docs, digest=_DIGEST).distinct(), classes, ["digest"], hot=hot, **SPREAD_BY_DOCUMENT)
         described = project(
@@ -234,8 +291,9 @@ def link_similar(
     Repeated rows link to each other. Texts of any length are read whole. The new columns replace
     any of the same name. An empty table gives no rows.
 
-    Exact copies cost linear work. Distinct near copies of one text must all be compared to count
-    their links; that work is quadratic, and is dealt out in pairs of ``block_shingles`` shingles.
+    Exact copies cost linear work, and so do near copies within half the allowed distance of their
+    common original. Each looser copy is compared with its whole group, in pairs of blocks of
+    ``block_shingles`` shingles.
     """
     return attach(docs, _join(docs, shingle_words, min_percent, block_shingles).drop("leads"))
 

@@ -38,6 +38,15 @@ def shingle_ids(text: pa.Array, width: int) -> Ragged:
     return _distinct(starts.holding(tuple_ids(*(ids.values[starts.values + place] for place in range(width)))))
 
 
+def consensus_overlap(text: pa.Array, voters: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The exact sizes of each text's intersection and union with the shingles that most of the ``voters`` have."""
+    sets = shingle_ids(pa.concat_arrays([voters, text]), width)
+    shingles, votes = np.unique(sets.values[: sets.offsets[len(voters)]], return_counts=True)
+    consensus = shingles[2 * votes > len(voters)]
+    common = sets.holding(np.isin(sets.values, consensus)).sums()
+    return common[len(voters) :], (sets.lengths + len(consensus) - common)[len(voters) :]
+
+
 def intersection_sizes(left: Ragged, right: Ragged) -> np.ndarray:
     """The number of ids that each left set shares with each right set, as a product of incidence matrices."""
     distinct, column = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)

@@ -76,7 +76,9 @@ def test_odd_rows_ties_and_short_texts(spark):
     assert_exact(spark, rows + ODD_ROWS, 3, 90)
 
 
-def test_a_large_group_of_near_copies_is_verified_in_blocks(without_broadcast, monkeypatch):
+@pytest.fixture
+def verified_sizes(monkeypatch):
+    """Fills with the number of texts in each pair of blocks that is verified."""
     sizes, verify = [], jaccard_join._verified_links
 
     def watched(candidates, *others):
@@ -84,11 +86,34 @@ def test_a_large_group_of_near_copies_is_verified_in_blocks(without_broadcast, m
         return verify(candidates, *others)
 
     monkeypatch.setattr(jaccard_join, "_verified_links", watched)
+    return sizes
+
+
+def edited(words, seed, n_edits):
+    places = random.Random(seed).sample(range(len(words)), n_edits)
+    return " ".join(f"edit{seed}.{place}" if place in places else word for place, word in enumerate(words))
+
+
+def test_a_large_group_of_near_copies_is_verified_in_blocks(without_broadcast, verified_sizes):
     words = prose(1, 110).split()
     near = [(n, " ".join([*words[: n % 110], f"edit{n}", *words[n % 110 + 1 :]])) for n in range(300)]
     exact = [(n, prose(2, 40)) for n in range(300, 500)]
     assert_exact(without_broadcast, near + exact, 3, 90, block_shingles=20_000)
-    assert max(sizes) < 200 and sum(sizes) <= 4 * len(near)
+    assert max(verified_sizes) < 200 and sum(verified_sizes) <= 4 * len(near)
+
+
+def test_close_copies_are_counted_without_comparing_them(without_broadcast, verified_sizes):
+    words = prose(1, 200).split()
+    close = [(n, edited(words, n % 350, 1)) for n in range(400)]
+    assert_exact(without_broadcast, close, 3, 90, block_shingles=3000)
+    assert sum(verified_sizes) < len(close)
+
+
+def test_copies_in_and_around_a_core_keep_exactly_their_links(spark):
+    # Five edits of 95 words lie just on the core's edge, and two such texts just link.
+    words = [f"w{number}" for number in range(95)]
+    rows = [(n, edited(words, n % 230, n % 230 % 14)) for n in range(260)]
+    assert_exact(spark, rows, 1, 80, block_shingles=4000)
 
 
 def test_one_row_of_each_group_stays(spark):
