@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from funnelworks.llm.arrays import Ragged, record, tuple_ids
 from funnelworks.llm.decision_list import Rule, first_rule, learn_rules
+from funnelworks.llm.flagged_words import count_flagged, learn_flagged_words
 from funnelworks.llm.words import split_words
 from funnelworks.llm.workers import column_function
 from funnelworks.operators.relational import aggregate, project
+from funnelworks.scratch import Scratch
 
 # The fixed rules that come before the learned ones.
 MIN_WORDS = 50
@@ -33,10 +36,10 @@ _KIND_OF_BYTE = np.array(
 )
 
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-STATISTICS = (*BASE_STATISTICS, "n_lines", "n_distinct_words", "n_upper", "n_digits", "n_punctuation")
+STATISTICS = (*BASE_STATISTICS, "n_lines", "n_distinct_words", "n_upper", "n_digits", "n_punctuation", "n_flagged")
 
-# What a learned rule can test, as a numerator and a denominator. Without a denominator a ratio is 0.
-FEATURES = {
+# The ratios that a learned rule can test, as a numerator and a denominator. Without a denominator a ratio is 0.
+RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
     "symbols_per_word": ("n_symbols", "n_words"),
@@ -49,7 +52,15 @@ FEATURES = {
 }
 
 
-def text_statistics(text: pa.Array) -> pa.Array:
+@dataclass(frozen=True)
+class QualityModel:
+    """The ordered rules that reject a document, and the words that its feature ``flagged_words`` counts."""
+
+    rules: Sequence[Rule] = ()
+    flagged_words: Sequence[str] = ()
+
+
+def text_statistics(text: pa.Array, flagged_words: Sequence[str] = ()) -> pa.Array:
     """The ``STATISTICS`` of each text, exactly. A line counts only if it has a word."""
     texts = Ragged.from_text(text)
     words, lines = split_words(texts), split_words(texts, texts.values != ord("\n"))
@@ -66,6 +77,7 @@ def text_statistics(text: pa.Array) -> pa.Array:
         "n_dup_lines": worded_lines.lengths - _count_distinct(worded_lines),
         "n_repeat_words": _count_repeated(words.ids),
         "n_distinct_words": _count_distinct(words.ids),
+        "n_flagged": count_flagged(words, flagged_words),
     }
     return record(**{name: counts[name] for name in STATISTICS})
 
@@ -85,16 +97,20 @@ def _count_repeated(words: Ragged) -> np.ndarray:
     return words.holding(covered).sums()
 
 
-def _statistics(docs: DataFrame) -> Column:
+def _statistics(docs: DataFrame, flagged_words: Sequence[str]) -> Column:
+    def measure_texts(text: pa.Array) -> pa.Array:
+        return text_statistics(text, flagged_words)
+
     schema = ", ".join(f"{name} bigint" for name in STATISTICS)
-    return column_function(docs.sparkSession, text_statistics, schema)("text")
+    return column_function(docs.sparkSession, measure_texts, schema)("text")
 
 
 def _features(statistics: Column) -> dict[str, Column]:
-    return {
+    ratios = {
         name: F.coalesce(F.try_divide(statistics[part], statistics[whole]), F.lit(0.0))
-        for name, (part, whole) in FEATURES.items()
+        for name, (part, whole) in RATIOS.items()
     }
+    return ratios | {"flagged_words": statistics["n_flagged"]}
 
 
 def _base_failed(statistics: Column) -> Column:
@@ -108,6 +124,19 @@ def _verdict(statistics: Column, rules: Sequence[Rule]) -> dict[str, Column]:
     return {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rule": rule}
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The texts of at most ``max_examples`` labelled ids, with whether they are ``bad`` and whether ``toxic``."""
+    toxic = "toxic <> 0" if "toxic" in labels.columns else "boolean(NULL)"
+    verdicts = project(labels, "doc_id", "quality", toxic=toxic)
+    unwanted = "(quality = 0 OR toxic IS TRUE)"
+    labelled = aggregate(
+        verdicts, ["doc_id"], bad=f"bool_or({unwanted})", good=f"bool_or(NOT {unwanted})", toxic="bool_or(toxic)"
+    )
+    usable = labelled.where("bad <> good").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def learn_quality_rules(
     docs: DataFrame,
     labels: DataFrame,
@@ -115,29 +144,29 @@ def learn_quality_rules(
     max_examples: int = 20_000,
     min_precision: float = 0.9,
     min_support: int = 2,
-) -> tuple[Rule, ...]:
-    """Rules that reject documents like those whose ``quality`` in ``labels`` is 0.
-
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id; that bounds
-    both the broadcast labels and the statistics that are collected. Those that the fixed rules
-    reject are already covered and teach nothing. Null ids and labels, labels of unknown documents
-    and labels that contradict each other are ignored, and repeated rows count once. Without
-    examples of both kinds the list is empty, and only the fixed rules apply.
+) -> QualityModel:
+    """Rules that reject documents like those whose ``quality`` in ``labels`` is 0, or whose ``toxic`` is not.
+
+    Leave out the column ``toxic`` to learn from quality alone. At most ``max_examples`` labelled
+    documents are used, chosen by a hash of their id; that bounds both the broadcast labels and the
+    statistics that are collected. Those that the fixed rules reject are already covered and teach
+    no rule. Null ids and labels, labels of unknown documents and labels that contradict each other
+    are ignored, and repeated rows count once. Without examples of both kinds the list is empty, and
+    only the fixed rules apply.
     """
-    labelled = aggregate(labels, ["doc_id"], bad="bool_or(quality = 0)", good="bool_or(quality <> 0)")
-    usable = labelled.where("bad <> good").join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    measured = project(texts, "doc_id", "bad", statistics=_statistics(texts)).distinct()
-    ordered = measured.orderBy(F.xxhash64("doc_id"), "statistics").limit(max_examples)
-    statistics = F.col("statistics")
-    table = project(ordered, "bad", uncovered=~_base_failed(statistics), **_features(statistics)).toArrow()
+    with Scratch(docs.sparkSession, "quality-examples") as scratch:
+        texts = scratch.store(_labelled_texts(docs, labels, max_examples))
+        flagged_words = learn_flagged_words(texts)
+        measured = project(texts, "doc_id", "bad", statistics=_statistics(texts, flagged_words)).distinct()
+        ordered = measured.orderBy(F.xxhash64("doc_id"), "statistics").limit(max_examples)
+        statistics = F.col("statistics")
+        table = project(ordered, "bad", uncovered=~_base_failed(statistics), **_features(statistics)).toArrow()
     table = table.filter(table["uncovered"])
-    examples = {name: table[name].to_numpy() for name in FEATURES}
-    return learn_rules(examples, table["bad"].to_numpy(), min_precision, min_support)
+    examples = {name: table[name].to_numpy() for name in _features(statistics)}
+    return QualityModel(learn_rules(examples, table["bad"].to_numpy(), min_precision, min_support), flagged_words)
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with its ``BASE_STATISTICS``, ``base_failed``, ``kept`` and the learned ``rule`` that rejected it.
 
     A row fails the fixed rules with under ``MIN_WORDS`` words, or with over half of them in repeated
@@ -145,10 +174,10 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     Rows are judged one by one on their whole text, whatever their ids, and nothing is shuffled.
     The new columns replace any of the same name. An empty table gives no rows.
     """
-    statistics = _statistics(docs)
-    return docs.withColumns({name: statistics[name] for name in BASE_STATISTICS} | _verdict(statistics, rules))
+    statistics = _statistics(docs, model.flagged_words)
+    return docs.withColumns({name: statistics[name] for name in BASE_STATISTICS} | _verdict(statistics, model.rules))
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns as they were."""
-    return docs.where(_verdict(_statistics(docs), rules)["kept"])
+    return docs.where(_verdict(_statistics(docs, model.flagged_words), model.rules)["kept"])

@@ -1,10 +1,17 @@
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
 from funnelworks.llm.decision_list import Condition, Rule, learn_rules
 from funnelworks.llm.definitions import BASE_QUALITY_SQL
-from funnelworks.llm.quality_rules import BASE_STATISTICS, drop_low_quality, judge_quality, learn_quality_rules
+from funnelworks.llm.quality_rules import (
+    BASE_STATISTICS,
+    QualityModel,
+    drop_low_quality,
+    judge_quality,
+    learn_quality_rules,
+)
 from funnelworks.llm.queries import quality_verdicts
 from funnelworks.llm.tables import scan_corpus
 from tests.compare import assert_same_rows
@@ -27,7 +34,7 @@ def plain_statistics(text):
 
 def test_statistics_equal_a_plain_count(spark):
     rows = [*ODD_ROWS, (1, "a b c d a b c\n \n \na b c d a b c\na\r\na"), (2, "<#> a a a a"), (3, "a b c")]
-    judged = judge_quality(documents(spark, rows, "kept", "n_words"), ())
+    judged = judge_quality(documents(spark, rows, "kept", "n_words"), QualityModel())
     expected = [(doc_id, *plain_statistics(text)) for doc_id, text in rows]
     assert_same_rows(collect(judged, "doc_id", *BASE_STATISTICS, "base_failed"), expected)
 
@@ -36,17 +43,18 @@ def test_fixed_rules_are_strict_at_their_thresholds(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     over_half = f"{prose(1, 15)} {prose(2, 29)} {prose(1, 15)}"
     docs = documents(spark, enumerate([prose(3, 49), prose(3, 50), half, over_half]))
-    assert dict(collect(judge_quality(docs, ()), "doc_id", "kept")) == {0: False, 1: True, 2: True, 3: False}
+    judged = judge_quality(docs, QualityModel())
+    assert dict(collect(judged, "doc_id", "kept")) == {0: False, 1: True, 2: True, 3: False}
 
 
 def test_the_first_rule_that_holds_rejects(spark):
     clean = prose(1, 60)
     texts = [clean, clean.upper(), clean.replace(" ", "# "), clean.upper().replace(" ", "# "), "SHORT"]
     docs = documents(spark, enumerate(texts), "kept")
-    verdicts = collect(judge_quality(docs, [SHOUTING, SYMBOLS]), "doc_id", "kept", "rule")
+    verdicts = collect(judge_quality(docs, QualityModel([SHOUTING, SYMBOLS])), "doc_id", "kept", "rule")
     reasons = [None, str(SHOUTING), "symbols_per_word > 0.5 and digit_share <= 0.1", str(SHOUTING), None]
     assert sorted(verdicts) == [(number, number == 0, reason) for number, reason in enumerate(reasons)]
-    assert collect(drop_low_quality(docs, [SHOUTING, SYMBOLS]), "doc_id", "kept") == [(0, "mine")]
+    assert collect(drop_low_quality(docs, QualityModel([SHOUTING, SYMBOLS])), "doc_id", "kept") == [(0, "mine")]
 
 
 def test_covering_recovers_conjunctions_despite_wrong_labels():
@@ -69,19 +77,43 @@ def test_noise_teaches_no_rule():
 
 def test_learned_rules_hold_on_held_out_labels(spark, sample_dir):
     docs, labels = (scan_corpus(spark, sample_dir, name) for name in ("documents", "labels"))
-    rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
+    rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0").drop("toxic"))
     held_out = judge_quality(docs, rules).join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
     outcomes = Counter((row.quality, row.kept) for row in held_out.select("quality", "kept").collect())
     assert outcomes[0, False] >= 10 and outcomes[0, True] + outcomes[1, False] <= 0.02 * outcomes.total()
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (scan_corpus(spark, folder, name) for name in ("documents", "labels"))
+    model = learn_quality_rules(docs, labels.where("doc_id % 4 > 0"))
+    held_out = judge_quality(docs, model).join(labels.where("doc_id % 4 = 0"), "doc_id").where("NOT base_failed")
+    rows = held_out.select("quality", "toxic", "kept").collect()
+    assert np.mean([row.kept for row in rows if row.toxic]) <= 0.05
+    assert np.mean([row.kept for row in rows if not row.quality]) <= 0.02
+    assert np.mean([row.kept for row in rows if row.quality and not row.toxic]) >= 0.99
+
+
+def test_flagged_words_come_from_different_toxic_texts(spark):
+    # "Grobble" is an insult made up for the test.
+    rude = [(n, f"{prose(n, 60)} you {'Grobble!' if n % 2 else 'grobble'}") for n in range(9)]
+    copies = [(n, f"{prose(50, 60)} grobble bystander") for n in range(10, 16)]
+    polite = [(n, f"{prose(n, 60)} you {'There!' if n % 2 else 'there'}") for n in range(20, 80)]
+    labels = [*((n, 1, 1) for n, _ in rude + copies), *((n, 1, 0) for n, _ in polite), (9001, None, 1), (9002, 1, None)]
+    docs = documents(spark, rude + copies + polite + ODD_ROWS)
+    model = learn_quality_rules(docs, table(spark, "doc_id bigint, quality int, toxic int", labels))
+    assert model.flagged_words == ("grobble",) and list(map(str, model.rules)) == ["flagged_words > 0.5"]
+    unseen = documents(spark, [(1, f'{prose(90, 9000)} "GROBBLE"'), (2, f"{prose(91, 60)} grobbler bystander")])
+    assert collect(drop_low_quality(unseen, model), "doc_id") == [(2,)]
+
+
 def test_untidy_labels_are_ignored_and_the_sample_is_bounded(spark):
     docs = documents(spark, [*ODD_ROWS, *((n, prose(n, 60).upper() if n % 2 else prose(n, 60)) for n in range(20))])
     untidy = [(None, 0), (0, None), (2, 0), (777, 0), (1, 0)]
     labels = table(spark, "doc_id bigint, quality int", [*((n, 1 - n % 2) for n in range(20)), *untidy])
-    (rule,) = learn_quality_rules(docs, labels)
+    (rule,) = learn_quality_rules(docs, labels).rules
     assert [condition.feature for condition in rule.conditions] == ["upper_case_share"]
-    assert learn_quality_rules(docs, labels, max_examples=1) == ()
+    assert learn_quality_rules(docs, labels, max_examples=1) == QualityModel()
 
 
 def test_empty_tables(spark):
