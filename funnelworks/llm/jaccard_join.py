@@ -34,6 +34,7 @@ MIN_PERCENT = 80
 # A block holds about this many shingles, each set counting for some more than it has.
 BLOCK_SHINGLES = 1 << 17
 _SET_OVERHEAD = 128
+_LOAD = f"sum(n_shingles + {_SET_OVERHEAD})"
 
 # A fixed share of any band has no token in a given segment, so that list is the last resort.
 _BLANK_PENALTY = 1e9
@@ -126,14 +127,14 @@ def _families(index: DataFrame, contenders: DataFrame) -> DataFrame:
 
 def _packed(members: DataFrame, group: list[str], block_shingles: int, scratch: Scratch) -> DataFrame:
     """Deal each group's members into blocks. Adds their ``block``, and whether the group is ``large``: has several."""
-    sizes = aggregate(members, group, n_blocks=f"ceil(sum(n_shingles + {_SET_OVERHEAD}) / {block_shingles})")
+    sizes = aggregate(members, group, n_blocks=f"ceil({_LOAD} / {block_shingles})")
     sized = lookup_join(members, scratch.store(sizes.where("n_blocks > 1")), group, **_SPREAD_BY_NODE)
     block = F.xxhash64(*group, F.expr("pmod(xxhash64(node), coalesce(n_blocks, 1))"))
     return scratch.store(derive(sized, block=block, large="n_blocks IS NOT NULL").drop("n_blocks"))
 
 
-def _cores(members: DataFrame, texts: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The packed members that lie within half the allowed distance of their family's consensus, with their ``core``."""
+def _close_members(members: DataFrame, texts: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The packed members that lie within half the allowed distance of their family's consensus."""
 
     def near_consensus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,17 +149,21 @@ def _cores(members: DataFrame, texts: DataFrame, width: int, percent: int, scrat
     blocks = members.select("family", "block").distinct()
     ballots = lookup_join(blocks, voters, ["family"], "inner", **_SPREAD_BY_BLOCK)
     filled = aggregate(
-        members.join(texts, "node"), ["block"], members="collect_list(struct(node, family AS core, copies, text))"
+        members.join(texts, "node"), ["block"], members="collect_list(struct(node, family, n_shingles, copies, text))"
     )
     judged = filled.join(ballots, "block").select("voters", "members")
-    return scratch.store(map_batches(judged, near_consensus, "node bigint, core bigint, copies bigint"))
+    schema = "node bigint, family bigint, n_shingles bigint, copies bigint"
+    return scratch.store(map_batches(judged, near_consensus, schema))
 
 
-def _core_links(cores: DataFrame) -> DataFrame:
-    """Per node of a core: the core's smallest node, and its ``n_links`` to the others there."""
-    totals = aggregate(cores, ["core"], root="min(node)", n_rows="sum(copies)")
-    counted = lookup_join(cores, totals, ["core"], "inner", **_SPREAD_BY_NODE)
-    return project(counted, "node", "root", n_links="n_rows - copies")
+def _cores(close: DataFrame, block_shingles: int) -> DataFrame:
+    """Per node of a ``core``: the core's smallest node, and its ``n_links`` to the others there.
+
+    Close members that would not fill a block form no core, as setting them apart only adds pairs of blocks.
+    """
+    totals = aggregate(close, ["family"], root="min(node)", n_rows="sum(copies)", load=_LOAD)
+    counted = lookup_join(close, totals.where(f"load > {block_shingles}"), ["family"], "inner", **_SPREAD_BY_NODE)
+    return project(counted, "node", "root", n_links="n_rows - copies", core="family")
 
 
 def _candidates(index: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
@@ -228,11 +233,11 @@ def _links(contenders: DataFrame, width: int, percent: int, block_shingles: int,
         index = _index(contenders, width, Partitioning(percent), steps)
         members, texts = steps.store(_families(index, contenders)), contenders.select("node", "text")
         large = _packed(members, ["family"], block_shingles, steps).where("large")
-        cores = _cores(large, texts, width, percent, steps)
-        divided = members.join(cores.drop("copies"), "node", "left").fillna({"core": _NO_CORE})
+        cores = _cores(_close_members(large, texts, width, percent, steps), block_shingles)
+        divided = members.join(cores.select("node", "core"), "node", "left").fillna({"core": _NO_CORE})
         blocks = _packed(divided, ["family", "core"], block_shingles, steps).select("node", "core", "block", "copies")
         candidates = _candidates(index, blocks, steps).join(texts.join(blocks, "node"), "node")
-        return scratch.store(_verified_links(candidates, width, percent).unionByName(_core_links(cores)))
+        return scratch.store(_verified_links(candidates, width, percent).unionByName(cores.drop("core")))
 
 
 def _classes(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
