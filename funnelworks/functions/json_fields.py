@@ -28,9 +28,37 @@ def is_whole_json(body: Expr) -> Column:
     return F.ifnull(sealed, F.lit(False))
 
 
+def _parse_flawless(body: Column, schema: str) -> Column:
+    """The body as a struct, checked and read in one pass; null unless it is whole and fits ``schema`` throughout.
+
+    Only an outer object lets Spark report a flaw. A body could repeat that object's key to begin
+    a list of its own, so here the seal stands before it too.
+    """
+    wrapper = f"struct<listed: array<struct<_seal: string, {schema}>>, flaw: string>"
+
+    def unwrap(seal: Column) -> Column:
+        sealed = F.concat(F.lit('{"_seal": "'), seal, F.lit('"}'))
+        text = F.concat(F.lit('{"listed": ['), sealed, F.lit(","), body, F.lit(","), sealed, F.lit("]}"))
+
+        def content(parsed: Column) -> Column:
+            before, value, after = (F.get(parsed["listed"], place) for place in range(3))
+            intact = (F.size(parsed["listed"]) == 3) & (before["_seal"] == seal) & (after["_seal"] == seal)
+            return F.when(parsed["flaw"].isNull() & intact, value.dropFields("_seal"))
+
+        options = _STRICT | {"columnNameOfCorruptRecord": "flaw"}
+        return F.transform(F.array(F.from_json(text, wrapper, options)), content)[0]
+
+    return F.transform(F.array(F.sha2(body, 256)), unwrap)[0]
+
+
 def parse_whole_json(body: Expr, schema: str) -> Column:
-    """The body as a struct of ``schema`` if all of it is one valid JSON object, else null."""
-    return F.when(is_whole_json(body), F.from_json(as_column(body), f"struct<{schema}>", _STRICT))
+    """The body as a struct of ``schema`` if all of it is one valid JSON object, else null.
+
+    Only a body with a flaw is parsed again, to tell broken JSON from a value of an unexpected type.
+    """
+    body = as_column(body)
+    with_odd_values = F.when(is_whole_json(body), F.from_json(body, f"struct<{schema}>", _STRICT))
+    return F.coalesce(_parse_flawless(body, schema), with_odd_values)
 
 
 def json_field(text: Expr, name: str, kind: str = "string") -> Column:
