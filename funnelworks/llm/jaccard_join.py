Halve the shuffle of the Jaccard join (similarity_components)

Symptom: The Jaccard join shuffled 4.27 times its input: 2,173 MB written and read for 0.51 GB of documents.
Evidence: Grouping by whole text moved 556 MB, counting signatures and sending the private ones back 414 MB, and counting index entries and then joining all of them to their counts 761 MB.
Fix: Group exact copies by digest, and total each signature where its rows meet, in one shuffle (with_totals); frequent signatures still go through the salted join, and only their bucket numbers are broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 527 -> 477 s, shuffle 1.62 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 243 -> 203 MB; at 6 GB of input CPU 2848 -> 1968 s, shuffle 23.04 -> 10.71 GB, spill 3.53 -> 0.00 GB, read 31.08 -> 33.65 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 839 -> 498 MB; with hot keys, at 0.6 GB of input CPU 426 -> 438 s, shuffle 0.81 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.40 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 143 -> 136 MB.

@@ -24,7 +24,7 @@ from funnelworks.llm.segments import ENTRIES, VISITS, Partitioning
 from funnelworks.llm.shingles import consensus_overlap, intersection_sizes, shingle_hashes, shingle_ids
 from funnelworks.llm.workers import column_function, map_batches
 from funnelworks.operators.graph import connected_roots
-from funnelworks.operators.joins import hot_buckets, lookup_join
+from funnelworks.operators.joins import hot_buckets, lookup_join, with_totals
 from funnelworks.operators.relational import aggregate, derive, project
 from funnelworks.scratch import Scratch
 
@@ -49,29 +49,42 @@ _SPREAD_BY_NODE = {"salt": "hash(node)", "rows_per_slice": 64}
 _SPREAD_BY_BLOCK = {"salt": "hash(block)", "rows_per_slice": 16}
 
 
-def _nodes(docs: DataFrame, width: int, partitioning: Partitioning) -> DataFrame:
-    """One row per distinct text, with its first document, its number of ``copies`` and its ``visits``."""
+def _segmented(docs: DataFrame, width: int, partitioning: Partitioning) -> DataFrame:
+    """Every row, numbered as a ``node``, with its text's ``digest`` and ``visits``. No text is shuffled for this."""
 
     def segment_sets(text: pa.Array) -> pa.Array:
-        sets = shingle_hashes(text, width)
-        return record(n_shingles=sets.lengths, visits=partitioning.visits(sets))
+        distinct = text.dictionary_encode()
+        sets = shingle_hashes(distinct.dictionary, width)
+        return record(n_shingles=sets.lengths, visits=partitioning.visits(sets)).take(distinct.indices)
 
     segmented = column_function(docs.sparkSession, segment_sets, f"n_shingles bigint, visits {VISITS}")
-    texts = aggregate(keyed(docs, text=_TEXT), ["text"], doc="min(doc)", copies="count(*)")
-    described = derive(texts, digest=_DIGEST, described=segmented("text"))
-    return project(described, "* EXCEPT (described)", "described.*", node="monotonically_increasing_id()")
-
-
-def _contenders(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes that may have a partner, with the ``bands`` in which they may."""
-    visits = nodes.selectExpr("node", "inline(visits)")
-    subsets = visits.selectExpr("node", "band", "explode(signatures) AS signature")
-    owners = aggregate(subsets, ["signature"], n_nodes="count(*)", node="min(node)", band="min(band)")
-    private = aggregate(owners.where("n_nodes = 1"), ["node", "band"], n_private="count(*)")
-    open_visits = visits.join(private, ["node", "band"], "left").where("coalesce(n_private, 0) <= max_distance")
+    described = derive(keyed(docs, text=_TEXT), digest=_DIGEST, described=segmented("text"))
+    return project(described, "* EXCEPT (version, described)", "described.*", node="monotonically_increasing_id()")
+
+
+def _nodes(rows: DataFrame) -> DataFrame:
+    """One row per distinct text, with its first ``node``, its first document and its number of ``copies``."""
+    return aggregate(rows, ["digest", "n_shingles"], node="min(node)", doc="min(doc)", copies="count(*)")
+
+
+def _contenders(rows: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes that may have a partner, with the ``bands`` in which they may.
+
+    All copies of a text have its subsets, so it shares a subset only if more rows have it than those.
+    """
+    visits = rows.selectExpr("node", "inline(visits)")
+    subsets = visits.selectExpr("explode(signatures) AS signature", "node", "band")
+    repeated = with_totals(subsets, "signature", n_rows="count(*)").where("n_rows > 1")
+    tallies = aggregate(repeated, ["node", "band", "n_rows"], n_subsets="count(*)")
+    needs = project(visits, "node", "band", needed="size(signatures) - max_distance")
+    judged = aggregate(
+        needs.join(nodes.select("node", "copies"), "node").join(tallies, ["node", "band"], "left"),
+        ["node", "copies", "band", "needed"],
+        n_shared="sum(IF(n_rows > copies, n_subsets, 0))",
+    )
     # Stored apart, so that the signatures' shuffle is freed before the texts are shuffled.
-    bands = scratch.store(aggregate(open_visits, ["node"], bands="collect_list(band)"))
-    return scratch.store(nodes.select("node", "text", "n_shingles", "copies").join(bands, "node"))
+    bands = scratch.store(aggregate(judged.where("n_shared >= needed"), ["node", "copies"], bands="collect_list(band)"))
+    return scratch.store(rows.select("node", "text", "n_shingles").join(bands, "node"))
 
 
 def _index(contenders: DataFrame, width: int, partitioning: Partitioning, scratch: Scratch) -> DataFrame:
@@ -84,13 +97,11 @@ def _index(contenders: DataFrame, width: int, partitioning: Partitioning, scratc
             yield partitioning.entries(batch["node"].to_numpy()[bands.rows], sets, bands.values)
 
     entries = scratch.store(map_batches(contenders.select("node", "text", "bands"), index_entries, ENTRIES))
-    counted = aggregate(
-        entries, ["signature"], n_whole="count_if(NOT deletion)", n_deleted="count_if(deletion)", lead="min(node)"
+    listed = with_totals(
+        entries, "signature", n_whole="count_if(NOT deletion)", n_deleted="count_if(deletion)", lead="min(node)"
     )
-    lists = scratch.store(counted.where("n_whole > 0 AND n_whole + n_deleted > 1"))
-    hot = hot_buckets(lists, ["signature"], "n_whole + n_deleted")
-    index = scratch.store(lookup_join(entries, lists, ["signature"], "inner", hot=hot, **_SPREAD_BY_NODE))
-    scratch.release(entries, lists)
+    index = scratch.store(listed.where("n_whole > 0 AND n_whole + n_deleted > 1"))
+    scratch.release(entries)
     return index
 
 
@@ -263,8 +274,9 @@ def _join(docs: DataFrame, width: int, percent: int, block_shingles: int) -> Dat
         raise ValueError("a shingle needs at least one word, and the similarity is a whole percentage from 1 to 100")
     percent = int(percent)
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        segmented = scratch.store(_nodes(docs, width, Partitioning(percent)))
-        contenders, nodes = _contenders(segmented, scratch), scratch.store(segmented.drop("text", "visits"))
+        segmented = scratch.store(_segmented(docs, width, Partitioning(percent)))
+        nodes = scratch.store(_nodes(segmented))
+        contenders = _contenders(segmented, nodes, scratch)
         scratch.release(segmented)
         classes = _classes(nodes, _links(contenders, width, percent, block_shingles, scratch), scratch)
         hot = hot_buckets(nodes, ["digest"], "copies", SPREAD_BY_DOCUMENT["rows_per_slice"])

@@ -20,7 +20,7 @@ from funnelworks.llm.arrays import Ragged, mix, record
 _BAND_TOPS = np.ceil(4 * 1.5 ** np.arange(56)).astype(np.int64)
 
 VISITS = "array<struct<band: bigint, max_distance: bigint, signatures: array<bigint>>>"
-ENTRIES = "node bigint, segment int, signature bigint, deletion boolean, blank boolean, spare_units int"
+ENTRIES = "node bigint, signature bigint, segment int, deletion boolean, blank boolean, spare_units int"
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ class Partitioning:
         spare = 2 * whole.lengths - self._max_distance(sets.lengths, sets.lengths) - 1
         columns = {
             "node": nodes[owner],
-            "segment": whole.places()[subset].astype(np.int32),
             "signature": np.append(whole.values, whole.values[of_token] - sets.values).view(np.int64),
+            "segment": whole.places()[subset].astype(np.int32),
             "deletion": deletion,
             "blank": subsets.sizes[subset] - deletion == 0,
             "spare_units": pa.array(spare[owner].astype(np.int32), mask=(bands != _band_of(sets.lengths))[owner]),

@@ -75,6 +75,30 @@ def _bucket_count(df: DataFrame) -> int:
     return min(max(MIN_BUCKETS, 4 * shuffle_partitions(df)), MAX_BUCKETS)
 
 
+def split_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, which a task can take whole, and the rows of the overfull ``hot_buckets``.
+
+    Only the numbers of those buckets are broadcast. If there are none, Spark skips all work on the second part.
+    """
+    overfull = hot.selectExpr("posexplode(slices) AS (_bucket, _slices)").where("_slices > 1")
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_bucket_count(df))).cast("int")
+    # A bucket that cannot be null adds no filter to the scan, so both parts can share an earlier shuffle.
+    marked = derive(df, _bucket=F.coalesce(bucket, F.lit(0))).join(F.broadcast(overfull), "_bucket", "left")
+    return marked.where("_slices IS NULL").select(df.columns), marked.where("_slices IS NOT NULL").select(df.columns)
+
+
+def with_totals(df: DataFrame, key: str, /, **totals: str) -> DataFrame:
+    """Add to each row the ``totals`` over all rows of its ``key``, which must not be null.
+
+    Ordinary keys take a window, and so one shuffle. Frequent ones are aggregated and joined back in
+    slices. A first pass tells them apart, so the rows must be the same each time they are read.
+    """
+    hot = hot_buckets(df, [key])
+    ordinary, frequent = split_hot(df, [key], hot)
+    windowed = derive(ordinary, **{name: f"{total} OVER (PARTITION BY {key})" for name, total in totals.items()})
+    return windowed.unionByName(lookup_join(frequent, aggregate(frequent, [key], **totals), [key], hot=hot))
+
+
 def restrict_to(df: DataFrame, members: DataFrame, keys: Sequence[str], **salting: Any) -> DataFrame:
     """The rows whose key occurs in ``members``."""
     return lookup_join(df, members.select(*keys).distinct(), keys, "left_semi", **salting)

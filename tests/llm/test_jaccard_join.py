@@ -9,6 +9,7 @@ from funnelworks.llm.jaccard_join import drop_near_duplicates, link_similar
 from funnelworks.llm.queries import similarity_components
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_matches_statement, collect, documents, prose, words_of
+from tests.measure import rows_moved
 
 
 def plain_join(rows, width, percent):
@@ -116,6 +117,24 @@ def test_copies_in_and_around_a_core_keep_exactly_their_links(spark):
     assert_exact(spark, rows, 1, 80, block_shingles=4000)
 
 
+def test_texts_are_not_shuffled_to_find_their_exact_copies(spark, frame, tmp_path):
+    # Made-up words that do not compress.
+    draw = random.Random(1)
+    texts = [" ".join(draw.randbytes(20).hex() for _ in range(300)) for _ in range(200)]
+    docs = frame("doc_id bigint, text string", *enumerate(texts * 2))
+    with rows_moved(spark, tmp_path / "log") as moved:
+        linked = link_similar(docs).select("doc_id", "component_id", "n_links").collect()
+    assert_same_rows(linked, [(n, n % 200, 1) for n in range(400)])
+    assert moved["shuffled_bytes"] < sum(map(len, texts)) / 2
+
+
+def test_exact_copies_keep_their_near_partners_and_odd_ids(without_broadcast):
+    text, lone = prose(1, 100), prose(2, 100)
+    near = [*[(4, text)] * 2, (None, text), *[(3, f"{text} more")] * 3, (4, text.upper())]
+    blank = [(7, None), (7, None), (None, None), (8, ""), (9, " ")]
+    assert_exact(without_broadcast, [*near, (None, lone), (None, lone), (3, prose(3, 100)), *blank], 3, 90)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (7, prose(1, 50)), (8, ""), (9, "")]

@@ -12,12 +12,16 @@ _METRICS = {
     "read": ("Input Metrics", "Records Read"),
     "written": ("Output Metrics", "Records Written"),
     "shuffled": ("Shuffle Write Metrics", "Shuffle Records Written"),
+    "shuffled_bytes": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
 }
 
 
 @contextmanager
 def rows_moved(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
-    """Gives a counter that holds, once the block ends, the rows ``read``, ``written`` and ``shuffled`` in it."""
+    """Gives a counter of the block's rows ``read``, ``written`` and ``shuffled``, and of its ``shuffled_bytes``.
+
+    It is filled when the block ends.
+    """
     folder.mkdir()
     jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")

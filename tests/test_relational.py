@@ -12,6 +12,7 @@ from funnelworks.operators.relational import snapshot_diff
 from funnelworks.operators.series import densify_daily
 from funnelworks.periods import Period
 from tests.compare import assert_same_rows
+from tests.measure import rows_moved
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -52,6 +53,18 @@ def test_only_a_small_input_is_shuffled_to_fill_the_cores(spark):
     assert spread.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("n_hot", [0, 3000])
+def test_totals_take_one_shuffle_and_a_hot_key_is_spread(without_broadcast, tmp_path, n_hot):
+    rows = without_broadcast.range(-n_hot, 60_000, numPartitions=2).selectExpr("id", "IF(id < 0, -1, id div 3) AS key")
+    with rows_moved(without_broadcast, tmp_path / "log") as moved:
+        totals = joins.with_totals(rows, "key", n="count(*)", low="min(id)").collect()
+    expected = [(n, -1, n_hot, -n_hot) if n < 0 else (n, n // 3, 3, n - n % 3) for n in range(-n_hot, 60_000)]
+    assert sorted(map(tuple, totals)) == expected
+    assert moved["shuffled"] < 1.5 * len(expected)
+    ordinary, frequent = joins.split_hot(rows, ["key"], joins.hot_buckets(rows, ["key"]))
+    assert ordinary.where("key = -1").isEmpty() and n_hot <= frequent.count() <= 1.1 * n_hot
+
+
 def test_null_keys_of_two_aggregates_never_match(frame):
     trusted = frame("key string, a int", ("x", 1), (None, 2))
     candidate = frame("key string, b int", ("x", 3), (None, 4))
