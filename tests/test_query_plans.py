@@ -102,3 +102,11 @@ def test_the_experiment_shuffles_only_what_concerns_its_cohort(spark, tables, tm
     with rows_moved(spark, tmp_path / "log") as rows:
         assert sum(row.ask_price for row in REPORTS["experiment_daily"](spark, data).collect()) == ROWS // 100
     assert rows["shuffled"] < ROWS / 5
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("repeat_leads", 3), ("lead_quality_by_channel", 4)])
+def test_ordinary_phones_are_not_joined_back_to_their_days(without_broadcast, tables, tmp_path, name, shuffles):
+    leads = [lead(nid, f"2026-12-{1 + nid % 20:02d}", telefono=str(max(nid, 1))) for nid in range(5 * ROWS)]
+    with rows_moved(without_broadcast, tmp_path / "log") as rows:
+        assert REPORTS[name](without_broadcast, tables(leads=leads)).collect()
+    assert rows["shuffled"] < shuffles * len(leads)
