Shuffle each lead's rows once in dedupe_leads

Symptom: dedupe_leads wrote and read 173 MB of shuffle for 38 MB of leads.
Evidence: Whole rows were shuffled twice, by all columns to count versions (78 MB) and by lead to choose one (95 MB), and the first pass removed only 1% of them.
Fix: Shuffle an ordinary lead's rows once and number its versions there; a pass over the id column finds leads with very many rows, which are still reduced before they meet, and only their bucket numbers are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 216 -> 216 s, shuffle 1.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 770 -> 616 s, shuffle 10.90 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 2.49 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 151 MB; with hot keys, at 1 GB of input CPU 233 -> 188 s, shuffle 1.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from funnelworks import rules
 from funnelworks.operators.filters import exclusion_reason, where_in
+from funnelworks.operators.joins import hot_buckets, split_hot
 from funnelworks.operators.ranking import one_row_per_key
 from funnelworks.operators.relational import aggregate, derive
 
@@ -27,10 +28,18 @@ def reported_leads(leads: DataFrame, through: str = "campana_mercadeo") -> DataF
 
 
 def lead_versions(leads: DataFrame) -> DataFrame:
-    """Each lead's first row, with how many rows (``copias``) and distinct rows (``versiones``) it has."""
-    distinct = aggregate(leads.where("nid IS NOT NULL"), leads.columns, copias="count(*)")
-    columns = [name for name in leads.columns if name != "nid"]
-    return one_row_per_key(distinct, "nid", columns, copias="sum(copias)", versiones="count(*)")
+    """Each lead's first row, with how many rows (``copias``) and distinct rows (``versiones``) it has.
+
+    An ordinary lead's rows are shuffled once and numbered by version. Those of a lead with very many
+    are first reduced to distinct rows, so that no task has to take them all.
+    """
+    identified, columns = leads.where("nid IS NOT NULL"), [name for name in leads.columns if name != "nid"]
+    ordinary, frequent = split_hot(identified, ["nid"], hot_buckets(identified, ["nid"]))
+    numbered = derive(ordinary, _version=f"dense_rank() OVER (PARTITION BY nid ORDER BY {', '.join(columns)})")
+    distinct = aggregate(frequent, leads.columns, copias="count(*)")
+    few = one_row_per_key(numbered, "nid", columns, copias="count(*)", versiones="bigint(max(_version))")
+    many = one_row_per_key(distinct, "nid", columns, copias="sum(copias)", versiones="count(*)")
+    return few.unionByName(many)
 
 
 def exclusions(leads: DataFrame, test_ids: Sequence[int] = rules.TEST_LEAD_IDS) -> DataFrame:
