Lower task memory in the Jaccard join (similarity_components)

Symptom: At 0.10 GB the Jaccard join's largest task held 74 MB, more than the 68 MB before its shuffle was cut.
Evidence: The step that adds up a text's shared subsets kept two hash tables beside the two sorts of its join.
Fix: Add them up in a window over the rows that the join has already sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 527 -> 477 s, shuffle 1.62 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 243 -> 203 MB; at 6 GB of input CPU 2848 -> 1968 s, shuffle 23.04 -> 10.71 GB, spill 3.53 -> 0.00 GB, read 31.08 -> 33.65 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 839 -> 498 MB; with hot keys, at 0.6 GB of input CPU 426 -> 438 s, shuffle 0.81 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.40 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 143 -> 136 MB.

@@ -77,13 +77,10 @@ def _contenders(rows: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFram
     repeated = with_totals(subsets, "signature", n_rows="count(*)").where("n_rows > 1")
     tallies = aggregate(repeated, ["node", "band", "n_rows"], n_subsets="count(*)")
     needs = project(visits, "node", "band", needed="size(signatures) - max_distance")
-    judged = aggregate(
-        needs.join(nodes.select("node", "copies"), "node").join(tallies, ["node", "band"], "left"),
-        ["node", "copies", "band", "needed"],
-        n_shared="sum(IF(n_rows > copies, n_subsets, 0))",
-    )
+    tallied = needs.join(nodes.select("node", "copies"), "node").join(tallies, ["node", "band"], "left")
+    judged = derive(tallied, n_shared="sum(IF(n_rows > copies, n_subsets, 0)) OVER (PARTITION BY node, band)")
     # Stored apart, so that the signatures' shuffle is freed before the texts are shuffled.
-    bands = scratch.store(aggregate(judged.where("n_shared >= needed"), ["node", "copies"], bands="collect_list(band)"))
+    bands = scratch.store(aggregate(judged.where("n_shared >= needed"), ["node", "copies"], bands="collect_set(band)"))
     return scratch.store(rows.select("node", "text", "n_shingles").join(bands, "node"))
 
 
